@@ -72,7 +72,7 @@ class NaiveBayesModel:
         """Build from a count state. The state has at most classes x (width + 1) rows."""
         docs: dict[int, int] = {}
         counts: dict[int, dict[int, float]] = {}
-        for row in state.select("label", "bucket", "n").toLocalIterator():
+        for row in state.select("label", "bucket", "n").collect():
             if row["bucket"] is None:
                 docs[row["label"]] = docs.get(row["label"], 0) + int(row["n"])
             else:

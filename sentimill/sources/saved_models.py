@@ -50,7 +50,7 @@ def linear_weights(spark: SparkSession, data_dir: str, model_id: int) -> tuple[l
     row = model_row(spark, data_dir, model_id)
     width = int(row["num_features"])
     weights = [0.0] * width
-    for p in model_params(spark, data_dir, model_id).filter(F.col("bucket").isNotNull()).toLocalIterator():
+    for p in model_params(spark, data_dir, model_id).filter(F.col("bucket").isNotNull()).collect():
         weights[int(p["bucket"])] = float(p["value"])
     return weights, float(row["intercept"] or 0.0), width
 
@@ -61,7 +61,7 @@ def centres(spark: SparkSession, data_dir: str, model_id: int) -> tuple[dict[int
     width = int(row["num_features"])
     coords: dict[int, list[float]] = {}
     sizes: dict[int, float] = {}
-    for p in model_params(spark, data_dir, model_id).toLocalIterator():
+    for p in model_params(spark, data_dir, model_id).collect():
         cluster = int(p["slot"])
         coords.setdefault(cluster, [0.0] * width)
         if p["bucket"] is None:
