@@ -46,22 +46,32 @@ def is_blank(value: Column) -> Column:
     return F.regexp_like(value, F.lit(r"^\s*$"))
 
 
+def last_occurrences(entries: Column) -> Column:
+    """Keep, for every key of an entry array, only its last occurrence (in order)."""
+    keys = F.transform(entries, lambda e: e.getField("key"))
+    n = F.size(entries)
+    return F.filter(entries, lambda e, i: (i + 1) == (n - F.array_position(F.reverse(keys), e.getField("key")) + 1))
+
+
 def decode_pieces(pieces: DataFrame) -> DataFrame:
-    """Add ``ok`` (the piece is one JSON object) and ``entries`` (key to raw record).
+    """Add ``ok`` (the piece is one JSON object) and ``entries`` (key and raw record).
 
-    A repeated key keeps its last occurrence. The shape test rejects trailing text
+    The JSON reader keeps every occurrence of a repeated key; only the last one is
+    kept, as a JSON object decoder would. The shape test rejects trailing text
     after the object, which the JSON reader alone would ignore.
     """
-    entries = F.from_json(F.col("value"), "map<string,string>", JSON_OPTIONS)
+    parsed = F.from_json(F.col("value"), "map<string,string>", JSON_OPTIONS)
     shaped = F.regexp_like(F.col("value"), F.lit(r"(?s)^\s*\{.*\}\s*$"))
-    ok = F.coalesce(entries.isNotNull() & shaped, F.lit(False))
-    return pieces.withColumn("ok", ok).withColumn("entries", F.when(F.col("ok"), entries))
+    ok = F.coalesce(parsed.isNotNull() & shaped, F.lit(False))
+    return (pieces.withColumn("ok", ok)
+            .withColumn("entries", F.when(F.col("ok"), last_occurrences(F.map_entries(parsed)))))
 
 
 def unnest_records(decoded: DataFrame) -> DataFrame:
     """One row per distinct record key of every decoded envelope, raw fields as text."""
     rows = decoded.filter("ok").select("line_id", "feed", "arrived_at", "piece",
-                                       F.explode("entries").alias("record_key", "raw"))
+                                       F.inline("entries"))
+    rows = rows.withColumnRenamed("key", "record_key").withColumnRenamed("value", "raw")
     rec = F.from_json(F.col("raw"), RECORD_SCHEMA, JSON_OPTIONS)
     return rows.select("line_id", "feed", "arrived_at", "piece", "record_key",
                        rec.getField("feature0").alias("feature0"),
