@@ -81,7 +81,8 @@ def batch_sums(rows: DataFrame, centres: Centres, features_col: str = "features"
     assigned = rows.select(centres.assign(F.col(features_col)).alias("cluster"), features_col)
     # One aggregate: bucket sums, plus a null-bucket row per cluster counting its rows.
     marker = F.array(F.struct(F.lit(None).cast("int").alias("bucket"), F.lit(1).cast("bigint").alias("tf")))
-    marked = assigned.select("cluster", F.explode(F.concat(F.col(features_col), marker)).alias("f"))
+    marked = (assigned.select("cluster", F.explode_outer(F.concat(F.col(features_col), marker)).alias("f"))
+              .filter(F.col("f").isNotNull()))
     totals = (marked.groupBy("cluster", F.col("f.bucket").alias("bucket"))
               .agg(F.sum("f.tf").alias("s")).collect())
     sums: dict[int, dict[int, float]] = {}

@@ -34,7 +34,10 @@ def nb_counts(train: DataFrame, by: list[str] | None = None,
               features_col: str = "features") -> DataFrame:
     """Count state of training rows: term counts per (label, bucket), docs per label."""
     by = list(by or [])
-    terms = (train.select(*by, "label", F.explode(features_col).alias("f"))
+    # explode_outer plus a null filter: a plain explode lets the optimizer push a
+    # non-empty check below the caller's dedup and featurize every row twice.
+    terms = (train.select(*by, "label", F.explode_outer(features_col).alias("f"))
+             .filter(F.col("f").isNotNull())
              .groupBy(*by, "label", F.col("f.bucket").alias("bucket"))
              .agg(F.sum("f.tf").cast("bigint").alias("n")))
     docs = (train.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("n"))
@@ -220,7 +223,8 @@ def score_versioned(rows: DataFrame, versions: DataFrame, labels: list[int],
                           (F.col("k") * (F.log(F.lit(1.0) / (F.col("n_c") + 2))
                                          - F.log(1 - F.lit(1.0) / (F.col("n_c") + 2)))).alias("part")))
         base_rows = base_rows.unionByName(unseen)
-    exploded = rows.select(*key_cols, "version", F.explode("features").alias("f"))
+    exploded = (rows.select(*key_cols, "version", F.explode_outer("features").alias("f"))
+                .filter(F.col("f").isNotNull()))
     contrib = (exploded.join(weights, (exploded["version"] == weights["version"])
                              & (F.col("f.bucket") == weights["bucket"]))
                .select(*[exploded[c] for c in key_cols], exploded["version"], weights["label"],

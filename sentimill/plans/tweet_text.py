@@ -54,7 +54,7 @@ def bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct text, bigram counts in each of the 8,000 hash buckets."""
     feats = features.featurize(_distinct_texts(spark, data_dir), "bigram")
-    return feats.select("text", F.inline("features")).select(
+    return feats.select("text", F.inline_outer("features")).filter(F.col("bucket").isNotNull()).select(
         "text", F.col("bucket").cast("int"), F.col("tf").cast("bigint"))
 
 
@@ -169,7 +169,8 @@ def batch_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.size("filtered")).cast("bigint").alias("n_tokens"),
         F.sum(F.size("bigrams")).cast("bigint").alias("n_bigrams"),
         F.count_if(F.size("bigrams") == 0).alias("n_empty"))
-    distinct = (terms.select("batch_id", F.explode("bigrams").alias("bigram")).distinct()
+    distinct = (terms.select("batch_id", F.explode_outer("bigrams").alias("bigram"))
+                .filter(F.col("bigram").isNotNull()).distinct()
                 .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_distinct_bigrams")))
     return (sizes.join(distinct, "batch_id", "left")
             .select("batch_id", "n_rows", "n_tokens", "n_bigrams",
@@ -180,7 +181,8 @@ def batch_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_bigrams_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent bigrams per label (ties by bigram)."""
     terms = _kept_terms(spark, data_dir)
-    counts = (terms.select("label", F.explode("bigrams").alias("bigram"))
+    counts = (terms.select("label", F.explode_outer("bigrams").alias("bigram"))
+              .filter(F.col("bigram").isNotNull())
               .groupBy("label", "bigram").agg(F.count(F.lit(1)).alias("n")))
     # The rank filter lets Spark keep only the top k of each label per task before the
     # shuffle, so no task sees a label's whole vocabulary.
@@ -192,7 +194,8 @@ def top_bigrams_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day batch, total bigrams and a HyperLogLog++ estimate of distinct bigrams."""
     terms = _kept_terms(spark, data_dir)
-    return (terms.select("batch_id", F.explode("bigrams").alias("bigram"))
+    return (terms.select("batch_id", F.explode_outer("bigrams").alias("bigram"))
+            .filter(F.col("bigram").isNotNull())
             .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_bigrams"),
                                       F.approx_count_distinct("bigram", 0.01).alias("approx_distinct")))
 
@@ -200,7 +203,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bucket: distinct bigram terms sharing it, their occurrences and the top term."""
     terms = _kept_terms(spark, data_dir)
-    counts = (terms.select(F.explode("bigrams").alias("term"))
+    counts = (terms.select(F.explode_outer("bigrams").alias("term"))
+              .filter(F.col("term").isNotNull())
               .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
     bucketed = hashing.term_buckets(counts, "term", "bucket")
     return bucketed.groupBy("bucket").agg(

@@ -153,7 +153,7 @@ def score_linear_versioned(test: DataFrame, weights: DataFrame) -> DataFrame:
     w = weights.filter(F.col("bucket").isNotNull()).select(F.col("version").alias("batch_id"), "bucket",
                                                            F.col("value").alias("w"))
     base = test.select(*KEY_COLS, "batch_id", "label").join(F.broadcast(intercepts), "batch_id")
-    terms = test.select(*KEY_COLS, "batch_id", "label", F.inline("features"))
+    terms = test.select(*KEY_COLS, "batch_id", "label", F.inline_outer("features")).filter(F.col("bucket").isNotNull())
     contrib = (terms.join(w, ["batch_id", "bucket"])
                .select(*KEY_COLS, "batch_id", "label", (F.col("tf") * F.col("w")).alias("part")))
     margins = base.unionByName(contrib).groupBy(*KEY_COLS, "batch_id", "label").agg(F.sum("part").alias("margin"))
@@ -211,7 +211,7 @@ def assign_versioned(test: DataFrame, states: DataFrame) -> DataFrame:
     base = (test.select(*KEY_COLS, "batch_id", "label", xnorm.alias("xnorm"))
             .join(F.broadcast(norms), "batch_id")
             .select(*KEY_COLS, "batch_id", "label", "cluster", (F.col("xnorm") + F.col("cnorm")).alias("part")))
-    terms = test.select(*KEY_COLS, "batch_id", "label", F.inline("features"))
+    terms = test.select(*KEY_COLS, "batch_id", "label", F.inline_outer("features")).filter(F.col("bucket").isNotNull())
     contrib = (terms.join(coords, ["batch_id", "bucket"])
                .select(*KEY_COLS, "batch_id", "label", "cluster", (-2.0 * F.col("tf") * F.col("c")).alias("part")))
     dist = base.unionByName(contrib).groupBy(*KEY_COLS, "batch_id", "label", "cluster").agg(F.sum("part").alias("d"))
