@@ -27,6 +27,20 @@ def nb_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb_counts(train)
 
 
+def bernoulli_nb_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bernoulli naive Bayes state over every training message: documents per bucket.
+
+    Term presence (tf = 1 per distinct bucket of a row) summed per label and bucket gives
+    the number of the label's documents that contain the bucket; the ``bucket IS NULL``
+    rows hold each label's training documents.
+    """
+    kept = prepare.kept_messages(read_table(spark, data_dir, "messages")).filter("is_train")
+    feats = features.featurize(kept, "unigram")
+    feats = feats.withColumn("features", features.presence("features"))
+    return nb_counts(feats).select(F.col("label").cast("int"), F.col("bucket").cast("int"),
+                                   F.col("n").cast("bigint").alias("docs"))
+
+
 def _score_texts(spark, data_dir, model: NaiveBayesModel, recipe="bigram") -> DataFrame:
     texts = (read_table(spark, data_dir, "tweets").select("text")
              .filter(F.col("text").isNotNull()).distinct())

@@ -10,13 +10,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.operators import prepare
+from sentimill.operators import prepare, word2vec
 from sentimill.operators.kmeans import Centres
+from sentimill.plans import word2vec_jobs
 from sentimill.session import new_run_dir
 from sentimill.sources import saved_models
 from sentimill.sources.model_store import ModelStore
 from sentimill.sources.tables import read_table_stream
-from sentimill.streaming.learners import KMeansLearner, LinearLearner, NaiveBayesLearner
+from sentimill.streaming.learners import (EmbeddingLinearLearner, KMeansLearner, LinearLearner,
+                                          NaiveBayesLearner)
 from sentimill.streaming.learning import (StopRequested, deduplicated, read_metrics,
                                           run_learning_stream)
 
@@ -112,6 +114,20 @@ def spam_sgd_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                         "spam-sgd")
 
 
+def sgd_word2vec_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hinge SGD on mean word vectors of tweets, per day batch.
+
+    The vectors are fitted once on the training tweets before the stream starts and
+    stay frozen, so every batch's features mean the same thing.
+    """
+    root = new_run_dir(spark, "sgd-word2vec")
+    vectors = word2vec_jobs.frozen_vectors(spark, data_dir, run_dir=root)
+    size = word2vec.table_bytes(vectors, word2vec.VECTOR_SIZE)
+    learner = EmbeddingLinearLearner(vectors, word2vec.VECTOR_SIZE, vectors_bytes=size, loss="hinge",
+                                     classes=prepare.TWEET_LABELS)
+    return _tweet_job(spark, data_dir, learner, "sgd-word2vec", run_dir=root)
+
+
 def saved_centres(spark: SparkSession, data_dir: str, model_id: int = SAVED_KMEANS_MODEL) -> tuple[Centres, int]:
     coords, sizes, width = saved_models.centres(spark, data_dir, model_id)
     return Centres({k: np.asarray(v) for k, v in coords.items()}, sizes), width

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentimill.functions import hashing, text
-from sentimill.operators import features, prepare
+from sentimill.operators import features, heavy_hitters, prepare
 from sentimill.sources.tables import read_table
 
 
@@ -191,6 +191,18 @@ def top_bigrams_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> Da
             .filter(F.col("rank") <= k).select("label", "rank", "bigram", "n"))
 
 
+def approx_top_bigrams_per_class(spark: SparkSession, data_dir: str, k: int = 20,
+                                  relative_error: float = 0.001) -> DataFrame:
+    """The k most frequent bigrams per label from bounded per-task summaries.
+
+    Counts are within ``relative_error`` times the label's bigram total of the truth;
+    the shuffle carries at most 1 / relative_error rows per label and task.
+    """
+    terms = _kept_terms(spark, data_dir)
+    top = heavy_hitters.approx_top_terms(terms, ["label"], "bigrams", k, relative_error)
+    return top.select(F.col("label").cast("int"), "rank", F.col("term").alias("bigram"), "n_est")
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day batch, total bigrams and a HyperLogLog++ estimate of distinct bigrams."""
     terms = _kept_terms(spark, data_dir)

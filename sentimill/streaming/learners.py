@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sentimill.functions.hashing import DEFAULT_WIDTH
 from sentimill.operators import features as feature_recipes
+from sentimill.operators import word2vec
 from sentimill.operators.kmeans import Centres, batch_sums
 from sentimill.operators.linear import ALPHA, LinearModel, mixed_update, predict_from_margin
 from sentimill.operators.naive_bayes import cumulative_versions, nb_counts, score_versioned
@@ -146,6 +147,25 @@ class LinearLearner(Learner):
         return segment_counts(rows, scored)
 
 
+class EmbeddingLinearLearner(LinearLearner):
+    """A linear learner on frozen mean word vectors instead of hashed term counts.
+
+    ``vectors`` is a written word-vector table; the model width is the vector size.
+    """
+
+    def __init__(self, vectors: DataFrame, vector_size: int, vectors_bytes: int | None = None, **kw):
+        super().__init__(recipe="word2vec", width=vector_size, **kw)
+        self.vectors = vectors
+        self.vectors_bytes = vectors_bytes
+        self.name = f"{self.name}_word2vec"
+
+    def featurize(self, kept: DataFrame) -> DataFrame:
+        words = word2vec.word_tokens(kept, "text", "__words")
+        docs = word2vec.document_vectors(words, "__words", self.vectors, self.width, "__vector",
+                                         vectors_bytes=self.vectors_bytes)
+        return docs.withColumn("features", word2vec.dense_features("__vector")).drop("__vector")
+
+
 def score_linear_versioned(test: DataFrame, weights: DataFrame) -> DataFrame:
     """Score test rows against their batch's weights: margin = b + sum tf * w."""
     intercepts = weights.filter(F.col("bucket").isNull()).select(F.col("version").alias("batch_id"),

@@ -153,3 +153,19 @@ def test_bernoulli_stream_matches_brute_force(spark, tiny):
             p = brute_predict(brute_scores(seen, r["features"], kind="bernoulli")) if seen else 0
             conf[{(1, 1): 0, (0, 1): 1, (1, 0): 2, (0, 0): 3}[(r["label"], p)]] += 1
         assert (got[b]["tp"], got[b]["fp"], got[b]["fn"], got[b]["tn"]) == tuple(conf), b
+
+
+def test_bernoulli_update_counts_documents_per_bucket(spark, odd):
+    state = naive_bayes_jobs.bernoulli_nb_update(spark, odd)
+    kept = prepare.kept_messages(read_table(spark, odd, "messages")).filter("is_train")
+    rows = features.featurize(kept, "unigram").select("label", "features").collect()
+    docs = defaultdict(int)
+    per_bucket = defaultdict(int)
+    for r in rows:
+        docs[r["label"]] += 1
+        for b in {f["bucket"] for f in r["features"]}:
+            per_bucket[(r["label"], b)] += 1
+    got = {(r["label"], r["bucket"]): r["docs"] for r in state.collect()}
+    want = dict(per_bucket)
+    want.update({(label, None): n for label, n in docs.items()})
+    assert got == want
