@@ -26,12 +26,32 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
      .partitionBy("epoch").parquet(path))
 
 
+def socket_lines(spark: SparkSession, host: str, port: int, feed: str) -> DataFrame:
+    """The live socket feed as a stream shaped like the envelope table.
+
+    The socket carries no line id, so one is hashed from the arrival time and the line.
+    Spark's socket source cannot replay: lines in flight when a job fails are lost, so
+    jobs that must survive failures read the envelope files instead. No connection is
+    made until a query on the stream starts.
+    """
+    raw = (spark.readStream.format("socket").option("host", host).option("port", port)
+           .option("includeTimestamp", True).load())
+    return raw.select(F.xxhash64("timestamp", "value").alias("line_id"), F.lit(feed).alias("feed"),
+                      F.col("timestamp").alias("arrived_at"), "value")
+
+
 def ingest_feed(spark: SparkSession, data_dir: str, feed: str, out_dir: str,
-                available_now: bool = True, processing_time: str = "1 second"):
-    """Run the ingestion stream for one feed; returns the finished (or running) query."""
+                available_now: bool = True, processing_time: str = "1 second",
+                source: DataFrame | None = None):
+    """Run the ingestion stream for one feed; returns the finished (or running) query.
+
+    ``source`` replaces the envelope files with another stream of the same shape, such
+    as :func:`socket_lines` (which needs ``available_now=False``).
+    """
     if feed not in envelopes.FEEDS:
         raise ValueError(f"unknown feed {feed!r}")
-    lines = (read_table_stream(spark, data_dir, "envelopes")
+    source = source if source is not None else read_table_stream(spark, data_dir, "envelopes")
+    lines = (source
              .filter(F.col("feed") == feed)
              .withWatermark("arrived_at", REPLAY_WATERMARK)
              .dropDuplicates(["line_id", "arrived_at"]))

@@ -99,3 +99,13 @@ def test_accepted_plus_rejected_equals_decoded(spark, odd):
     rejected = feed_jobs.reject_bad_records(spark, odd).filter(F.col("record_key").isNotNull()).count()
     accepted = feed_jobs.ingest_tweet_envelopes(spark, odd).count() + feed_jobs.ingest_message_envelopes(spark, odd).count()
     assert accepted + rejected == recs
+
+
+def test_socket_lines_have_the_envelope_shape(spark):
+    # Only the schema is checked: the socket is opened when a query starts, never here.
+    from sentimill.streaming.ingest import socket_lines
+
+    lines = socket_lines(spark, "localhost", 6100, "tweets")
+    assert lines.isStreaming
+    assert [(f.name, f.dataType.simpleString()) for f in lines.schema.fields] == \
+        [(f.name, f.dataType.simpleString()) for f in ENVELOPES_SCHEMA.fields]
