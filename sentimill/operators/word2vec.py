@@ -7,22 +7,34 @@ later batch sees the same frozen embedding.
 
 A document vector is the sum of the vectors of its known words divided by its number
 of tokens (unknown words count as zeros), which is what ``Word2VecModel.transform``
-computes; a document without tokens gets the zero vector. The averaging is a join of
-the exploded tokens with the vector table and a sum per document. The vector table
-is broadcast only when its measured size is under a limit; beyond it the join
-shuffles on the word and adaptive execution splits a hot word's partition.
+computes; a document without tokens gets the zero vector. When the vector table's
+measured size is under a limit (Spark's Word2Vec already holds and broadcasts the whole
+table while training), each task looks tokens up in a broadcast copy with numpy and
+nothing is shuffled. Beyond the limit the exploded tokens are joined with the table
+on the word, adaptive execution splitting a hot word's partition, and summed per
+document.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.feature import StopWordsRemover, Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentimill.functions import text
 
+# The lookup runs in Python workers; ship this module's code with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VECTOR_SIZE = 100
 MIN_COUNT = 5
 SEED = 42
@@ -72,19 +84,52 @@ def table_bytes(vectors: DataFrame, vector_size: int) -> int:
     return vectors.count() * (vector_size * 8 + WORD_BYTES)
 
 
+def _lookup_means(bc_vectors, tokens_col: str, output_col: str, vector_size: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words, matrix = bc_vectors.value
+        index = pd.Index(words)
+        for pdf in batches:
+            tokens = pdf.pop(tokens_col)
+            lengths = np.fromiter((0 if t is None else len(t) for t in tokens), dtype=np.int64, count=len(tokens))
+            sums = np.zeros((len(pdf), vector_size), dtype=np.float64)
+            if lengths.sum() > 0:
+                flat = np.concatenate([np.asarray(t, dtype=object) for t in tokens if t is not None and len(t)])
+                docs = np.repeat(np.arange(len(pdf)), lengths)
+                rows = index.get_indexer(flat)
+                known = rows >= 0
+                docs, rows = docs[known], rows[known]
+                if len(rows):
+                    present, starts = np.unique(docs, return_index=True)
+                    sums[present] = np.add.reduceat(matrix[rows], starts, axis=0)
+            means = sums / np.maximum(lengths, 1)[:, None]
+            pdf[output_col] = list(means)
+            yield pdf
+    return run
+
+
 def document_vectors(docs: DataFrame, tokens_col: str, vectors: DataFrame, vector_size: int,
                      output_col: str = "vector", broadcast_limit: int = BROADCAST_LIMIT_BYTES,
                      vectors_bytes: int | None = None) -> DataFrame:
     """Replace ``tokens_col`` by the mean word vector ``output_col`` (ARRAY<DOUBLE>).
 
-    Every other column of ``docs`` is kept; together they must identify a row (rows
-    that are equal in all of them are merged, as exact duplicates would be).
+    Under ``broadcast_limit`` the vector table goes to every task once and each Arrow
+    batch of documents is looked up with numpy: no shuffle. Beyond it, the exploded
+    tokens are joined with the table on the word and summed per document; every other
+    column of ``docs`` is then the grouping key and must identify a row (rows equal in
+    all of them are merged, as exact duplicates would be).
     """
     keys = [c for c in docs.columns if c != tokens_col]
     size = vectors_bytes if vectors_bytes is not None else table_bytes(vectors, vector_size)
-    table = vectors.select("word", array_to_vector("vector").alias("__vec"))
     if size <= broadcast_limit:
-        table = F.broadcast(table)
+        rows = vectors.collect()
+        words = [r["word"] for r in rows]
+        matrix = np.array([r["vector"] for r in rows], dtype=np.float64).reshape(len(rows), vector_size)
+        bc = docs.sparkSession.sparkContext.broadcast((words, matrix))
+        schema = T.StructType([docs.schema[c] for c in keys]
+                              + [T.StructField(output_col, T.ArrayType(T.DoubleType()))])
+        return docs.select(*keys, tokens_col).mapInPandas(
+            _lookup_means(bc, tokens_col, output_col, vector_size), schema)
+    table = vectors.select("word", array_to_vector("vector").alias("__vec"))
     zero = array_to_vector(F.array_repeat(F.lit(0.0), vector_size))
     words = (docs.select(*keys, F.size(tokens_col).alias("__n"), F.explode_outer(tokens_col).alias("word"))
              .join(table, "word", "left")

@@ -160,7 +160,9 @@ class ModelStore:
     # -- metrics --------------------------------------------------------------
     def write_metrics(self, metrics: DataFrame) -> None:
         out = metrics.withColumn("run_id", F.lit(self.run_id))
-        _overwrite_partitions(out.coalesce(1), self.metrics_path, "batch_id")
+        # One small file per batch; repartition (not coalesce) keeps the scoring that
+        # produces the rows parallel and only gathers the finished rows.
+        _overwrite_partitions(out.repartition(1), self.metrics_path, "batch_id")
 
     def metrics(self) -> DataFrame | None:
         if not path_exists(self.spark, self.metrics_path):
