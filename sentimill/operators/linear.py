@@ -200,6 +200,53 @@ def mixed_update(spark: SparkSession, rows: DataFrame, model: LinearModel, loss:
     return _average(results, model)
 
 
+_RUN_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), *_RESULT_SCHEMA.fields])
+
+
+def _run_trainer(bc_weights, intercept: float, steps: int, loss: str, order_cols: list[str],
+                 alpha: float, batch_ids: list[int]):
+    def train(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["batch_id", *order_cols], kind="mergesort")
+        w, b, t = np.asarray(bc_weights.value, dtype=np.float64), intercept, steps
+        out = []
+        for batch in batch_ids:
+            part = pdf[pdf["batch_id"] == batch]
+            if len(part):
+                ys = np.where(part["label"].to_numpy() == 1, 1.0, -1.0)
+                w, b, t = pass_rows(w, b, t, part["__b"], part["__v"], ys, loss, alpha)
+            out.append((batch, w.tolist(), float(b), int(t), len(part)))
+        return pd.DataFrame(out, columns=["batch_id", "weights", "intercept", "steps", "n"])
+    return train
+
+
+def run_update(spark: SparkSession, rows: DataFrame, model: LinearModel, loss: str,
+               order_cols: list[str], batch_ids: list[int], alpha: float = ALPHA,
+               features_col: str = "features") -> list[LinearModel]:
+    """Pass over several consecutive small batches in one task; one model per batch.
+
+    For batches that each fit in one shard this equals calling :func:`mixed_update`
+    batch after batch (a single shard is the plain sequential pass), without a job per
+    batch. The caller bounds the rows of the run, since they meet in one task.
+    """
+    bc = spark.sparkContext.broadcast(model.weights)
+    try:
+        prepared = _prepared(rows, ["batch_id", *order_cols], features_col)
+        results = (prepared.groupBy(F.lit(0).alias("__run"))
+                   .applyInPandas(_run_trainer(bc, model.intercept, model.steps, loss, order_cols, alpha,
+                                               [int(b) for b in batch_ids]), _RUN_SCHEMA)
+                   .collect())
+    finally:
+        bc.unpersist()
+    by_batch = {int(r["batch_id"]): r for r in results}
+    models = []
+    for batch in batch_ids:
+        r = by_batch.get(int(batch))
+        if r is not None and int(r["n"]) > 0:
+            model = LinearModel(np.asarray(r["weights"], dtype=np.float64), float(r["intercept"]), int(r["steps"]))
+        models.append(model)
+    return models
+
+
 def _average(results, model: LinearModel) -> LinearModel:
     if not results:
         return model

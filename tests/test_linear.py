@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentimill.operators import features, prepare
-from sentimill.operators.linear import LinearModel, mixed_update, pass_rows, sequential_update
+from sentimill.operators.linear import LinearModel, mixed_update, pass_rows, run_update, sequential_update
 from sentimill.plans import linear_jobs
 from sentimill.sources.tables import read_table
 
@@ -103,3 +103,32 @@ def test_mixing_with_one_shard_is_the_sequential_rule(spark, tiny):
     several = mixed_update(spark, train, LinearModel.zeros(8000), "pa", ["received_at", "row_id", "text"],
                            ["row_id"], n, rows_per_shard=max(1, n // 3))
     assert np.isfinite(several.weights).all()
+
+
+@pytest.mark.parametrize("loss", ["log", "hinge", "pa"])
+def test_run_of_batches_equals_batch_after_batch(spark, tiny, loss):
+    train = _train(spark, tiny, "unigram").withColumnRenamed("tweet_id", "row_id")
+    order = ["received_at", "row_id", "text"]
+    # Batch 10_000 has no rows: its model is the previous one.
+    batches = [2, 3, 10_000, 4]
+    rows = train.filter(F.col("batch_id").isin(*batches)).persist()
+    one_by_one, model = [], LinearModel.zeros(8000)
+    for b in batches:
+        part = rows.filter(F.col("batch_id") == b)
+        model = mixed_update(spark, part, model, loss, order, ["row_id"], part.count(), rows_per_shard=10**6)
+        one_by_one.append(model)
+    together = run_update(spark, rows, LinearModel.zeros(8000), loss, order, batches)
+    rows.unpersist()
+    assert len(together) == len(batches)
+    for a, b in zip(one_by_one, together):
+        assert np.array_equal(a.weights, b.weights)
+        assert a.intercept == b.intercept and a.steps == b.steps
+
+
+def test_small_batch_runs_respect_the_row_bound():
+    from sentimill.streaming.learners import small_batch_runs
+
+    sizes = {1: 30, 2: 50, 3: 0, 4: 200, 5: 10, 6: 95, 7: 5}
+    runs = small_batch_runs([1, 2, 3, 4, 5, 6, 7], sizes, 100)
+    assert runs == [[1, 2, 3], [4], [5], [6, 7]]
+    assert [b for run in runs for b in run] == [1, 2, 3, 4, 5, 6, 7]
