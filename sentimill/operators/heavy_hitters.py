@@ -18,9 +18,12 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def capacity_for(relative_error: float) -> int:
@@ -37,7 +40,7 @@ def reduce_counters(counts: pd.Series, capacity: int) -> pd.Series:
     return kept[kept > 0]
 
 
-def _summarize(key_cols: list[str], terms_col: str, capacity: int):
+def _summarize(key_cols: list[str], terms_col: str, capacity: int, out_schema: pa.Schema):
     group_cols = [*key_cols, "__term"]
 
     def reduce_all(state: pd.Series) -> pd.Series:
@@ -48,19 +51,25 @@ def _summarize(key_cols: list[str], terms_col: str, capacity: int):
                  for _, part in state.groupby(level=levels, dropna=False, sort=False)]
         return pd.concat(parts) if parts else state
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: pd.Series | None = None
-        for pdf in batches:
-            terms = (pdf[[*key_cols, terms_col]].explode(terms_col)
-                     .rename(columns={terms_col: "__term"}).dropna(subset=["__term"]))
-            if terms.empty:
+        for batch in batches:
+            # Exact counts of this Arrow batch, computed by Arrow's own kernels.
+            lists = batch.column(terms_col)
+            parents = pc.list_parent_indices(lists)
+            flat = pa.table({**{k: pc.take(batch.column(k), parents) for k in key_cols},
+                             "__term": pc.list_flatten(lists)})
+            flat = flat.filter(pc.is_valid(flat["__term"]))
+            if flat.num_rows == 0:
                 continue
-            counts = terms.groupby(group_cols, dropna=False, sort=False).size().astype("int64")
+            counted = flat.group_by(group_cols, use_threads=False).aggregate([("__term", "count")])
+            counts = counted.to_pandas().set_index(group_cols)["__term_count"].astype("int64")
             state = counts if state is None else state.add(counts, fill_value=0).astype("int64")
             state = reduce_all(state)
         if state is not None and len(state) > 0:
             out = state.rename("n_est").reset_index().rename(columns={"__term": "term"})
-            yield out[[*key_cols, "term", "n_est"]]
+            yield pa.RecordBatch.from_pandas(out[[*key_cols, "term", "n_est"]], schema=out_schema,
+                                             preserve_index=False)
 
     return run
 
@@ -78,8 +87,9 @@ def approx_top_terms(df: DataFrame, key_cols: list[str], terms_col: str, k: int,
     key_fields = [df.schema[c] for c in key_cols]
     schema = T.StructType([*key_fields, T.StructField("term", T.StringType()),
                            T.StructField("n_est", T.LongType())])
-    summaries = df.select(*key_cols, terms_col).mapInPandas(
-        _summarize(key_cols, terms_col, capacity), schema)
+    out_schema = pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in schema.fields])
+    summaries = df.select(*key_cols, terms_col).mapInArrow(
+        _summarize(key_cols, terms_col, capacity, out_schema), schema)
     merged = summaries.groupBy(*key_cols, "term").agg(F.sum("n_est").cast("bigint").alias("n_est"))
     rank = Window.partitionBy(*key_cols).orderBy(F.col("n_est").desc(), F.col("term").asc())
     return (merged.withColumn("rank", F.row_number().over(rank).cast("int"))
