@@ -32,17 +32,25 @@ SCORE_DECIMALS = 9
 
 def nb_counts(train: DataFrame, by: list[str] | None = None,
               features_col: str = "features") -> DataFrame:
-    """Count state of training rows: term counts per (label, bucket), docs per label."""
+    """Count state of training rows: term counts per (label, bucket), docs per label.
+
+    Every row's features get one extra entry with a null bucket and tf 1, so a single
+    aggregate over one scan yields both the term counts and, in the null bucket, the
+    number of documents.
+    """
     by = list(by or [])
+    element = train.schema[features_col].dataType.elementType
+    marker = F.array(F.struct(F.lit(None).cast(element["bucket"].dataType).alias("bucket"),
+                              F.lit(1).cast(element["tf"].dataType).alias("tf")))
     # explode_outer plus a null filter: a plain explode lets the optimizer push a
     # non-empty check below the caller's dedup and featurize every row twice.
-    terms = (train.select(*by, "label", F.explode_outer(features_col).alias("f"))
-             .filter(F.col("f").isNotNull())
-             .groupBy(*by, "label", F.col("f.bucket").alias("bucket"))
-             .agg(F.sum("f.tf").cast("bigint").alias("n")))
-    docs = (train.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("bucket", F.lit(None).cast("int")))
-    return terms.unionByName(docs).select(*by, "label", "bucket", "n")
+    entries = F.concat(F.coalesce(F.col(features_col), F.array().cast(train.schema[features_col].dataType)),
+                       marker)
+    return (train.select(*by, "label", F.explode_outer(entries).alias("f"))
+            .filter(F.col("f").isNotNull())
+            .groupBy(*by, "label", F.col("f.bucket").alias("bucket"))
+            .agg(F.sum("f.tf").cast("bigint").alias("n"))
+            .select(*by, "label", "bucket", "n"))
 
 
 def merge_counts(*states: DataFrame, by: list[str] | None = None) -> DataFrame:
