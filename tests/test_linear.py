@@ -132,3 +132,56 @@ def test_small_batch_runs_respect_the_row_bound():
     runs = small_batch_runs([1, 2, 3, 4, 5, 6, 7], sizes, 100)
     assert runs == [[1, 2, 3], [4], [5], [6, 7]]
     assert [b for run in runs for b in run] == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_hinge_stream_matches_dense_rule_per_batch(spark, tiny):
+    from sentimill.plans import stream_jobs
+
+    got = {r["batch_id"]: r for r in stream_jobs.sgd_hinge_sentiment_stream(spark, tiny).collect()}
+    kept = prepare.kept_tweets(read_table(spark, tiny, "tweets"))
+    rows = (features.featurize(kept, "unigram")
+            .orderBy("batch_id", "received_at", "tweet_id", "text").collect())
+    w, b, t = np.zeros(8000), 0.0, 1
+    alpha = 1e-4
+    batches = sorted({r["batch_id"] for r in rows})
+    for batch in batches:
+        part = [r for r in rows if r["batch_id"] == batch]
+        for r in part:
+            if not r["is_train"]:
+                continue
+            x = np.zeros(8000)
+            for f in r["features"]:
+                x[f["bucket"]] += f["tf"]
+            y = 1.0 if r["label"] == 1 else -1.0
+            eta = 1.0 / (alpha * (1000 + t - 1))
+            g = y if y * (float(w @ x) + b) <= 1 else 0.0
+            w = max(0.0, 1 - eta * alpha) * w + eta * g * x
+            b += eta * g
+            t += 1
+        conf = [0, 0, 0, 0]
+        for r in part:
+            if r["is_train"]:
+                continue
+            margin = b + sum(f["tf"] * w[f["bucket"]] for f in r["features"])
+            p = 1 if round(margin, 9) > 0 else 0
+            conf[{(1, 1): 0, (0, 1): 1, (1, 0): 2, (0, 0): 3}[(r["label"], p)]] += 1
+        g = got[batch]
+        assert (g["tp"], g["fp"], g["fn"], g["tn"]) == tuple(conf), batch
+        assert g["n_train"] == sum(r["is_train"] for r in part)
+    assert set(got) == set(batches)
+
+
+def test_word2vec_stream_counts_add_up(spark, tiny):
+    from sentimill.plans import stream_jobs
+
+    got = stream_jobs.sgd_word2vec_stream(spark, tiny).collect()
+    nb = {r["batch_id"]: r for r in stream_jobs.nb_sentiment_stream(spark, tiny).collect()}
+    assert {r["batch_id"] for r in got} == set(nb)
+    for r in got:
+        assert (r["n_train"], r["n_test"]) == (nb[r["batch_id"]]["n_train"], nb[r["batch_id"]]["n_test"])
+        assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n_test"]
+        assert math.isfinite(r["max_f1"])
+        if r["n_test"] > 0:
+            assert 0.0 <= r["accuracy"] <= 1.0
+        else:
+            assert r["accuracy"] is None
