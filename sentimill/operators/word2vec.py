@@ -60,7 +60,12 @@ def word_tokens(df: DataFrame, text_col: str = "text", output_col: str = "words"
 def fit(tokens: DataFrame, tokens_col: str = "words", vector_size: int = VECTOR_SIZE,
         min_count: int = MIN_COUNT, seed: int = SEED, num_partitions: int | None = None,
         max_iter: int = MAX_ITER) -> Word2VecModel:
-    """Learn word vectors; training runs on ``num_partitions`` tasks (default: parallelism)."""
+    """Learn word vectors; training runs on ``num_partitions`` tasks (default: parallelism).
+
+    Spark's Word2Vec trains one copy of the vectors per partition and merges them
+    with a shuffle of vocabulary x width values per partition every iteration, so on
+    a large cluster pass a bounded ``num_partitions`` rather than the full parallelism.
+    """
     spark = tokens.sparkSession
     parts = num_partitions or max(1, spark.sparkContext.defaultParallelism)
     w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, numPartitions=parts,
