@@ -6,9 +6,11 @@ all elements, a signature is complete once each position holds a value below the
 rank, which for a text of ordinary length is after a few of the 200 ranks. The estimate has a
 lower variance than that of independent minima.
 
-Candidates come from equal bands. In every bucket the members are first compared with its
-smallest one, which joins a group of thousands of copies with one comparison each. Only
-members that this leaves outside are then compared with the rest of their bucket. Every link
+Candidates come from equal bands. The hub of a bucket is the member that meets most others
+over all its buckets, such as the original among its edited copies. Each document is first
+compared with its most frequent hub, which joins a group of thousands of copies with one
+comparison each. Only members that this leaves outside their hub's component are then
+compared with the rest of the bucket. Every link
 is confirmed on both documents' full shingle sets.
 """
 
@@ -32,9 +34,12 @@ POSITIONS = BANDS * ROWS
 #: Positions whose last four bits form the sketch, and how many must agree. At a similarity
 #: of 0.75, 98 agree on average with a standard deviation below 5.
 SKETCH, AGREE = 128, 72
+#: Bits of the parity sketch. A bit tells whether an odd number of shingles fall on it, so two
+#: sketches differ in no more bits than the sets do in shingles.
+PARITY = 1024
 ELEMENTS = 100_000
 SHAPE_SCHEMA = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
-                "sketch array<long>")
+                "sketch array<long>, parity array<long>")
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
@@ -87,6 +92,14 @@ def _lists(values: np.ndarray) -> pa.Array:
                                     pa.array(np.ascontiguousarray(values).reshape(-1).view(np.int64)))
 
 
+def parity_sketch(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of ``PARITY`` bits for each set, packed into 64-bit words."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    spot = (np.concatenate(sets) & np.uint64(PARITY - 1)).astype(np.int64)
+    odd = np.bincount(owner * PARITY + spot, minlength=len(sets) * PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64).reshape(len(sets), PARITY // 64)
+
+
 def _document_sets(texts: pa.Array) -> list[np.ndarray]:
     words, starts = hashed_words(texts)
     return [shingle_set(words[a:b]) for a, b in zip(starts[:-1], starts[1:])]
@@ -106,8 +119,9 @@ def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                          for s in sets], np.uint64).reshape(len(sets), 2).view(np.int64)
         yield pa.record_batch(
             [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array(sums[:, 0]), pa.array(sums[:, 1]), _lists(bands), _lists(sketch)],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+             pa.array(sums[:, 0]), pa.array(sums[:, 1]), _lists(bands), _lists(sketch),
+             _lists(parity_sketch(sets))],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch", "parity"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,23 +134,25 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _alike(a: str, b: str) -> Column:
-    """Whether sizes allow the similarity and enough four-bit fields of the sketches agree."""
+    """Whether the similarity is possible by the parity sketches and likely by the signatures.
+
+    Sets of similarity 0.75 differ in a seventh of their summed sizes at most.
+    """
     low = F.lit(0x1111111111111111)
-    agree = F.lit(0)
+    agree = differ = F.lit(0)
     for k in range(SKETCH // 16):
         x = F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
         agree = agree + (16 - F.bit_count(x.bitwiseAND(low)))
-    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (agree >= AGREE)
+    for k in range(PARITY // 64):
+        differ = differ + F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k]))
+    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return ((100 + PERCENT) * differ <= (100 - PERCENT) * sizes) & (agree >= AGREE)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = written(docs.select("doc_id", whole_text().alias("text")).join(nodes, "doc_id", "left_semi")
-                   .mapInArrow(_sets, "node long, items array<long>"), "near-dedup")
     left = sets.select(F.col("node").alias("a"), F.col("items").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("items").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -157,23 +173,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shapes = written(docs.select("doc_id", whole_text().alias("text"))
                      .mapInArrow(_shapes, SHAPE_SCHEMA), "near-dedup")
     linked = shapes.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = written(linked.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")), "near-dedup")
+    classes = written(linked.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")),
+                      "near-dedup")
     copies = linked.join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
     first = linked.join(classes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     members = first.select(F.explode("bands").alias("band"), F.col("doc_id").alias("node"))
-    shared = members.groupBy("band").agg(F.min("node").alias("top"), F.max("node").alias("last")) \
-        .filter("top != last").select("band", "top")
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     members = written(members.join(shared, "band"), "near-dedup")
-    shape = first.select(F.col("doc_id").alias("node"), F.struct("n_shingles", "sketch").alias("shape"))
-
-    def promising(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(shape.select(F.col("node").alias("a"), F.col("shape").alias("left")), "a")
-                .join(shape.select(F.col("node").alias("b"), F.col("shape").alias("right")), "b")
-                .filter(_alike("left", "right")).select("a", "b").distinct())
+    central = members.groupBy("node").agg(F.sum("size").alias("met"))
+    tops = (members.join(central, "node").groupBy("band")
+            .agg(F.max(F.struct("met", F.bitwise_not("node").alias("order"))).alias("top"))
+            .select("band", F.bitwise_not("top.order").alias("top")))
+    members = written(members.select("band", "node").join(tops, "band"), "near-dedup")
+    shape = first.select(F.col("doc_id").alias("node"), F.struct("n_shingles", "sketch", "parity").alias("shape"))
+
+    nodes = members.select(F.col("node").alias("doc_id")).distinct()
+    sets = written(docs.select("doc_id", whole_text().alias("text")).join(nodes, "doc_id", "left_semi")
+                   .mapInArrow(_sets, "node long, items array<long>"), "near-dedup")
 
-    stars = members.filter("node != top").select(F.col("node").alias("a"), F.col("top").alias("b")).distinct()
-    links = written(_confirmed(written(promising(stars), "near-dedup"), docs), "near-dedup")
+    stars = (members.filter("node != top").groupBy("node", "top").agg(F.count("*").alias("bands"))
+             .groupBy("node").agg(F.max(F.struct("bands", "top")).alias("best"))
+             .select(F.col("node").alias("a"), F.col("best.top").alias("b")))
+    links = written(_confirmed(stars, sets), "near-dedup")
 
     grouped = connected_components(links, "near-dedup")
     placed = (members.join(grouped, "node", "left")
@@ -187,7 +209,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                    & _alike("x.shape", "y.shape"))
     pairs = written(rest.select(F.greatest("x.node", "y.node").alias("a"),
                                 F.least("x.node", "y.node").alias("b")).distinct(), "near-dedup")
-    edges = copies.union(links).union(_confirmed(pairs, docs))
+    edges = copies.union(links).union(_confirmed(pairs, sets))
     components = connected_components(edges, "near-dedup")
     return (shapes.join(components, shapes.doc_id == components.node, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
