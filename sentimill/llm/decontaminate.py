@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +66,7 @@ def _similarity(a: Counter, b: Counter) -> float:
 
 def _search(items: list[tuple[int, str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, starts = hashed_words(pa.array([t for _, t in items], pa.string()))
+        words, starts = hashed_words(pc.utf8_lower(pa.array([t for _, t in items], pa.string())))
         by_size: dict[int, list] = defaultdict(list)
         for (item_id, _), a, b in zip(items, starts[:-1], starts[1:]):
             if b - a >= SHINGLE:
@@ -77,7 +78,7 @@ def _search(items: list[tuple[int, str]]) -> Callable[[Iterator[pa.RecordBatch]]
         likely = np.zeros(FILTER, bool)
         likely[(known & np.uint64(FILTER - 1)).astype(np.int64)] = True
         for part in slices(batches):
-            words, starts = hashed_words(part.column("text"))
+            words, starts = hashed_words(pc.utf8_lower(part.column("text")))
             shingles = hashed_shingles(words, SHINGLE)
             hit = likely[(shingles & np.uint64(FILTER - 1)).astype(np.int64)]
             hit[hit] = np.isin(shingles[hit], known)
@@ -117,7 +118,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each benchmark item (item_id, text) found in a document.
 
     Columns: doc_id, item_id, first_word and n_words of the best window, and similarity (0.75
-    or more on weighted 5-word shingles). Items with fewer than five words are too short to
+    or more on weighted 5-word shingles, upper and lower case alike). Items with fewer than five words are too short to
     tell and match nothing, as do null and empty texts. Repeated rows come back each; an
     empty table on either side gives an empty result.
     """

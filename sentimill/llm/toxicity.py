@@ -3,8 +3,9 @@
 Folding lower-cases, strips accents, turns look-alike letters of other scripts and digits or
 signs that stand for letters into plain letters, and leaves one space between words. Lexicon
 terms are whole words, or word beginnings that continue, weighted by how much more often
-toxic documents hold them. An exception phrase that covers a term silences it. The summed
-weights and the text's length give the score through a logistic function.
+toxic documents hold them. An exception phrase that covers a term silences it: given phrases, and
+words that clean documents hold as well although they begin like a term. The summed weights
+of the distinct words found and the text's length give the score through a logistic function.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentimill.llm.common import slices, whole_text, written
+from sentimill.llm.common import hashed_shingles, hashed_words, slices, whole_text, written
 
 #: Labelled documents of each class that the lexicon is learned from, at most.
 SAMPLE = 20_000
 TERMS = 20_000
-LEAST_DOCUMENTS = 3
 LEAST_WEIGHT = 2.0
+#: Least weight times number of toxic documents: chance gives one term in e^20 as much.
+LEAST_EVIDENCE = 20.0
 BEGINNINGS = range(4, 11)
 #: Letters of other scripts that look like Latin ones.
 LOOKALIKES = dict(zip("аеорсухіјѕһԁԛԝвнкмтзαεοριυνκτχγ", "aeopcyxijshdqwbhkmt3aeopiuvktxy"))
@@ -82,6 +84,7 @@ def _features(automaton, text: str) -> tuple[float, float]:
     """Summed weight of the words that terms match, and the logarithm of the word count."""
     folded = fold(text)
     best: dict[int, float] = {}
+    words: dict[str, float] = {}
     silent: list[tuple[int, int]] = []
     if len(automaton):
         for end, (size, weight, open_end) in automaton.iter(folded):
@@ -90,8 +93,10 @@ def _features(automaton, text: str) -> tuple[float, float]:
                 silent.append((start, end))
             elif not open_end or folded[end + 1] != " ":
                 best[start] = max(best.get(start, 0.0), weight)
-    total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in silent))
-    return total, float(np.log1p(folded.count(" ") - 1))
+    for at, weight in best.items():
+        if not any(a <= at < b for a, b in silent):
+            words[folded[at + 1:folded.index(" ", at + 1)]] = weight
+    return sum(words.values()), float(np.log1p(folded.count(" ") - 1))
 
 
 def _measure(model: ToxicityModel, keep: tuple[str, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -122,17 +127,33 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> list[float]:
-    """Newton's method with a small penalty; both classes weigh the same."""
+    """Newton's method with a small penalty."""
     x = np.column_stack([np.ones(len(x)), x])
-    weight = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum())) * len(y)
     w = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (p - y)) + 0.1 * w
-        w -= np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), slope)
+        slope = x.T @ (p - y) + 0.1 * w
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), slope)
     return w.tolist()
 
 
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the least and the greatest shingle hash, which near copies share."""
+    for part in slices(batches):
+        words, starts = hashed_words(part.column("text"))
+        sets = [hashed_shingles(words[a:b], min(5, b - a)) for a, b in zip(starts[:-1], starts[1:])]
+        marks = ([int(f(s)) >> 1 if len(s) else 0 for s in sets] for f in (np.min, np.max))
+        yield pa.record_batch([*part.columns, *(pa.array(m, pa.int64()) for m in marks)],
+                              names=[*part.schema.names, "least", "most"])
+
+
+def _one_of_each(texts: DataFrame) -> DataFrame:
+    """Drop copies and most near copies, whose words would all look like terms."""
+    return (texts.mapInArrow(_marks, "text string, toxic int, least long, most long")
+            .groupBy("least").agg(F.min(F.struct("most", "text", "toxic")).alias("row")).select("row.*")
+            .groupBy("most").agg(F.min(F.struct("text", "toxic")).alias("row")).select("row.*"))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Learn terms, weights and the logistic fit from labelled documents.
 
@@ -144,20 +165,28 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         "doc_id", F.col("toxic").cast("int").alias("toxic"))
     few = [rows.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
            for k in (0, 1)]
-    texts = written(docs.select("doc_id", whole_text().alias("text"))
-                    .join(F.broadcast(few[0].union(few[1])), "doc_id").select("text", "toxic"), "toxicity")
+    texts = written(_one_of_each(
+        docs.select("doc_id", whole_text().alias("text"))
+        .join(F.broadcast(few[0].union(few[1])), "doc_id").select("text", "toxic")), "toxicity")
     sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel({}, ())
-    counts = (texts.mapInArrow(_terms, "term string, toxic int, n long").groupBy("term")
+    counts = written(texts.mapInArrow(_terms, "term string, toxic int, n long").groupBy("term")
               .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
-                   F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("clean")))
+                   F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("clean")), "toxicity")
     weight: Column = (F.log((F.col("toxic") + 0.5) / (sizes[1] + 1))
                       - F.log((F.col("clean") + 0.5) / (sizes[0] + 1)))
-    top = (counts.filter(F.col("toxic") >= LEAST_DOCUMENTS).withColumn("weight", weight)
-           .filter(F.col("weight") >= LEAST_WEIGHT)
+    top = (counts.withColumn("weight", weight).filter(
+               (F.col("weight") >= LEAST_WEIGHT) & (F.col("weight") * F.col("toxic") >= LEAST_EVIDENCE))
            .orderBy(F.col("toxic") * F.col("weight"), "term", ascending=[False, True]).limit(TERMS).collect())
-    model = ToxicityModel({r.term: r.weight for r in top}, tuple(fold(p) for p in PHRASES))
+    begin = docs.sparkSession.createDataFrame(
+        [(r.term,) for r in top if r.term[-1] != " "], "begin string")
+    harmless = (counts.filter(F.col("term").endswith(" ") & (F.col("clean") > 0)).filter(weight < LEAST_WEIGHT / 2)
+                .select("term", F.explode(F.array(*(F.substring("term", 1, n + 1) for n in BEGINNINGS))).alias("begin"))
+                .join(F.broadcast(begin), "begin", "left_semi").groupBy("term").count()
+                .orderBy(F.desc("count"), "term").limit(TERMS).collect())
+    model = ToxicityModel({r.term: r.weight for r in top},
+                          (*(fold(p) for p in PHRASES), *(r.term for r in harmless)))
     found = texts.mapInArrow(_measure(model, ("toxic",)), "toxic int, weight double, length double, score double").collect()
     model.fit = _logistic(np.array([(r.weight, r.length) for r in found]), np.array([r.toxic for r in found]))
     return model
