@@ -41,7 +41,11 @@ def load_tokenizer(model: str):
 
 
 def _split(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Blocks of documents: a row of distinct words for each bucket, and one of positions."""
+    """Blocks of documents: a row of distinct words for each bucket, and one of positions.
+
+    The i-th most frequent word of bucket b has number i * buckets + b, so frequent words
+    have small numbers, whose bytes compress well when they lie by significance.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in enumerate(slices(batches, limit=BLOCK_BYTES)):
             block = f"{TaskContext.get().partitionId()}-{number}"
@@ -53,20 +57,23 @@ def _split(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             names = coded.dictionary.to_numpy(zero_copy_only=False)
             bucket = (pd.util.hash_array(names, categorize=False) % np.uint64(buckets)).astype(np.int32) \
                 if len(names) else np.empty(0, np.int32)
-            order = np.argsort(bucket, kind="stable")
-            place = np.empty(len(order), np.uint32)
-            place[order] = np.arange(len(order), dtype=np.uint32)
+            at = coded.indices.to_numpy() if len(names) else np.empty(0, np.int64)
+            order = np.lexsort((-np.bincount(at, minlength=len(names)), bucket))
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            place = np.empty(len(order), np.uint32)
+            place[order] = (np.arange(len(order)) - cuts[bucket[order]]) * buckets + bucket[order]
             names = names[order]
             pack = zstandard.ZstdCompressor(level=1).compress
             rows = [(block, b, pack("\n".join(names[x:y]).encode()), None, None)
                     for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if x < y]
-            at = place[coded.indices.to_numpy()] if len(names) else np.empty(0, np.uint32)
-            rows.append((block, buckets, pack(at.tobytes()), part.column("doc_id").to_pylist(),
+            planes = place[at].view(np.uint8).reshape(-1, 4).T
+            rows.append((block, buckets, pack(planes.tobytes()), part.column("doc_id").to_pylist(),
                          np.diff(ends).tolist()))
             kinds = (pa.string(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                   names=["block", "bucket", "packed", "doc_ids", "sizes"])
+            del lists, words, coded, names, rows, planes, at
+            pa.default_memory_pool().release_unused()
     return run
 
 
@@ -90,13 +97,13 @@ def _encode(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
-def _fill(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _fill(model: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Put ids and pieces into the words' positions, block by block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(model)
         pieces = {k: b" " + v.encode() for v, k in tokenizer.get_vocab(with_added_tokens=True).items()}
         unpack = zstandard.ZstdDecompressor().decompress
-        ids: list[bytes] = []
+        ids: dict[int, bytes] = {}
         for batch in batches:
             for row in range(batch.num_rows):
                 packed = unpack(batch.column("packed")[row].as_py())
@@ -104,13 +111,14 @@ def _fill(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 if doc_ids is None:
                     n = int.from_bytes(packed[:4], "little")
                     ends = (4 + 4 * n + np.cumsum(np.frombuffer(packed, "<u4", n, 4))).tolist()
-                    start = 4 + 4 * n
-                    for end in ends:
-                        ids.append(packed[start:end])
-                        start = end
+                    word = batch.column("bucket")[row].as_py()
+                    for start, end in zip([4 + 4 * n, *ends], ends):
+                        ids[word] = packed[start:end]
+                        word += buckets
                     continue
-                shown = [b"".join([pieces[k] for k in memoryview(x).cast("I")]) for x in ids]
-                at, start, docs, size = np.frombuffer(packed, "<u4"), 0, [], 0
+                shown = {k: b"".join([pieces[i] for i in memoryview(x).cast("I")]) for k, x in ids.items()}
+                at = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(-1)
+                start, docs, size = 0, [], 0
                 for doc_id, n in zip(doc_ids, batch.column("sizes")[row].as_py()):
                     own = at[start:start + n].tolist()
                     start += n
@@ -121,7 +129,9 @@ def _fill(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                         yield _texts(docs)
                         docs, size = [], 0
                 yield _texts(docs)
-                ids = []
+                ids, docs = {}, []
+                del shown, at
+            pa.default_memory_pool().release_unused()
     return run
 
 
@@ -150,7 +160,7 @@ def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
            .mapInArrow(_encode(model), PACKED))
     return (ids.union(blocks.filter("doc_ids IS NOT NULL")).repartition("block")
             .sortWithinPartitions("block", "bucket")
-            .mapInArrow(_fill(model), "doc_id long, ids binary, decoded binary"))
+            .mapInArrow(_fill(model, buckets), "doc_id long, ids binary, decoded binary"))
 
 
 def encoding_digests(encoded: DataFrame) -> DataFrame:
