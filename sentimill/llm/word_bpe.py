@@ -40,6 +40,17 @@ def load_tokenizer(model: str):
     return tokenizer
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, compressed with their bytes ordered by significance."""
+    planes = np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return planes.reshape(4, -1).T.copy().view("<u4").reshape(-1)
+
+
 def _split(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Blocks of documents: a row of distinct words for each bucket, and one of positions.
 
@@ -63,16 +74,15 @@ def _split(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             place = np.empty(len(order), np.uint32)
             place[order] = (np.arange(len(order)) - cuts[bucket[order]]) * buckets + bucket[order]
             names = names[order]
-            pack = zstandard.ZstdCompressor(level=1).compress
+            pack = zstandard.ZstdCompressor(level=9).compress
             rows = [(block, b, pack("\n".join(names[x:y]).encode()), None, None)
                     for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if x < y]
-            planes = place[at].view(np.uint8).reshape(-1, 4).T
-            rows.append((block, buckets, pack(planes.tobytes()), part.column("doc_id").to_pylist(),
+            rows.append((block, buckets, _packed(place[at]), part.column("doc_id").to_pylist(),
                          np.diff(ends).tolist()))
             kinds = (pa.string(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                   names=["block", "bucket", "packed", "doc_ids", "sizes"])
-            del lists, words, coded, names, rows, planes, at
+            del lists, words, coded, names, rows, at
             pa.default_memory_pool().release_unused()
     return run
 
@@ -81,7 +91,7 @@ def _encode(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     """Replace lists of words by their ids; a word that several blocks hold is encoded once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = load_tokenizer(model), {}
-        pack, unpack = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
             for packed in batch.column("packed"):
@@ -90,7 +100,8 @@ def _encode(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                     known[word] = np.array(found.ids, "<u4").tobytes()
                 ids = [known[w] for w in words]
-                out.append(pack(np.array([len(ids), *map(len, ids)], "<u4").tobytes() + b"".join(ids)))
+                sizes = np.array([len(ids), *map(len, ids)], "<u4")
+                out.append(_packed(np.concatenate((sizes, np.frombuffer(b"".join(ids), "<u4")))))
             none = pa.nulls(batch.num_rows, pa.list_(pa.int64()))
             yield pa.record_batch([batch.column("block"), batch.column("bucket"),
                                    pa.array(out, pa.binary()), none, none], names=batch.schema.names)
@@ -102,25 +113,23 @@ def _fill(model: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(model)
         pieces = {k: b" " + v.encode() for v, k in tokenizer.get_vocab(with_added_tokens=True).items()}
-        unpack = zstandard.ZstdDecompressor().decompress
         ids: dict[int, bytes] = {}
         for batch in batches:
             for row in range(batch.num_rows):
-                packed = unpack(batch.column("packed")[row].as_py())
+                numbers = _unpacked(batch.column("packed")[row].as_py())
                 doc_ids = batch.column("doc_ids")[row].as_py()
                 if doc_ids is None:
-                    n = int.from_bytes(packed[:4], "little")
-                    ends = (4 + 4 * n + np.cumsum(np.frombuffer(packed, "<u4", n, 4))).tolist()
+                    n, own = int(numbers[0]), numbers[numbers[0] + 1:].tobytes()
+                    ends = np.cumsum(numbers[1:n + 1]).tolist()
                     word = batch.column("bucket")[row].as_py()
-                    for start, end in zip([4 + 4 * n, *ends], ends):
-                        ids[word] = packed[start:end]
+                    for start, end in zip([0, *ends], ends):
+                        ids[word] = own[start:end]
                         word += buckets
                     continue
                 shown = {k: b"".join([pieces[i] for i in memoryview(x).cast("I")]) for k, x in ids.items()}
-                at = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(-1)
                 start, docs, size = 0, [], 0
                 for doc_id, n in zip(doc_ids, batch.column("sizes")[row].as_py()):
-                    own = at[start:start + n].tolist()
+                    own = numbers[start:start + n].tolist()
                     start += n
                     docs.append((doc_id, b"".join(map(ids.__getitem__, own)),
                                  b"".join(map(shown.__getitem__, own))[1:]))
@@ -130,7 +139,7 @@ def _fill(model: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
                         docs, size = [], 0
                 yield _texts(docs)
                 ids, docs = {}, []
-                del shown, at
+                del shown, numbers
             pa.default_memory_pool().release_unused()
     return run
 
