@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.llm import (chat_perspectives, decontaminate, exact_dedup, language_masks, near_dedup,
-                           secret_ownership, token_records, toxicity, word_bpe)
+                           secret_ownership, suffix_dedup, token_records, toxicity, word_bpe)
 from sentimill.sources.tables import read_table
 
 
@@ -27,6 +27,11 @@ def chat_perspectives_by_speaker(spark: SparkSession, data_dir: str) -> DataFram
     return chat_perspectives.rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that stand elsewhere too."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.find_leaks(read_table(spark, data_dir, "documents"),
