@@ -1,8 +1,8 @@
 """Token ids in length-delimited binary files with an offset index.
 
 A file holds one record per document: the payload's length (8 bytes, little-endian), the
-masked CRC-32 of those 8 bytes, the payload (ids as little-endian unsigned 32-bit integers)
-and the payload's masked CRC-32. The index, a Parquet table, has every record's file, offset
+masked CRC-32 of those 8 bytes, the payload (ids as little-endian unsigned integers, of 16 bits
+if the vocabulary allows, else 32) and the payload's masked CRC-32. The index, a Parquet table, has every record's file, offset
 and length, so a reader can fetch records in any order. Files lie in the cluster's shared
 folder. A repeated task writes a new file, and only files that the index names count.
 """
@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import re
 import struct
+import sys
+import types
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,9 @@ from sentimill.llm.word_bpe import load_tokenizer
 from sentimill.session import new_run_dir
 
 INDEX_SCHEMA = ("part int, number long, doc_id long, path string, offset long, n_bytes long, "
-                "before long")
-KNOWN_WORDS = 1_000_000
+                "before long, n_tokens long")
+#: Words that a worker process remembers; later ones are encoded whenever a batch has them.
+KNOWN_WORDS = 800_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -55,37 +59,44 @@ class WordIds:
     """Ids of texts under a byte-level tokenizer, each distinct word encoded once.
 
     Such a tokenizer never joins a word with the white space after it. Where spaces and line
-    ends stand alone, a text is cut before each of them; other texts are encoded whole. Worker
-    processes serve many tasks, and the class keeps the words for all of them.
+    ends stand alone, a text is cut before each of them; other texts are encoded whole.
     """
 
     CUT = re.compile(r"[ \n]?[^ \n]+|[ \n]")
     WHOLE = re.compile(r"[^\S \n]|[ \n]{2}")
 
-    def __init__(self, model: str):
-        cls = type(self)
-        if getattr(cls, "model", None) != model:
-            cls.model, cls.tokenizer, cls.known = model, load_tokenizer(model), {}
+    def __init__(self, model: str, kind: str):
+        self.model, self.kind = model, kind
+        self.tokenizer, self.known = load_tokenizer(model), {}
+
+    @classmethod
+    def of_process(cls, model: str, kind: str) -> WordIds:
+        """The encoder that all tasks of a worker process share, so they share its words."""
+        shared = sys.modules.setdefault("sentimill_worker", types.ModuleType("sentimill_worker"))
+        found = getattr(shared, "word_ids", None)
+        if found is None or (found.model, found.kind) != (model, kind):
+            found = shared.word_ids = cls(model, kind)
+        return found
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cls = type(self)
-        if len(cls.known) > KNOWN_WORDS:
-            cls.known = {}
         cut = [[t] if self.WHOLE.search(t) else self.CUT.findall(t) for t in texts]
-        new = list({w for words in cut for w in words} - cls.known.keys())
-        known = cls.known
-        for word, found in zip(new, cls.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in cut]
+        new = list({w for words in cut for w in words} - self.known.keys())
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        fresh = {w: np.array(x.ids, self.kind).tobytes() for w, x in zip(new, coded)}
+        room = max(0, KNOWN_WORDS - len(self.known))
+        self.known.update(islice(((w, x) for w, x in fresh.items() if len(w) < 40), room))
+        known = self.known
+        return [b"".join([known[w] if w in known else fresh[w] for w in words]) for words in cut]
 
 
-def _write(folder: str, model: str, end: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _write(folder: str, model: str, end_id: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
         store, path = fs.FileSystem.from_uri(f"{folder}/{uuid.uuid4().hex}.records")
         store.create_dir(path.rpartition("/")[0], recursive=True)
-        part, encode = TaskContext.get().partitionId(), WordIds(model)
+        part, encode = TaskContext.get().partitionId(), WordIds.of_process(model, kind)
+        end, width = np.array([end_id], kind).tobytes(), np.dtype(kind).itemsize
         number = offset = before = 0
         with store.open_output_stream(path) as out:
             for batch in slices(batches):
@@ -94,11 +105,12 @@ def _write(folder: str, model: str, end: bytes) -> Callable[[Iterator[pa.RecordB
                                        encode(batch.column("text").to_pylist())):
                     record = frame(ids + end)
                     out.write(record)
-                    rows.append((part, number, doc_id, path, offset, len(record), before))
-                    number, offset, before = number + 1, offset + len(record), before + len(ids) // 4 + 1
-                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.string(), *[pa.int64()] * 3)
+                    rows.append((part, number, doc_id, path, offset, len(record), before, len(ids) // width + 1))
+                    number, offset, before = number + 1, offset + len(record), before + len(ids) // width + 1
+                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.string(), *[pa.int64()] * 4)
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                      names=["part", "number", "doc_id", "path", "offset", "n_bytes", "before"])
+                                      names=["part", "number", "doc_id", "path", "offset", "n_bytes", "before",
+                                             "n_tokens"])
     return run
 
 
@@ -106,16 +118,17 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -
     """Encode every text, append ``end_id`` and write records in ascending order of doc_id.
 
     Returns the written index and the files' folder. Index rows have part and number (a
-    record's place), doc_id, path, offset, n_bytes and before (ids earlier in the file). Rows
+    record's place), doc_id, path, offset, n_bytes, before (ids earlier in the file) and n_tokens. Rows
     without a doc_id come first, equal ids in the order of their texts; null and empty texts
     hold the end id alone.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         model = f.read()
     folder = new_run_dir(docs.sparkSession, "token-records")
+    kind = "<u2" if max(end_id + 1, load_tokenizer(model).get_vocab_size()) <= 1 << 16 else "<u4"
     rows = (docs.select("doc_id", whole_text().alias("text")).repartitionByRange("doc_id")
             .sortWithinPartitions("doc_id", "text"))
-    return written(rows.mapInArrow(_write(folder, model, struct.pack("<I", end_id)), INDEX_SCHEMA),
+    return written(rows.mapInArrow(_write(folder, model, end_id, kind), INDEX_SCHEMA),
                    "token-records"), folder
 
 
@@ -126,13 +139,15 @@ def _read(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
         store, _ = fs.FileSystem.from_uri(folder)
         opened, source = None, None
         for batch in batches:
-            places = zip(*(batch.column(c).to_pylist() for c in ("path", "offset", "n_bytes")))
+            places = zip(*(batch.column(c).to_pylist() for c in ("path", "offset", "n_bytes", "n_tokens")))
             payloads, start, size = [], 0, 0
-            for k, (path, offset, n_bytes) in enumerate(places):
+            for k, (path, offset, n_bytes, n_tokens) in enumerate(places):
                 if path != opened:
                     opened, source = path, store.open_input_file(path)
-                payloads.append(unframe(source.read_at(n_bytes, offset)))
-                size += n_bytes
+                payload = unframe(source.read_at(n_bytes, offset))
+                kind = "<u2" if len(payload) == 2 * n_tokens else "<u4"
+                payloads.append(np.frombuffer(payload, kind).astype("<u4").tobytes())
+                size += len(payloads[-1])
                 if size > 8 << 20 or k == batch.num_rows - 1:
                     own = batch.slice(start, len(payloads))
                     yield pa.record_batch([*own.columns, pa.array(payloads, pa.binary())],
@@ -142,7 +157,7 @@ def _read(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 
 def read_token_records(index: DataFrame, folder: str) -> DataFrame:
-    """The index's rows with their ids, fetched by offset and checked; any subset or order."""
+    """The index's rows with their ids (unsigned 32-bit), fetched by offset and checked; any subset or order."""
     return index.mapInArrow(_read(folder), f"{INDEX_SCHEMA}, ids binary")
 
 
@@ -150,9 +165,9 @@ def record_summary(index: DataFrame, folder: str) -> DataFrame:
     """doc_id, start (ids of all earlier documents), n_tokens and ids_crc32, read from the files."""
     from pyspark.sql import Window
 
-    parts = (index.groupBy("part").agg(F.sum(F.col("n_bytes") / 4 - 4).cast("long").alias("held"))
+    parts = (index.groupBy("part").agg(F.sum("n_tokens").alias("held"))
              .withColumn("earlier", F.coalesce(F.sum("held").over(
                  Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     return read_token_records(index, folder).join(parts, "part").select(
         "doc_id", (F.col("before") + F.col("earlier")).alias("start"),
-        (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+        "n_tokens", F.crc32("ids").alias("ids_crc32"))
