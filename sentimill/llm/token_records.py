@@ -168,6 +168,7 @@ def record_summary(index: DataFrame, folder: str) -> DataFrame:
     parts = (index.groupBy("part").agg(F.sum("n_tokens").alias("held"))
              .withColumn("earlier", F.coalesce(F.sum("held").over(
                  Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    return read_token_records(index, folder).join(parts, "part").select(
-        "doc_id", (F.col("before") + F.col("earlier")).alias("start"),
-        "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    placed = index.join(parts.select("part", "earlier"), "part").withColumn(
+        "before", F.col("before") + F.col("earlier")).select(*index.columns)
+    return read_token_records(placed, folder).select(
+        "doc_id", F.col("before").alias("start"), "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -113,7 +113,7 @@ def _fill(model: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(model)
         pieces = {k: b" " + v.encode() for v, k in tokenizer.get_vocab(with_added_tokens=True).items()}
-        ids: dict[int, bytes] = {}
+        ids: list[bytes] = []
         for batch in batches:
             for row in range(batch.num_rows):
                 numbers = _unpacked(batch.column("packed")[row].as_py())
@@ -122,11 +122,10 @@ def _fill(model: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
                     n, own = int(numbers[0]), numbers[numbers[0] + 1:].tobytes()
                     ends = np.cumsum(numbers[1:n + 1]).tolist()
                     word = batch.column("bucket")[row].as_py()
-                    for start, end in zip([0, *ends], ends):
-                        ids[word] = own[start:end]
-                        word += buckets
+                    ids.extend([b""] * (buckets * n - len(ids)))
+                    ids[word:buckets * n:buckets] = [own[a:b] for a, b in zip([0, *ends], ends)]
                     continue
-                shown = {k: b"".join([pieces[i] for i in memoryview(x).cast("I")]) for k, x in ids.items()}
+                shown = [b"".join([pieces[i] for i in memoryview(x).cast("I")]) for x in ids]
                 start, docs, size = 0, [], 0
                 for doc_id, n in zip(doc_ids, batch.column("sizes")[row].as_py()):
                     own = numbers[start:start + n].tolist()
@@ -138,7 +137,7 @@ def _fill(model: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
                         yield _texts(docs)
                         docs, size = [], 0
                 yield _texts(docs)
-                ids, docs = {}, []
+                ids, docs = [], []
                 del shown, numbers
             pa.default_memory_pool().release_unused()
     return run
