@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sentimill.session import new_run_dir
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -43,6 +43,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
