@@ -17,17 +17,12 @@ from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 8000
 
-_SPARSE_JSON = "struct<v: struct<indices: array<int>, values: array<double>>>"
-
-
 def sparse_entries(vector: Column) -> Column:
     """(bucket, tf) pairs of a sparse count vector, in bucket order, tf > 0 only.
 
-    The vector is read once through its JSON form (the only public way into the ML
-    vector type) and its index and value arrays are zipped outside any lambda, so
-    each row pays for one parse whatever its number of terms.
+    The vector's index and value arrays are zipped outside any lambda.
     """
-    parsed = F.from_json(F.to_json(F.struct(vector.alias("v"))), _SPARSE_JSON).getField("v")
+    parsed = F.unwrap_udt(vector)
     pairs = F.zip_with(parsed.getField("indices"), parsed.getField("values"), lambda i, v: F.struct(
         i.alias("bucket"), v.cast("bigint").alias("tf")))
     return F.filter(pairs, lambda p: p.getField("tf") > 0)

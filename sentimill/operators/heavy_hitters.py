@@ -2,7 +2,7 @@
 
 Each task keeps, per key, at most ``capacity`` counters over the terms it reads. After
 every Arrow batch the counters are cut back: the (capacity + 1)-th largest count is
-subtracted from all of them and the non-positive ones are dropped. Each cut removes
+subtracted from all of them and the ``capacity`` largest are kept. Each cut removes
 that amount from at least capacity + 1 counters, so a term's count is under-estimated
 by at most n / (capacity + 1), with n the key's occurrences in the task. Summing the
 task summaries per (key, term) keeps the bound with n the key's total occurrences.
@@ -15,16 +15,21 @@ spread over every task that reads it.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+# The summaries are made in Python workers; ship this module's code with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def capacity_for(relative_error: float) -> int:
     """Counters per key so that the count error stays below ``relative_error`` times n."""
@@ -36,8 +41,7 @@ def reduce_counters(counts: pd.Series, capacity: int) -> pd.Series:
     if len(counts) <= capacity:
         return counts
     cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+    return counts.nlargest(capacity) - cut
 
 
 def _summarize(key_cols: list[str], terms_col: str, capacity: int, out_schema: pa.Schema):

@@ -9,6 +9,8 @@ the split is reproducible and independent of partitioning and batch order.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ MESSAGE_LABELS = {"ham": 0, "spam": 1}
 
 
 def day_batch(ts: Column, epoch: str = BATCH_EPOCH) -> Column:
-    """Whole days from ``epoch`` to ``ts``."""
-    start = F.unix_micros(F.to_timestamp(F.lit(epoch)))
+    """Whole days from ``epoch``, read as UTC in any session time zone, to ``ts``."""
+    start = F.lit(int(datetime.fromisoformat(epoch).replace(tzinfo=timezone.utc).timestamp()) * 1_000_000)
     return F.floor((F.unix_micros(ts) - start) / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 

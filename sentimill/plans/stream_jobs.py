@@ -174,8 +174,8 @@ def save_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
                        tweet_rows(), "save-versions")
     states = store.committed_states()
     return states.groupBy("version").agg(
-        F.sum(F.when((F.col("slot") == 0) & F.col("bucket").isNull(), F.col("value"))).cast("bigint").alias("docs_0"),
-        F.sum(F.when((F.col("slot") == 1) & F.col("bucket").isNull(), F.col("value"))).cast("bigint").alias("docs_1"),
-        F.sum(F.when((F.col("slot") == 0) & F.col("bucket").isNotNull(), F.col("value"))).cast("bigint").alias("terms_0"),
-        F.sum(F.when((F.col("slot") == 1) & F.col("bucket").isNotNull(), F.col("value"))).cast("bigint").alias("terms_1"),
+        F.coalesce(F.sum(F.when((F.col("slot") == 0) & F.col("bucket").isNull(), F.col("value"))), F.lit(0)).cast("bigint").alias("docs_0"),
+        F.coalesce(F.sum(F.when((F.col("slot") == 1) & F.col("bucket").isNull(), F.col("value"))), F.lit(0)).cast("bigint").alias("docs_1"),
+        F.coalesce(F.sum(F.when((F.col("slot") == 0) & F.col("bucket").isNotNull(), F.col("value"))), F.lit(0)).cast("bigint").alias("terms_0"),
+        F.coalesce(F.sum(F.when((F.col("slot") == 1) & F.col("bucket").isNotNull(), F.col("value"))), F.lit(0)).cast("bigint").alias("terms_1"),
         F.count_if(F.col("bucket").isNotNull()).alias("n_buckets"))

@@ -207,8 +207,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day batch, total bigrams and a HyperLogLog++ estimate of distinct bigrams."""
     terms = _kept_terms(spark, data_dir)
     return (terms.select("batch_id", F.explode_outer("bigrams").alias("bigram"))
-            .filter(F.col("bigram").isNotNull())
-            .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_bigrams"),
+            .groupBy("batch_id").agg(F.count("bigram").alias("n_bigrams"),
                                       F.approx_count_distinct("bigram", 0.01).alias("approx_distinct")))
 
 
@@ -228,29 +227,27 @@ def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = 3000) -> DataFrame:
     """Distinct rows cut into fixed-size batches in arrival order.
 
-    A dense position needs a global order: Spark range-partitions the sort, and the
-    per-partition row counts (one small aggregate) give each partition's offset, so
-    no task holds more than its own range.
+    Rows are numbered within their arrival minute, and the counts of earlier minutes (one
+    small aggregate) give each minute's offset, so no task holds more than a minute's rows.
     """
     rows = _tweets(spark, data_dir).dropDuplicates()
     order = [F.col(c).asc_nulls_first() for c in
              ("received_at", "tweet_id", "posted_at", "handle", "text", "target")]
-    ranked = dense_positions(rows, order)
+    ranked = dense_positions(rows.withColumn("__minute", F.coalesce(
+        F.floor(F.unix_micros("received_at") / F.lit(60_000_000)), F.lit(-(2 ** 62)))), order)
     return ranked.select("tweet_id", "received_at", "text", "target",
                          F.floor((F.col("position") - 1) / batch_size).cast("bigint").alias("batch_id"))
 
 
 def dense_positions(df: DataFrame, order) -> DataFrame:
-    """Add ``position`` (1-based) in the given total order without a one-task window."""
-    sorted_df = df.sort(*order).withColumn("__part", F.spark_partition_id())
-    sorted_df = sorted_df.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
-    sizes = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.select("__part", (F.sum("__size").over(
-        Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"))
-    return (sorted_df.join(F.broadcast(offsets), "__part")
+    """Add ``position`` (1-based) in the given total order, which must begin like ``__minute``."""
+    offsets = df.groupBy("__minute").agg(F.count(F.lit(1)).alias("__size")).select(
+        "__minute", F.sum("__size").over(
+            Window.orderBy("__minute").rowsBetween(Window.unboundedPreceding, -1)).alias("__offset"))
+    local = F.row_number().over(Window.partitionBy("__minute").orderBy(*order))
+    return (df.withColumn("__local", local).join(offsets, "__minute")
             .withColumn("position", F.coalesce("__offset", F.lit(0)) + F.col("__local"))
-            .drop("__part", "__local", "__offset"))
+            .drop("__minute", "__local", "__offset"))
 
 
 def text_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:

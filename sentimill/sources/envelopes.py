@@ -57,12 +57,13 @@ def decode_pieces(pieces: DataFrame) -> DataFrame:
     """Add ``ok`` (the piece is one JSON object) and ``entries`` (key and raw record).
 
     The JSON reader keeps every occurrence of a repeated key; only the last one is
-    kept, as a JSON object decoder would. The shape test rejects trailing text
-    after the object, which the JSON reader alone would ignore.
+    kept, as a JSON object decoder would. The piece is read as the only element of an
+    array, so text or another object after the first makes it invalid.
     """
-    parsed = F.from_json(F.col("value"), "map<string,string>", JSON_OPTIONS)
-    shaped = F.regexp_like(F.col("value"), F.lit(r"(?s)^\s*\{.*\}\s*$"))
-    ok = F.coalesce(parsed.isNotNull() & shaped, F.lit(False))
+    elements = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")),
+                           "array<map<string,string>>", JSON_OPTIONS)
+    parsed = F.get(elements, F.lit(0))
+    ok = F.coalesce((F.size(elements) == 1) & parsed.isNotNull(), F.lit(False))
     return (pieces.withColumn("ok", ok)
             .withColumn("entries", F.when(F.col("ok"), last_occurrences(F.map_entries(parsed)))))
 

@@ -145,8 +145,7 @@ class LinearLearner(Learner):
             for b, model in zip(run, models):
                 self._steps[b] = model.steps
                 frames.append(model.state_frame(b))
-        store.write_states(spark.createDataFrame(pd.concat(frames, ignore_index=True),
-                                                 "version long, slot int, bucket int, value double"))
+        store.write_states(state_table(spark, pd.concat(frames, ignore_index=True).itertuples(index=False)))
         weights = store.load_states(batch_ids)
         test = rows.filter(~F.col("is_train"))
         scored = score_linear_versioned(test, weights)
@@ -243,15 +242,20 @@ class KMeansLearner(Learner):
             sums, counts = batch_sums(train.filter(F.col("batch_id") == b), centres)
             centres = centres.step(sums, counts)
             frames += [(b, *row) for row in centres.state_rows()]
-        store.write_states(spark.createDataFrame(
-            pd.DataFrame(frames, columns=["version", "slot", "bucket", "value"]).astype(
-                {"slot": "Int32", "bucket": "Int32"}), "version long, slot int, bucket int, value double"))
+        store.write_states(state_table(spark, frames))
         states = store.load_states(batch_ids)
         test = rows.filter(~F.col("is_train"))
         scored = assign_versioned(test, states)
         return segment_counts(rows, scored)
 
 
+def state_table(spark: SparkSession, rows) -> DataFrame:
+    """Store rows (version, slot, bucket, value); a missing slot or bucket becomes null."""
+    whole = lambda x: None if pd.isna(x) else int(x)
+    return spark.createDataFrame([(int(v), whole(s), whole(b), float(x)) for v, s, b, x in rows],
+                                 "version long, slot int, bucket int, value double")
+
+
 def assign_versioned(test: DataFrame, states: DataFrame) -> DataFrame:
     """Nearest centre of the row's batch version; prediction = cluster."""
     coords = states.filter(F.col("bucket").isNotNull()).select(

@@ -16,8 +16,9 @@ from sentimill.plans import tweet_text
 def test_reduce_counters_keeps_at_most_capacity_and_never_raises(counts, capacity):
     s = pd.Series(counts, index=[f"t{i}" for i in range(len(counts))], dtype="int64")
     out = reduce_counters(s, capacity)
-    assert len(out) <= capacity
-    assert (out > 0).all()
+    # All places are used, so equally frequent terms leave counters of zero rather than none.
+    assert len(out) == min(capacity, len(counts))
+    assert (out >= 0).all()
     for term, n in out.items():
         assert n <= s[term]
     # The cut is the (capacity + 1)-th largest count, at most total / (capacity + 1).
