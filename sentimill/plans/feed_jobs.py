@@ -70,27 +70,25 @@ def ingest_tweet_envelopes(spark: SparkSession, data_dir: str, out_dir: str | No
     """Stream the tweet feed into a records table (and rejects); return the records."""
     out = out_dir or new_run_dir(spark, "ingest-tweets")
     ingest.ingest_feed(spark, data_dir, "tweets", out)
-    return ingest.read_records(spark, out).select("line_id", "piece", "record_key", "text", "raw_label", "label")
+    return ingest.read_records(spark, out, "tweets").select("line_id", "piece", "record_key", "text", "raw_label", "label")
 
 
 def ingest_message_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the mail feed into a records table (and rejects); return the records."""
     out = out_dir or new_run_dir(spark, "ingest-messages")
     ingest.ingest_feed(spark, data_dir, "messages", out)
-    return ingest.read_records(spark, out).select(
+    return ingest.read_records(spark, out, "messages").select(
         "line_id", "piece", "record_key", "length", "subject", "body", "raw_label", "label")
 
 
 def one_second_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines grouped into one-second arrival batches, with accepted and rejected counts."""
     lines = _lines(spark, data_dir)
-    decoded = envelopes.decode_pieces(envelopes.split_pieces(lines))
-    records = envelopes.classify_records(envelopes.unnest_records(decoded))
-    per_line_ok = (records.filter(F.col("reason").isNull()).groupBy("line_id")
-                   .agg(F.count(F.lit(1)).alias("ok_records")))
-    per_line_bad = envelopes.rejects(lines).groupBy("line_id").agg(F.count(F.lit(1)).alias("bad_units"))
+    rejected = F.col("reason").isNotNull()
+    per_line = (envelopes.classified_units(lines).groupBy("line_id")
+                .agg(F.count_if(~rejected).alias("ok_records"), F.count_if(rejected).alias("bad_units")))
     return (lines.select("line_id", "feed", F.date_trunc("second", "arrived_at").alias("batch_start"))
-            .join(per_line_ok, "line_id", "left").join(per_line_bad, "line_id", "left")
+            .join(per_line, "line_id", "left")
             .groupBy("feed", "batch_start")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.coalesce(F.sum("ok_records"), F.lit(0)).cast("bigint").alias("n_records"),

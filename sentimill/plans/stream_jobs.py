@@ -19,14 +19,15 @@ from sentimill.sources.model_store import ModelStore
 from sentimill.sources.tables import read_table_stream
 from sentimill.streaming.learners import (EmbeddingLinearLearner, KMeansLearner, LinearLearner,
                                           NaiveBayesLearner)
-from sentimill.streaming.learning import (StopRequested, deduplicated, read_metrics,
-                                          run_learning_stream)
+from sentimill.streaming.learning import StopRequested, read_metrics, run_learning_stream
 
 SAVED_KMEANS_MODEL = 106
+# Bounds what one micro-batch stages; the outcome does not depend on it.
+FILES_PER_TRIGGER = 1_000
 
 
 def tweet_rows(train_percent: int = prepare.TRAIN_PERCENT):
-    """Label a micro-batch of (already de-duplicated) tweets for learning."""
+    """Label a micro-batch of tweets for learning."""
     def label(batch: DataFrame) -> DataFrame:
         rows = prepare.label_tweets(batch, train_percent, dedupe=False)
         return rows.select(F.col("tweet_id").alias("row_id"),
@@ -51,7 +52,7 @@ def run_job(spark: SparkSession, data_dir: str, table: str, learner, label_rows,
             run_dir: str | None = None, **kw) -> tuple[ModelStore, bool]:
     root = run_dir or new_run_dir(spark, job)
     store = ModelStore(spark, f"{root}/store", run_id=job)
-    stream = deduplicated(read_table_stream(spark, data_dir, table))
+    stream = read_table_stream(spark, data_dir, table, max_files_per_trigger=FILES_PER_TRIGGER)
     finished = run_learning_stream(spark, stream, label_rows, learner, store, f"{root}/checkpoint", **kw)
     return store, finished
 

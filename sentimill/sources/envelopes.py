@@ -70,14 +70,15 @@ def decode_pieces(pieces: DataFrame) -> DataFrame:
 
 def unnest_records(decoded: DataFrame) -> DataFrame:
     """One row per distinct record key of every decoded envelope, raw fields as text."""
-    rows = decoded.filter("ok").select("line_id", "feed", "arrived_at", "piece",
-                                       F.inline("entries"))
-    rows = rows.withColumnRenamed("key", "record_key").withColumnRenamed("value", "raw")
-    rec = F.from_json(F.col("raw"), RECORD_SCHEMA, JSON_OPTIONS)
-    return rows.select("line_id", "feed", "arrived_at", "piece", "record_key",
-                       rec.getField("feature0").alias("feature0"),
-                       rec.getField("feature1").alias("feature1"),
-                       rec.getField("feature2").alias("feature2"))
+    return _record_fields(decoded.filter("ok").select("line_id", "feed", "arrived_at", "piece", F.inline("entries")))
+
+
+def _record_fields(entries: DataFrame, *others: str) -> DataFrame:
+    """Name the key of each entry and read its three fields."""
+    rec = F.from_json(F.col("value"), RECORD_SCHEMA, JSON_OPTIONS)
+    return entries.withColumn("__rec", rec).select(
+        "line_id", "feed", "arrived_at", "piece", *others, F.col("key").alias("record_key"),
+        *[F.col("__rec").getField(f).alias(f) for f in ("feature0", "feature1", "feature2")])
 
 
 def record_reason(feed: str) -> Column:
@@ -102,15 +103,30 @@ def classify_records(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", reason.otherwise(F.lit("unknown_feed")))
 
 
+def classified_units(lines: DataFrame) -> DataFrame:
+    """Every record, and every piece that is not one JSON object, with its reason.
+
+    Each piece is decoded once. A bad piece is one row without record key or fields;
+    blank pieces give no row. The reason of an accepted record is null.
+    """
+    decoded = decode_pieces(split_pieces(lines))
+    bad_piece = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
+    units = (decoded.withColumn("entries", F.when(F.col("ok"), F.col("entries"))
+                                .when(~is_blank(F.col("value")), bad_piece))
+             .select("line_id", "feed", "arrived_at", "piece", "ok", F.inline("entries")))
+    records = classify_records(_record_fields(units, "ok"))
+    return records.withColumn("reason", F.when(F.col("ok"), F.col("reason")).otherwise(F.lit("bad_json"))).drop("ok")
+
+
+def rejected_units(units: DataFrame) -> DataFrame:
+    """The rejected pieces and records among classified units."""
+    return (units.filter(F.col("reason").isNotNull())
+            .select("line_id", "feed", "arrived_at", "piece", "record_key", "reason"))
+
+
 def rejects(lines: DataFrame) -> DataFrame:
     """Every rejected piece or record of already de-duplicated lines, with its reason."""
-    decoded = decode_pieces(split_pieces(lines))
-    bad_pieces = (decoded.filter(~F.col("ok") & ~is_blank(F.col("value")))
-                  .select("line_id", "feed", "arrived_at", "piece",
-                          F.lit(None).cast("string").alias("record_key"), F.lit("bad_json").alias("reason")))
-    bad_records = (classify_records(unnest_records(decoded)).filter(F.col("reason").isNotNull())
-                   .select("line_id", "feed", "arrived_at", "piece", "record_key", "reason"))
-    return bad_pieces.unionByName(bad_records)
+    return rejected_units(classified_units(lines))
 
 
 def accepted_tweets(records: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ Layout under a run's root folder (any Hadoop file system path):
 - ``manifest/version=<v>/``: one row naming learner, recipe, width, label map, step
   count and the last batch trained on. A version exists only once its manifest does;
 - ``metrics/batch_id=<b>/``: one metrics row per batch, keyed by run and batch;
-- ``best/``: the best version so far; ``rejects/``: excluded input rows with a reason.
+- ``rows/batch_id=<b>/epoch=<e>/``: the labelled rows of every delivery, by day batch;
+- ``best/``: the best version so far; ``rejects/batch_id=<b>/``: excluded rows with a reason.
 
 Writes use dynamic partition overwrite, so rewriting a version or batch replaces it
 rather than duplicating it, which makes replays after a failure harmless.
@@ -19,7 +20,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("params", T.StringType()),
     T.StructField("last_batch_id", T.LongType()),
     T.StructField("saved_at", T.TimestampType()),
+    T.StructField("epoch", T.LongType()),
 ])
 
 
@@ -58,9 +60,9 @@ def delete_path(spark: SparkSession, path: str) -> bool:
     return bool(fs.delete(jpath, True))
 
 
-def _overwrite_partitions(df: DataFrame, path: str, key: str) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, *keys: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).parquet(path))
+     .partitionBy(*keys).parquet(path))
 
 
 class ModelStore:
@@ -87,6 +89,10 @@ class ModelStore:
     def rejects_path(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def rows_path(self) -> str:
+        return f"{self.root}/rows"
+
     @property
     def best_path(self) -> str:
         return f"{self.root}/best"
@@ -99,11 +105,15 @@ class ModelStore:
         _overwrite_partitions(out.repartition("version"), self.state_path, "version")
 
     def write_manifests(self, versions: list[int], learner: str, recipe: str, width: int,
-                        classes: dict | None, params: dict[int, dict] | None = None) -> None:
-        """Commit versions: their manifests are written after their states."""
+                        classes: dict | None, params: dict[int, dict] | None = None,
+                        epoch_id: int | None = None) -> None:
+        """Commit versions: their manifests are written after their states.
+
+        ``epoch_id`` is the last delivery whose rows the versions hold.
+        """
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         rows = [(int(v), self.run_id, learner, recipe, int(width), json.dumps(classes or {}),
-                 json.dumps((params or {}).get(v, {})), int(v), now) for v in versions]
+                 json.dumps((params or {}).get(v, {})), int(v), now, epoch_id) for v in versions]
         df = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         _overwrite_partitions(df.coalesce(1), self.manifest_path, "version")
 
@@ -119,9 +129,17 @@ class ModelStore:
             return []
         return sorted(int(r["version"]) for r in m.select("version").distinct().collect())
 
-    def last_committed(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
+    def current_version(self, first_batch: int, epoch_id: int) -> int | None:
+        """The last version that a delivery touching ``first_batch`` and later leaves valid.
+
+        These are the versions before that batch and those that the delivery itself,
+        when replayed, had committed.
+        """
+        m = self.manifests()
+        if m is None:
+            return None
+        valid = (F.col("version") < first_batch) | (F.col("epoch") >= epoch_id)
+        return m.filter(valid).agg(F.max("version").alias("v")).first()["v"]
 
     def manifest(self, version: int):
         m = self.manifests()
@@ -193,7 +211,32 @@ class ModelStore:
         rows = self.spark.read.parquet(self.best_path).collect()
         return int(rows[0]["version"]) if rows else None
 
-    # -- rejects --------------------------------------------------------------
-    def write_rejects(self, rejects: DataFrame, epoch_id: int) -> None:
-        _overwrite_partitions(rejects.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")),
-                              self.rejects_path, "epoch")
+    # -- input rows -----------------------------------------------------------
+    def stage_rows(self, labelled: DataFrame, epoch_id: int) -> None:
+        """Keep a delivery's labelled rows; staging the same epoch again replaces them."""
+        rows = labelled.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
+        # Rebalancing gathers small days into few files and splits large ones over tasks.
+        _overwrite_partitions(rows.hint("rebalance", "batch_id"), self.rows_path, "batch_id", "epoch")
+
+    def _staged(self) -> DataFrame:
+        return self.spark.read.parquet(self.rows_path)
+
+    def staged_batches(self, epoch_id: int) -> list[int]:
+        """The day batches that a delivery touches, in order."""
+        if not path_exists(self.spark, self.rows_path):
+            return []
+        return self.batches_of(F.col("epoch") == epoch_id)
+
+    def batches_of(self, condition: Column) -> list[int]:
+        """The day batches of the staged rows that meet ``condition``, in order."""
+        found = self._staged().filter(condition).select("batch_id").distinct().collect()
+        return sorted(int(r["batch_id"]) for r in found)
+
+    def staged_rows(self, condition: Column) -> DataFrame:
+        """Staged rows of all deliveries that meet ``condition``, exact repeats dropped."""
+        return (self._staged().filter(condition).drop("epoch").dropDuplicates()
+                .withColumn("batch_id", F.col("batch_id").cast("bigint")))
+
+    def write_rejects(self, rejects: DataFrame) -> None:
+        """Replace the excluded rows of the day batches that ``rejects`` holds."""
+        _overwrite_partitions(rejects, self.rejects_path, "batch_id")

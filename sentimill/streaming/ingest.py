@@ -1,12 +1,11 @@
 """Stream ingestion of the envelope feed into a records table and a rejects table.
 
-The feed is read as a stream with a declared schema. Replayed deliveries (same line
-id and arrival time) are dropped by Spark's streaming de-duplication, whose state is
-bounded by an arrival-time watermark. Each non-empty micro-batch is decoded on the
-executors and written under its epoch id with dynamic partition overwrite, so a
-micro-batch that Spark replays after a failure replaces its own output instead of
-adding to it. The checkpoint keeps source offsets and de-duplication state, so a
-restart neither loses nor repeats records.
+The feed is read as a stream with a declared schema. Each non-empty micro-batch is
+decoded once, on the executors, and written under its epoch id with dynamic partition
+overwrite, so a micro-batch that Spark replays after a failure replaces its own output
+instead of adding to it. Line ids taken in are kept by arrival day; a line delivered
+again is recognised there, however late it comes, and no late line is lost. The
+checkpoint keeps source offsets, so a restart neither loses nor repeats records.
 """
 
 from __future__ import annotations
@@ -14,16 +13,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentimill.operators.prepare import day_batch
 from sentimill.sources import envelopes
+from sentimill.sources.model_store import path_exists
 from sentimill.sources.tables import read_table_stream
 
-REPLAY_WATERMARK = "1 hour"
+# Bounds what one micro-batch holds; the outcome does not depend on it.
+FILES_PER_TRIGGER = 1_000
 
+_UNIT = "line_id bigint, arrived_at timestamp, piece int, record_key string"
+RECORD_SCHEMAS = {
+    "tweets": f"{_UNIT}, text string, raw_label string, label int, epoch bigint",
+    "messages": f"{_UNIT}, length int, subject string, body string, raw_label string, label int, epoch bigint",
+}
+REJECT_SCHEMA = f"{_UNIT}, feed string, reason string, epoch bigint"
 
-def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+
+def _write_epoch(df: DataFrame, path: str, epoch_id: int, *keys: str) -> None:
     (df.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("epoch").parquet(path))
+     .partitionBy(*keys, "epoch").parquet(path))
+
+
+def _new_lines(spark: SparkSession, batch: DataFrame, seen_path: str, epoch_id: int) -> DataFrame:
+    """The micro-batch's distinct lines that no other epoch took in.
+
+    Replays share the arrival time of their line, so only the ids of the arrival days
+    in the micro-batch are read.
+    """
+    lines = (envelopes.distinct_lines(batch)
+             .withColumn("arrival_day", day_batch(F.col("arrived_at"))))
+    if not path_exists(spark, seen_path):
+        return lines
+    days = [r["arrival_day"] for r in
+            batch.select(day_batch(F.col("arrived_at")).alias("arrival_day")).distinct().collect()]
+    seen = (spark.read.parquet(seen_path)
+            .filter(F.col("arrival_day").isin(*days) & (F.col("epoch") != epoch_id)).select("line_id"))
+    return lines.join(seen, "line_id", "left_anti")
 
 
 def socket_lines(spark: SparkSession, host: str, port: int, feed: str) -> DataFrame:
@@ -50,24 +76,24 @@ def ingest_feed(spark: SparkSession, data_dir: str, feed: str, out_dir: str,
     """
     if feed not in envelopes.FEEDS:
         raise ValueError(f"unknown feed {feed!r}")
-    source = source if source is not None else read_table_stream(spark, data_dir, "envelopes")
-    lines = (source
-             .filter(F.col("feed") == feed)
-             .withWatermark("arrived_at", REPLAY_WATERMARK)
-             .dropDuplicates(["line_id", "arrived_at"]))
+    if source is None:
+        source = read_table_stream(spark, data_dir, "envelopes", max_files_per_trigger=FILES_PER_TRIGGER)
+    lines = source.filter(F.col("feed") == feed)
     accept = envelopes.accepted_tweets if feed == "tweets" else envelopes.accepted_messages
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = batch.persist()
+        new = _new_lines(spark, batch, f"{out_dir}/lines", epoch_id).persist()
+        units = envelopes.classified_units(new).persist()
         try:
-            decoded = envelopes.decode_pieces(envelopes.split_pieces(batch))
-            records = envelopes.unnest_records(decoded)
-            _write_epoch(accept(records), f"{out_dir}/records", epoch_id)
-            _write_epoch(envelopes.rejects(batch), f"{out_dir}/rejects", epoch_id)
+            _write_epoch(accept(units), f"{out_dir}/records", epoch_id)
+            _write_epoch(envelopes.rejected_units(units), f"{out_dir}/rejects", epoch_id)
+            _write_epoch(new.select("line_id", "arrival_day").hint("rebalance", "arrival_day"),
+                         f"{out_dir}/lines", epoch_id, "arrival_day")
         finally:
-            batch.unpersist()
+            units.unpersist()
+            new.unpersist()
 
     writer = (lines.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
@@ -78,9 +104,11 @@ def ingest_feed(spark: SparkSession, data_dir: str, feed: str, out_dir: str,
     return query
 
 
-def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/records")
+def read_records(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
+    """The accepted records of a feed; without any the table is empty."""
+    return spark.read.schema(RECORD_SCHEMAS[feed]).parquet(f"{out_dir}/records")
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rejects")
+    """The rejected pieces and records; without any the table is empty."""
+    return spark.read.schema(REJECT_SCHEMA).parquet(f"{out_dir}/rejects")

@@ -1,19 +1,19 @@
 """The incremental learning stream: per day batch, train first, then score and log.
 
-``readStream`` delivers labelled rows; exact repeats are dropped by streaming
-de-duplication bounded by an arrival-time watermark. ``foreachBatch`` then, for each
-micro-batch:
-
-1. routes excluded rows to the rejects table, with the reason;
-2. finds the day batches not yet committed (committed ones are skipped, so a
-   replayed micro-batch changes nothing);
-3. advances the model over them in segments, each starting from the last
-   committed version: state first, then the metrics rows, then the manifests that
-   commit the versions;
+``readStream`` delivers rows; ``foreachBatch`` labels each micro-batch and then:
+
+1. stages its rows by day batch and epoch, so later deliveries of a day add to it;
+   exact repeats are dropped when a day is read, over all its deliveries;
+2. writes the excluded rows of the touched days to the rejects table, with the reason;
+3. redoes the model from the earliest touched day on, in segments, each starting from
+   the version before it: state first, then the metrics rows, then the manifests that
+   commit the versions under this epoch;
 4. marks the best version (highest F1 above 0, earliest on ties).
 
-The streaming checkpoint keeps source offsets; together with the store this
-resumes a stopped job from its last committed batch.
+Rows may therefore arrive in any order and number of deliveries: the outcome is that
+of one delivery. A replayed micro-batch replaces its own staged rows and skips the
+versions it had already committed. The streaming checkpoint keeps source offsets;
+together with the store this resumes a stopped job from its last committed batch.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from sentimill.functions import metrics
 from sentimill.sources.model_store import ModelStore
 
-DEDUPE_WATERMARK = "1 day"
 METRIC_COLUMNS = ["batch_id", "n_train", "n_test", "tp", "fp", "fn", "tn",
                   "accuracy", "precision", "recall", "f1", "r2", "max_f1"]
 
@@ -37,7 +36,7 @@ class StopRequested(Exception):
 
 
 def _chunks(items: list[int], size: int | None):
-    size = size or len(items)
+    size = size or max(1, len(items))
     for i in range(0, len(items), size):
         yield items[i:i + size]
 
@@ -47,31 +46,34 @@ def process_rows(spark: SparkSession, labelled: DataFrame, learner, store: Model
                  on_states_written: Callable[[list[int]], None] | None = None,
                  on_committed: Callable[[list[int]], None] | None = None) -> None:
     """Handle one micro-batch of labelled rows (see the module description)."""
-    store.write_rejects(labelled.filter(F.col("reason").isNotNull()), epoch_id)
-    kept = labelled.filter(F.col("reason").isNull())
-    done = store.last_committed()
-    present = sorted(int(r["batch_id"]) for r in kept.select("batch_id").distinct().collect())
-    pending = [b for b in present if done is None or b > done]
-    if not pending:
+    store.stage_rows(labelled, epoch_id)
+    touched = store.staged_batches(epoch_id)
+    if not touched:
         return
-    feats = learner.featurize(kept.filter(F.col("batch_id").isin(*pending))).persist()
-    try:
-        for segment in _chunks(pending, segment_batches):
-            prior = store.last_committed()
-            counts = learner.advance(spark, store, prior, feats.filter(F.col("batch_id").isin(*segment)), segment)
+    store.write_rejects(store.staged_rows(F.col("batch_id").isin(*touched) & F.col("reason").isNotNull()))
+    current = store.current_version(touched[0], epoch_id)
+    kept = F.col("reason").isNull()
+    later = kept if current is None else kept & (F.col("batch_id") > current)
+    pending = store.batches_of(later)
+    for segment in _chunks(pending, segment_batches):
+        rows = store.staged_rows(kept & F.col("batch_id").between(segment[0], segment[-1]))
+        feats = learner.featurize(rows).persist()
+        try:
+            counts = learner.advance(spark, store, current, feats, segment)
             if on_states_written:
                 on_states_written(segment)
             before = store.max_f1_before(segment[0])
-            rows = metrics.with_metrics(counts)
+            report = metrics.with_metrics(counts)
             upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-            rows = rows.withColumn("max_f1", F.greatest(F.lit(before), F.coalesce(F.max("f1").over(upto), F.lit(0.0))))
-            store.write_metrics(rows.select(*METRIC_COLUMNS))
+            report = report.withColumn("max_f1", F.greatest(F.lit(before), F.coalesce(F.max("f1").over(upto), F.lit(0.0))))
+            store.write_metrics(report.select(*METRIC_COLUMNS))
             store.write_manifests(segment, learner.name, learner.recipe, learner.width, learner.classes,
-                                  {v: learner.params(v) for v in segment})
-            if on_committed:
-                on_committed(segment)
-    finally:
-        feats.unpersist()
+                                  {v: learner.params(v) for v in segment}, epoch_id)
+        finally:
+            feats.unpersist()
+        current = segment[-1]
+        if on_committed:
+            on_committed(segment)
     store.mark_best()
 
 
@@ -90,12 +92,8 @@ def run_learning_stream(spark: SparkSession, stream: DataFrame, label_rows: Call
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        labelled = label_rows(batch).persist()
-        try:
-            process_rows(spark, labelled, learner, store, epoch_id, segment_batches,
-                         on_states_written, on_committed)
-        finally:
-            labelled.unpersist()
+        process_rows(spark, label_rows(batch), learner, store, epoch_id, segment_batches,
+                     on_states_written, on_committed)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -111,11 +109,6 @@ def run_learning_stream(spark: SparkSession, stream: DataFrame, label_rows: Call
     return True
 
 
-def deduplicated(stream: DataFrame, time_col: str = "received_at") -> DataFrame:
-    """Drop exact repeats; state is kept for one watermark delay of arrival time."""
-    return stream.withWatermark(time_col, DEDUPE_WATERMARK).dropDuplicates(stream.columns)
-
-
 def read_metrics(store: ModelStore) -> DataFrame:
     m = store.metrics()
     return m.select(*[F.col(c).cast("bigint") if c in ("batch_id", "n_train", "n_test", "tp", "fp", "fn", "tn")
