@@ -11,15 +11,14 @@ Update rules, with ``y`` in {-1, +1} and ``p = w.x + b``:
 
 A pass over rows is inherently sequential. Two distributed forms are offered:
 
-- :func:`mixed_update` (parameter mixing): rows are sharded by a hash of their key,
-  every shard starts from the broadcast model and passes over its rows in order in
-  one ``applyInPandas`` task, and the shard models are averaged weighted by rows. One
-  shard is exactly the sequential rule; the shard count grows with the batch so no
-  task holds more than ``rows_per_shard`` rows;
+- :func:`mixed_update` (parameter mixing): a batch's rows are spread by a hash of their
+  key over a fixed number of shards, whatever the batch's size; every shard starts from
+  the broadcast model and passes over its rows in order, reading them in Arrow batches,
+  and the shard models are averaged weighted by rows;
 - :func:`sequential_update`: the exact single pass in a global order, over range
   chunks of bounded size processed one after another, the model carried between them.
 
-The model itself (width doubles) is the only thing that passes through the driver.
+Only models pass through the driver: one of width doubles per shard.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,7 +42,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALPHA = 1e-4
 PA_C = 1.0
-ROWS_PER_SHARD = 50_000
+# Shards of a batch in parameter mixing. The learned model depends on it, so it is part
+# of the rule and never follows the data's size.
+SHARDS = 16
 CHUNK_ROWS = 200_000
 LOSSES = ("log", "hinge", "pa")
 
@@ -180,71 +181,40 @@ def _prepared(rows: DataFrame, order_cols: list[str], features_col: str) -> Data
                        F.col(features_col).getField("tf").alias("__v"))
 
 
-def mixed_update(spark: SparkSession, rows: DataFrame, model: LinearModel, loss: str,
-                 order_cols: list[str], key_cols: list[str], n_rows: int,
-                 rows_per_shard: int = ROWS_PER_SHARD, alpha: float = ALPHA,
-                 features_col: str = "features", shard_seed: int = 17) -> LinearModel:
-    """One pass of a batch with parameter mixing over hash shards; returns the new model."""
-    if n_rows <= 0:
-        return model
-    shards = max(1, math.ceil(n_rows / rows_per_shard))
-    bc = spark.sparkContext.broadcast(model.weights)
-    try:
-        shard = F.pmod(F.xxhash64(F.lit(shard_seed), *[F.col(c) for c in key_cols]), F.lit(shards))
-        prepared = _prepared(rows.withColumn("__shard", shard), order_cols + ["__shard"], features_col)
-        results = (prepared.groupBy("__shard")
-                   .applyInPandas(_trainer(bc, model.intercept, model.steps, loss, order_cols, alpha), _RESULT_SCHEMA)
-                   .collect())
-    finally:
-        bc.unpersist()
-    return _average(results, model)
-
-
-_RUN_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), *_RESULT_SCHEMA.fields])
-
-
-def _run_trainer(bc_weights, intercept: float, steps: int, loss: str, order_cols: list[str],
-                 alpha: float, batch_ids: list[int]):
-    def train(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["batch_id", *order_cols], kind="mergesort")
-        w, b, t = np.asarray(bc_weights.value, dtype=np.float64), intercept, steps
-        out = []
-        for batch in batch_ids:
-            part = pdf[pdf["batch_id"] == batch]
-            if len(part):
-                ys = np.where(part["label"].to_numpy() == 1, 1.0, -1.0)
-                w, b, t = pass_rows(w, b, t, part["__b"], part["__v"], ys, loss, alpha)
-            out.append((batch, w.tolist(), float(b), int(t), len(part)))
-        return pd.DataFrame(out, columns=["batch_id", "weights", "intercept", "steps", "n"])
+def _shard_trainer(bc_weights, intercept: float, steps: int, loss: str, alpha: float):
+    def train(batches):
+        w, b, t, n = bc_weights.value, intercept, steps, 0
+        for pdf in batches:
+            ys = np.where(pdf["label"].to_numpy() == 1, 1.0, -1.0)
+            w, b, t = pass_rows(w, b, t, pdf["__b"], pdf["__v"], ys, loss, alpha)
+            n += len(pdf)
+        if n:
+            yield pd.DataFrame({"shard": [TaskContext.get().partitionId()], "weights": [w.tolist()],
+                                "intercept": [float(b)], "steps": [int(t)], "n": [n]})
     return train
 
 
-def run_update(spark: SparkSession, rows: DataFrame, model: LinearModel, loss: str,
-               order_cols: list[str], batch_ids: list[int], alpha: float = ALPHA,
-               features_col: str = "features") -> list[LinearModel]:
-    """Pass over several consecutive small batches in one task; one model per batch.
+def mixed_update(spark: SparkSession, rows: DataFrame, model: LinearModel, loss: str,
+                 order_cols: list[str], key_cols: list[str], shards: int = SHARDS, alpha: float = ALPHA,
+                 features_col: str = "features", shard_seed: int = 17) -> LinearModel:
+    """One pass of a batch with parameter mixing over hash shards; returns the new model.
 
-    For batches that each fit in one shard this equals calling :func:`mixed_update`
-    batch after batch (a single shard is the plain sequential pass), without a job per
-    batch. The caller bounds the rows of the run, since they meet in one task.
+    Without rows the model stays as it is.
     """
     bc = spark.sparkContext.broadcast(model.weights)
     try:
-        prepared = _prepared(rows, ["batch_id", *order_cols], features_col)
-        results = (prepared.groupBy(F.lit(0).alias("__run"))
-                   .applyInPandas(_run_trainer(bc, model.intercept, model.steps, loss, order_cols, alpha,
-                                               [int(b) for b in batch_ids]), _RUN_SCHEMA)
+        shard = F.pmod(F.xxhash64(F.lit(shard_seed), *[F.col(c) for c in key_cols]), F.lit(shards)).cast("int")
+        prepared = _prepared(rows.withColumn("__shard", shard), order_cols + ["__shard"], features_col)
+        results = (prepared.repartitionById(shards, F.col("__shard")).sortWithinPartitions(*order_cols)
+                   .select("label", "__b", "__v")
+                   .mapInPandas(_shard_trainer(bc, model.intercept, model.steps, loss, alpha), _SHARD_SCHEMA)
                    .collect())
     finally:
         bc.unpersist()
-    by_batch = {int(r["batch_id"]): r for r in results}
-    models = []
-    for batch in batch_ids:
-        r = by_batch.get(int(batch))
-        if r is not None and int(r["n"]) > 0:
-            model = LinearModel(np.asarray(r["weights"], dtype=np.float64), float(r["intercept"]), int(r["steps"]))
-        models.append(model)
-    return models
+    return _average(sorted(results, key=lambda r: r["shard"]), model)
+
+
+_SHARD_SCHEMA = T.StructType([T.StructField("shard", T.IntegerType()), *_RESULT_SCHEMA.fields])
 
 
 def _average(results, model: LinearModel) -> LinearModel:

@@ -26,7 +26,7 @@ from sentimill.functions.hashing import DEFAULT_WIDTH
 from sentimill.operators import features as feature_recipes
 from sentimill.operators import word2vec
 from sentimill.operators.kmeans import Centres, batch_sums
-from sentimill.operators.linear import ALPHA, LinearModel, mixed_update, predict_from_margin, run_update
+from sentimill.operators.linear import ALPHA, SHARDS, LinearModel, mixed_update, predict_from_margin
 from sentimill.operators.naive_bayes import cumulative_versions, nb_counts, score_versioned
 
 KEY_COLS = ["row_id", "row_hash"]
@@ -102,17 +102,17 @@ class NaiveBayesLearner(Learner):
 class LinearLearner(Learner):
     """Logistic or hinge SGD, or passive-aggressive, with per-batch parameter mixing."""
 
-    def __init__(self, loss: str = "log", alpha: float = ALPHA, rows_per_shard: int = 50_000, **kw):
+    def __init__(self, loss: str = "log", alpha: float = ALPHA, shards: int = SHARDS, **kw):
         super().__init__(**kw)
         self.loss = loss
         self.alpha = alpha
-        self.rows_per_shard = rows_per_shard
+        self.shards = shards
         self.name = {"log": "sgd_logistic", "hinge": "sgd_hinge", "pa": "passive_aggressive"}[loss]
         self._steps: dict[int, int] = {}
 
     def params(self, version):
         return {"loss": self.loss, "alpha": self.alpha, "steps": self._steps.get(version),
-                "rows_per_shard": self.rows_per_shard}
+                "shards": self.shards}
 
     def _load(self, store, version) -> LinearModel:
         if version is None:
@@ -131,20 +131,12 @@ class LinearLearner(Learner):
     def advance(self, spark, store, prior_version, rows, batch_ids):
         model = self._load(store, prior_version)
         train = rows.filter("is_train")
-        sizes = {int(r["batch_id"]): int(r["n"]) for r in
-                 train.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
         frames = []
-        for run in small_batch_runs(batch_ids, sizes, self.rows_per_shard):
-            if len(run) == 1 and sizes.get(run[0], 0) > self.rows_per_shard:
-                b = run[0]
-                models = [mixed_update(spark, train.filter(F.col("batch_id") == b), model, self.loss,
-                                       ORDER_COLS, KEY_COLS, sizes[b], self.rows_per_shard, self.alpha)]
-            else:
-                models = run_update(spark, train.filter(F.col("batch_id").isin(*run)), model, self.loss,
-                                    ORDER_COLS, run, self.alpha)
-            for b, model in zip(run, models):
-                self._steps[b] = model.steps
-                frames.append(model.state_frame(b))
+        for b in batch_ids:
+            model = mixed_update(spark, train.filter(F.col("batch_id") == b), model, self.loss,
+                                 ORDER_COLS, KEY_COLS, self.shards, self.alpha)
+            self._steps[b] = model.steps
+            frames.append(model.state_frame(b))
         store.write_states(state_table(spark, pd.concat(frames, ignore_index=True).itertuples(index=False)))
         weights = store.load_states(batch_ids)
         test = rows.filter(~F.col("is_train"))
@@ -171,33 +163,6 @@ class EmbeddingLinearLearner(LinearLearner):
         return docs.withColumn("features", word2vec.dense_features("__vector")).drop("__vector")
 
 
-def small_batch_runs(batch_ids: list[int], sizes: dict[int, int], rows_per_shard: int) -> list[list[int]]:
-    """Cut the batches, in order, into runs passed over in one task.
-
-    A run holds consecutive batches of at most ``rows_per_shard`` rows in total; a
-    larger batch stands alone and is updated with parameter mixing over shards.
-    """
-    runs: list[list[int]] = []
-    current: list[int] = []
-    total = 0
-    for b in batch_ids:
-        n = sizes.get(b, 0)
-        if n > rows_per_shard:
-            if current:
-                runs.append(current)
-            runs.append([b])
-            current, total = [], 0
-            continue
-        if current and total + n > rows_per_shard:
-            runs.append(current)
-            current, total = [], 0
-        current.append(b)
-        total += n
-    if current:
-        runs.append(current)
-    return runs
-
-
 def score_linear_versioned(test: DataFrame, weights: DataFrame) -> DataFrame:
     """Score test rows against their batch's weights: margin = b + sum tf * w."""
     intercepts = weights.filter(F.col("bucket").isNull()).select(F.col("version").alias("batch_id"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentimill.operators import features, prepare
-from sentimill.operators.linear import LinearModel, mixed_update, pass_rows, run_update, sequential_update
+from sentimill.operators.linear import LinearModel, mixed_update, pass_rows, sequential_update
 from sentimill.plans import linear_jobs
 from sentimill.sources.tables import read_table
 
@@ -90,85 +90,47 @@ def test_chunked_pass_equals_one_chunk(spark, tiny, tmp_path):
     assert one.intercept == pytest.approx(many.intercept)
 
 
-def test_mixing_with_one_shard_is_the_sequential_rule(spark, tiny):
-    train = _train(spark, tiny, "unigram").filter(F.col("batch_id") == 3).withColumnRenamed("tweet_id", "row_id")
-    n = train.count()
-    mixed = mixed_update(spark, train, LinearModel.zeros(8000), "pa", ["received_at", "row_id", "text"],
-                         ["row_id"], n, rows_per_shard=n + 1)
-    rows = train.orderBy("received_at", "row_id", "text").collect()
-    want_w, want_b = naive_pass([(np.array([f["bucket"] for f in r["features"]], dtype=int),
-                                  np.array([f["tf"] for f in r["features"]], dtype=float),
-                                  1.0 if r["label"] == 1 else -1.0) for r in rows], "pa")
-    assert np.allclose(mixed.weights, want_w, atol=1e-12)
-    several = mixed_update(spark, train, LinearModel.zeros(8000), "pa", ["received_at", "row_id", "text"],
-                           ["row_id"], n, rows_per_shard=max(1, n // 3))
-    assert np.isfinite(several.weights).all()
+def _dense(row):
+    return (np.array([f["bucket"] for f in row["features"]], dtype=int),
+            np.array([f["tf"] for f in row["features"]], dtype=float), 1.0 if row["label"] == 1 else -1.0)
 
 
 @pytest.mark.parametrize("loss", ["log", "hinge", "pa"])
-def test_run_of_batches_equals_batch_after_batch(spark, tiny, loss):
-    train = _train(spark, tiny, "unigram").withColumnRenamed("tweet_id", "row_id")
+@pytest.mark.parametrize("shards", [1, 5])
+def test_mixing_averages_a_sequential_pass_per_shard(spark, tiny, loss, shards):
     order = ["received_at", "row_id", "text"]
-    # Batch 10_000 has no rows: its model is the previous one.
-    batches = [2, 3, 10_000, 4]
-    rows = train.filter(F.col("batch_id").isin(*batches)).persist()
-    one_by_one, model = [], LinearModel.zeros(8000)
-    for b in batches:
-        part = rows.filter(F.col("batch_id") == b)
-        model = mixed_update(spark, part, model, loss, order, ["row_id"], part.count(), rows_per_shard=10**6)
-        one_by_one.append(model)
-    together = run_update(spark, rows, LinearModel.zeros(8000), loss, order, batches)
-    rows.unpersist()
-    assert len(together) == len(batches)
-    for a, b in zip(one_by_one, together):
-        assert np.array_equal(a.weights, b.weights)
-        assert a.intercept == b.intercept and a.steps == b.steps
-
-
-def test_small_batch_runs_respect_the_row_bound():
-    from sentimill.streaming.learners import small_batch_runs
-
-    sizes = {1: 30, 2: 50, 3: 0, 4: 200, 5: 10, 6: 95, 7: 5}
-    runs = small_batch_runs([1, 2, 3, 4, 5, 6, 7], sizes, 100)
-    assert runs == [[1, 2, 3], [4], [5], [6, 7]]
-    assert [b for run in runs for b in run] == [1, 2, 3, 4, 5, 6, 7]
-
-
-def test_hinge_stream_matches_dense_rule_per_batch(spark, tiny):
-    from sentimill.plans import stream_jobs
-
-    got = {r["batch_id"]: r for r in stream_jobs.sgd_hinge_sentiment_stream(spark, tiny).collect()}
-    kept = prepare.kept_tweets(read_table(spark, tiny, "tweets"))
-    rows = (features.featurize(kept, "unigram")
-            .orderBy("batch_id", "received_at", "tweet_id", "text").collect())
-    w, b, t = np.zeros(8000), 0.0, 1
-    alpha = 1e-4
-    batches = sorted({r["batch_id"] for r in rows})
-    for batch in batches:
-        part = [r for r in rows if r["batch_id"] == batch]
-        for r in part:
-            if not r["is_train"]:
-                continue
-            x = np.zeros(8000)
-            for f in r["features"]:
-                x[f["bucket"]] += f["tf"]
-            y = 1.0 if r["label"] == 1 else -1.0
-            eta = 1.0 / (alpha * (1000 + t - 1))
-            g = y if y * (float(w @ x) + b) <= 1 else 0.0
-            w = max(0.0, 1 - eta * alpha) * w + eta * g * x
-            b += eta * g
-            t += 1
-        conf = [0, 0, 0, 0]
-        for r in part:
-            if r["is_train"]:
-                continue
-            margin = b + sum(f["tf"] * w[f["bucket"]] for f in r["features"])
-            p = 1 if round(margin, 9) > 0 else 0
-            conf[{(1, 1): 0, (0, 1): 1, (1, 0): 2, (0, 0): 3}[(r["label"], p)]] += 1
-        g = got[batch]
-        assert (g["tp"], g["fp"], g["fn"], g["tn"]) == tuple(conf), batch
-        assert g["n_train"] == sum(r["is_train"] for r in part)
-    assert set(got) == set(batches)
+    train = _train(spark, tiny, "unigram").filter(F.col("batch_id") == 3).withColumnRenamed("tweet_id", "row_id")
+    mixed = mixed_update(spark, train, LinearModel.zeros(8000), loss, order, ["row_id"], shards=shards)
+    shard = F.pmod(F.xxhash64(F.lit(17), "row_id"), F.lit(shards))
+    rows = train.withColumn("shard", shard).orderBy(*order).collect()
+    want_w, want_b = np.zeros(8000), 0.0
+    for s in range(shards):
+        part = [_dense(r) for r in rows if r["shard"] == s]
+        w, b = naive_pass(part, loss)
+        want_w += w * len(part) / len(rows)
+        want_b += b * len(part) / len(rows)
+    assert np.allclose(mixed.weights, want_w, rtol=1e-9, atol=1e-12)
+    assert mixed.intercept == pytest.approx(want_b, rel=1e-9, abs=1e-12)
+
+
+def test_a_batch_without_rows_leaves_the_model(spark, tiny):
+    train = _train(spark, tiny, "unigram").filter("false").withColumnRenamed("tweet_id", "row_id")
+    model = LinearModel(np.arange(8000.0), 2.0, 7)
+    assert mixed_update(spark, train, model, "log", ["row_id"], ["row_id"]) is model
+
+
+@pytest.mark.parametrize("job,beats", [("sgd_logistic_sentiment_stream", 0.02), ("sgd_hinge_sentiment_stream", 0.02),
+                                       ("passive_aggressive_sentiment_stream", 0.02)])
+def test_linear_streams_beat_the_majority(spark, small, job, beats):
+    from sentimill.plans import stream_jobs, tweet_text
+
+    got = {r["batch_id"]: r for r in getattr(stream_jobs, job)(spark, small).collect() if r["batch_id"] >= 7}
+    base = {r["batch_id"]: r["accuracy"] for r in tweet_text.majority_baseline(spark, small).collect()}
+    tests = sum(r["n_test"] for r in got.values())
+    right = sum(r["tp"] + r["tn"] for r in got.values())
+    majority = sum((base[b] or 0.0) * r["n_test"] for b, r in got.items())
+    assert all(r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n_test"] for r in got.values())
+    assert right / tests >= majority / tests + beats
 
 
 def test_word2vec_stream_counts_add_up(spark, tiny):
