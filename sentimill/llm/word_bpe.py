@@ -51,14 +51,14 @@ def _unpacked(data: bytes) -> np.ndarray:
     return planes.reshape(4, -1).T.copy().view("<u4").reshape(-1)
 
 
-def _split(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _split(buckets: int, block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Blocks of documents: a row of distinct words for each bucket, and one of positions.
 
     The i-th most frequent word of bucket b has number i * buckets + b, so frequent words
     have small numbers, whose bytes compress well when they lie by significance.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, part in enumerate(slices(batches, limit=BLOCK_BYTES)):
+        for number, part in enumerate(slices(batches, limit=block_bytes)):
             block = f"{TaskContext.get().partitionId()}-{number}"
             lists = pc.ascii_split_whitespace(part.column("text"))
             words, starts = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
@@ -150,20 +150,21 @@ def _texts(docs: list[tuple]) -> pa.RecordBatch:
                            names=["doc_id", "ids", "decoded"])
 
 
-def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_decode(docs: DataFrame, tokenizer_file: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """doc_id, ids (little-endian unsigned 32-bit) and decoded (UTF-8) of every text.
 
     Equal to encoding whole texts without added special tokens and decoding with special
     tokens kept. ``tokenizer_file`` holds a tokenizer of the tokenizers library that drops
     white space and has no decoder of its own, read on the driver. Null and empty texts have no
-    ids; repeated rows come back each; an empty table gives an empty result.
+    ids; repeated rows come back each; an empty table gives an empty result. Smaller blocks
+    of ``block_bytes`` of text take less memory in the workers and a little more disk.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         model = f.read()
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = written(docs.select("doc_id", whole_text().alias("text"))
-                     .mapInArrow(_split(buckets), PACKED), "word-bpe")
+                     .mapInArrow(_split(buckets, block_bytes), PACKED), "word-bpe")
     ids = (blocks.filter("doc_ids IS NULL").repartition(buckets, "bucket")
            .mapInArrow(_encode(model), PACKED))
     return (ids.union(blocks.filter("doc_ids IS NOT NULL")).repartition("block")
