@@ -13,6 +13,9 @@ from sentimill.llm import decontaminate, exact_dedup, jobs, near_dedup, toxicity
 from sentimill.llm.common import written
 from sentimill.sources.tables import read_table
 
+# Half the encoder's usual block: executors still hold memory of the stages before.
+BPE_BLOCK_BYTES = 16 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
@@ -36,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_words(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids and decoded text of each document."""
-    return word_bpe.encode_decode(docs, jobs.tokenizer_path("word_bpe_49k.json"))
+    return word_bpe.encode_decode(docs, jobs.tokenizer_path("word_bpe_49k.json"), BPE_BLOCK_BYTES)
 
 
 STAGES = [
