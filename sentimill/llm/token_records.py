@@ -9,17 +9,17 @@ folder. A repeated task writes a new file, and only files that the index names c
 
 from __future__ import annotations
 
-import re
 import struct
 import sys
 import types
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ INDEX_SCHEMA = ("part int, number long, doc_id long, path string, offset long, n
                 "before long, n_tokens long")
 #: Words that a worker process remembers; later ones are encoded whenever a batch has them.
 KNOWN_WORDS = 800_000
+#: Code points from which on a word is not remembered.
+LONG_WORD = 40
 
 
 def masked_crc(data: bytes) -> int:
@@ -59,15 +61,18 @@ class WordIds:
     """Ids of texts under a byte-level tokenizer, each distinct word encoded once.
 
     Such a tokenizer never joins a word with the white space after it. Where spaces and line
-    ends stand alone, a text is cut before each of them; other texts are encoded whole.
+    ends stand alone, a text is cut before each of them; other texts are encoded whole. Ids of
+    remembered words lie one after the other in one array, from which texts are put together.
     """
 
-    CUT = re.compile(r"[ \n]?[^ \n]+|[ \n]")
-    WHOLE = re.compile(r"[^\S \n]|[ \n]{2}")
+    #: White space other than single spaces and line ends.
+    WHOLE = (r"[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+             r"|[ \n][ \n]")
 
     def __init__(self, model: str, kind: str):
         self.model, self.kind = model, kind
         self.tokenizer, self.known = load_tokenizer(model), {}
+        self.ids, self.sizes = np.empty(0, kind), np.empty(0, np.int64)
 
     @classmethod
     def of_process(cls, model: str, kind: str) -> WordIds:
@@ -78,15 +83,44 @@ class WordIds:
             found = shared.word_ids = cls(model, kind)
         return found
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [[t] if self.WHOLE.search(t) else self.CUT.findall(t) for t in texts]
-        new = list({w for words in cut for w in words} - self.known.keys())
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {w: np.array(x.ids, self.kind).tobytes() for w, x in zip(new, coded)}
-        room = max(0, KNOWN_WORDS - len(self.known))
-        self.known.update(islice(((w, x) for w, x in fresh.items() if len(w) < 40), room))
-        known = self.known
-        return [b"".join([known[w] if w in known else fresh[w] for w in words]) for words in cut]
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids at hand, the number of ids of each word in them, and the given words' places."""
+        known, n_known = self.known, len(self.known)
+        places = np.array([known.get(w, -1) for w in words], np.int64)
+        missing = np.flatnonzero(places < 0)
+        lacking = [words[k] for k in missing.tolist()]
+        new = sorted(set(lacking), key=lambda w: len(w) >= LONG_WORD)
+        coded = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(coded), self.kind)))
+        sizes = np.concatenate((self.sizes, np.fromiter(map(len, coded), np.int64, len(coded))))
+        fresh = dict(zip(new, range(n_known, len(sizes))))
+        places[missing] = [fresh[w] for w in lacking]
+        if n_known < KNOWN_WORDS:
+            short = sum(len(w) < LONG_WORD for w in new)
+            known.update(islice(fresh.items(), min(short, KNOWN_WORDS - n_known)))
+        self.sizes = sizes[:len(known)]
+        self.ids = ids[:self.sizes.sum()]
+        return ids, sizes, places
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        whole = pc.match_substring_regex(texts, self.WHOLE)
+        lists = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), "\n", " \n"), " ")
+        starts = lists.offsets.to_numpy().astype(np.int64)
+        starts = starts - starts[0]
+        coded = lists.flatten().dictionary_encode()
+        # A text's first word has no space before it; a text that stays whole is one such word.
+        heads = pc.if_else(whole, texts, pc.take(coded.dictionary, coded.indices.take(pa.array(starts[:-1]))))
+        words = pc.if_else(pc.starts_with(coded.dictionary, "\n"), coded.dictionary,
+                           pc.binary_join_element_wise(" ", coded.dictionary, ""))
+        ids, sizes, places = self._look_up(
+            [w for part in (words, heads) for w in part.to_numpy(zero_copy_only=False).tolist()])
+        at = coded.indices.to_numpy().astype(np.int64)
+        at[starts[:-1]] = len(words) + np.arange(len(texts))
+        at = places[at]
+        ends = np.cumsum(sizes[at])
+        out = ids[np.repeat((np.cumsum(sizes) - sizes)[at] - ends + sizes[at], sizes[at]) + np.arange(ends[-1])]
+        bounds = np.concatenate(([0], ends))[starts].tolist()
+        return [out[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 def _write(folder: str, model: str, end_id: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -102,7 +136,7 @@ def _write(folder: str, model: str, end_id: int, kind: str) -> Callable[[Iterato
             for batch in slices(batches):
                 rows = []
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                       encode(batch.column("text").to_pylist())):
+                                       encode(batch.column("text"))):
                     record = frame(ids + end)
                     out.write(record)
                     rows.append((part, number, doc_id, path, offset, len(record), before, len(ids) // width + 1))
