@@ -14,9 +14,12 @@ text), so parsing is a projection plus one per-file window for line numbering.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentimill.session import new_run_dir
+
 # Header lines of the two layouts that have one, exactly as written.
 PUBLISHED_HEADER = "Score,Accuracy,Precision,Recall,F1 Score,max_f1score"
 WRITER_HEADER = "accuracy,fscore,precision,recall,score,max_f1score"
@@ -68,26 +71,33 @@ def parse_logs(lines: DataFrame) -> DataFrame:
                        *[values[c].alias(c) for c in VALUE_COLUMNS])
 
 
-def write_keyed_log(df: DataFrame, path: str, columns: list[str], header: bool,
-                    keys: list[str] = ("run_id", "batch_id")) -> None:
-    """Write a metrics log as CSV, one folder per run, replacing only rewritten batches.
+def write_keyed_log(df: DataFrame, path: str, columns: list[str], header: bool) -> None:
+    """Write a metrics log as CSV: a folder and file per run, with its run and batch ids as last columns.
 
-    Partitioning by run and batch with dynamic overwrite makes a rewrite of a batch
-    replace that batch's file alone; each file holds one header (when asked) and no
-    row twice, so a restarted writer never repeats either.
+    Batches in ``df`` replace their earlier rows; a run's other batches are kept, and so are
+    other runs. So a restarted writer repeats neither a header nor a row.
     """
-    keys = list(keys)
-    (df.select(*keys, *columns).repartition(*keys)
+    spark = df.sparkSession
+    rows = df.select(*columns, "run_id", "batch_id")
+    try:
+        logged = read_keyed_log(spark, path, columns, header)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        # Written aside first, because the runs' folders are read here and replaced below.
+        aside = f"{new_run_dir(spark, 'metrics-log-rewrite')}/rows"
+        kept = (logged.join(rows.select("run_id").distinct(), "run_id", "left_semi")
+                .join(rows.select("run_id", "batch_id"), ["run_id", "batch_id"], "left_anti"))
+        kept.select(*rows.columns).union(rows).write.parquet(aside)
+        rows = spark.read.schema(rows.schema).parquet(aside)
+    (rows.withColumn("run", F.col("run_id")).repartition("run").sortWithinPartitions("run", "batch_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", str(header).lower())
-     .partitionBy(*keys).csv(path))
-
+     .option("header", str(header).lower()).partitionBy("run").csv(path))
 
-def read_keyed_log(spark, path: str, columns: list[str], header: bool) -> DataFrame:
-    """Read back a log written by :func:`write_keyed_log`, keys from the folder names."""
-    from pyspark.sql import types as T
 
-    schema = T.StructType([T.StructField(c, T.DoubleType()) for c in columns]
-                          + [T.StructField("run_id", T.StringType()),
-                             T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).option("header", str(header).lower()).csv(path)
+def read_keyed_log(spark: SparkSession, path: str, columns: list[str], header: bool) -> DataFrame:
+    """Read back a log written by :func:`write_keyed_log`."""
+    schema = ", ".join([*(f"{c} double" for c in columns), "run_id string", "batch_id bigint"])
+    return (spark.read.schema(schema).option("header", str(header).lower()).csv(path)
+            .select(*columns, "run_id", "batch_id"))
