@@ -4,7 +4,8 @@ A window can only match an item if nearly all of its shingles occur in the bench
 running sum decides exactly. The windows left get a 64-bit SimHash and are looked up among the
 items of their size in eight blocks of eight bits: two fingerprints within 23 bits agree in
 one block up to two bits, so no such pair is missed. The similarity of the shingles, weighted
-by how often they occur, then decides.
+by how often they occur, then decides. A document shorter than an item is one window as a
+whole, as long as it has enough shingles to be that similar.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ BLOCKS = 8
 NEAR = RADIUS // BLOCKS
 #: Items that are held in memory at a time; a larger benchmark is searched in several turns.
 ITEMS = 50_000
-#: The smallest share of a window's shingles that an item of its size must have.
-SHARED = 2 * PERCENT / (100 + PERCENT)
+#: Shingles that a window and an item must share at least, as a part of both sizes' sum.
+SHARED = PERCENT / (100 + PERCENT)
 FILTER = 1 << 22
 LEAK_SCHEMA = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
@@ -99,19 +100,20 @@ def _leaks(shingles: np.ndarray, count: np.ndarray, sizes: dict[int, _SameSize])
     """For each item found in one document: its id, first word, number of words, similarity."""
     for n_words, items in sizes.items():
         width = n_words - SHINGLE + 1
-        if width > len(shingles):
+        size = min(width, len(shingles))
+        if 100 * size < PERCENT * width:
             break
-        full = np.flatnonzero(count[width:] - count[:-width] >= SHARED * width - 1e-9)
+        full = np.flatnonzero(count[size:] - count[:-size] >= SHARED * (size + width) - 1e-9)
         best: dict[int, tuple] = {}
-        for few in np.array_split(full, len(full) * width // 1_000_000 + 1):
+        for few in np.array_split(full, len(full) * size // 1_000_000 + 1):
             if not len(few):
                 continue
-            windows = np.lib.stride_tricks.sliding_window_view(shingles, width)[few]
+            windows = np.lib.stride_tricks.sliding_window_view(shingles, size)[few]
             for window, item in items.candidates(simhash(windows)).tolist():
                 alike = _similarity(Counter(windows[window].tolist()), items.bags[item])
                 if 100 * alike >= PERCENT - 1e-9 and alike > best.get(item, (0, 0))[0]:
                     best[item] = (alike, int(few[window]))
-        yield from ((items.ids[k], at, n_words, alike) for k, (alike, at) in best.items())
+        yield from ((items.ids[k], at, size + SHINGLE - 1, alike) for k, (alike, at) in best.items())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
