@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -46,6 +46,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         pa.default_memory_pool().release_unused()
 
 
+def drop_by_text(docs: DataFrame, prepare: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:
+    """``docs`` without the rows whose text is marked, columns unchanged.
+
+    ``prepare`` is called once a task and returns the function that marks texts. Every row is
+    judged by its own text, so null and repeated ids make no difference.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = prepare()
+        for part in slices(batches):
+            yield part.filter(pa.array(~marked(pc.fill_null(part.column("text"), ""))))
+    return docs.mapInArrow(run, docs.schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: every input bit changes about half of the output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

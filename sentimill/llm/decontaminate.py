@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentimill.llm.common import hashed_shingles, hashed_words, mix, slices, whole_text
+from sentimill.llm.common import (drop_by_text, hashed_shingles, hashed_words, mix, slices, whole_text,
+                                   written)
 
 SHINGLE = 5
 PERCENT = 75
@@ -65,31 +66,39 @@ def _similarity(a: Counter, b: Counter) -> float:
     return shared / (a.total() + b.total() - shared)
 
 
+def _searcher(items: list[tuple[int, str]]) -> Callable[[pa.Array], Iterator[tuple]]:
+    """A function from texts to their leaks, each after the number of its text."""
+    words, starts = hashed_words(pc.utf8_lower(pa.array([t for _, t in items], pa.string())))
+    by_size: dict[int, list] = defaultdict(list)
+    for (item_id, _), a, b in zip(items, starts[:-1], starts[1:]):
+        if b - a >= SHINGLE:
+            by_size[b - a].append((item_id, hashed_shingles(words[a:b], SHINGLE)))
+    sizes = {n: _SameSize([i for i, _ in rows], np.stack([s for _, s in rows]))
+             for n, rows in sorted(by_size.items())}
+    known = np.unique(np.concatenate([s for rows in by_size.values() for _, s in rows])) \
+        if by_size else np.empty(0, np.uint64)
+    likely = np.zeros(FILTER, bool)
+    likely[(known & np.uint64(FILTER - 1)).astype(np.int64)] = True
+
+    def search(texts: pa.Array) -> Iterator[tuple]:
+        words, starts = hashed_words(pc.utf8_lower(texts))
+        shingles = hashed_shingles(words, SHINGLE)
+        hit = likely[(shingles & np.uint64(FILTER - 1)).astype(np.int64)]
+        hit[hit] = np.isin(shingles[hit], known)
+        count = np.concatenate(([0], np.cumsum(hit)))
+        for row, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
+            last = max(a, b - SHINGLE + 1)
+            if count[min(last, len(hit))] > count[min(a, len(hit))]:
+                yield from ((row, *leak) for leak in _leaks(shingles[a:last], count[a:last + 1], sizes))
+    return search
+
+
 def _search(items: list[tuple[int, str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, starts = hashed_words(pc.utf8_lower(pa.array([t for _, t in items], pa.string())))
-        by_size: dict[int, list] = defaultdict(list)
-        for (item_id, _), a, b in zip(items, starts[:-1], starts[1:]):
-            if b - a >= SHINGLE:
-                by_size[b - a].append((item_id, hashed_shingles(words[a:b], SHINGLE)))
-        sizes = {n: _SameSize([i for i, _ in rows], np.stack([s for _, s in rows]))
-                 for n, rows in sorted(by_size.items())}
-        known = np.unique(np.concatenate([s for rows in by_size.values() for _, s in rows])) \
-            if by_size else np.empty(0, np.uint64)
-        likely = np.zeros(FILTER, bool)
-        likely[(known & np.uint64(FILTER - 1)).astype(np.int64)] = True
+        search = _searcher(items)
         for part in slices(batches):
-            words, starts = hashed_words(pc.utf8_lower(part.column("text")))
-            shingles = hashed_shingles(words, SHINGLE)
-            hit = likely[(shingles & np.uint64(FILTER - 1)).astype(np.int64)]
-            hit[hit] = np.isin(shingles[hit], known)
-            count = np.concatenate(([0], np.cumsum(hit)))
-            out = []
-            for row, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
-                last = max(a, b - SHINGLE + 1)
-                if count[min(last, len(hit))] > count[min(a, len(hit))]:
-                    doc_id = part.column("doc_id")[row].as_py()
-                    out += [(doc_id, *leak) for leak in _leaks(shingles[a:last], count[a:last + 1], sizes)]
+            ids = part.column("doc_id")
+            out = [(ids[row].as_py(), *leak) for row, *leak in search(part.column("text"))]
             kinds = (*[pa.int64()] * 4, pa.float64())
             yield pa.record_batch([pa.array([r[k] for r in out], kind) for k, kind in enumerate(kinds)],
                                   names=["doc_id", "item_id", "first_word", "n_words", "similarity"])
@@ -116,6 +125,15 @@ def _leaks(shingles: np.ndarray, count: np.ndarray, sizes: dict[int, _SameSize])
         yield from ((items.ids[k], at, size + SHINGLE - 1, alike) for k, (alike, at) in best.items())
 
 
+def _turns(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The benchmark's items, as many at a time as are held in memory; one empty turn if none."""
+    items = benchmark.filter("text IS NOT NULL").select("item_id", "text")
+    turns = max(1, -(-items.count() // ITEMS))
+    for turn in range(turns):
+        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn).collect()
+        yield [(r.item_id, r.text) for r in own]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each benchmark item (item_id, text) found in a document.
 
@@ -124,18 +142,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     tell and match nothing, as do null and empty texts. Repeated rows come back each; an
     empty table on either side gives an empty result.
     """
-    items = benchmark.filter("text IS NOT NULL").select("item_id", "text")
-    turns = max(1, -(-items.count() // ITEMS))
     texts = docs.select("doc_id", whole_text().alias("text"))
     found = None
-    for turn in range(turns):
-        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn).collect()
-        rows = texts.mapInArrow(_search([(r.item_id, r.text) for r in own]), LEAK_SCHEMA)
+    for items in _turns(benchmark):
+        rows = texts.mapInArrow(_search(items), LEAK_SCHEMA)
         found = rows if found is None else found.union(rows)
     return found
 
 
+def _holds(items: list[tuple[int, str]]) -> Callable[[], Callable[[pa.Array], np.ndarray]]:
+    def prepare() -> Callable[[pa.Array], np.ndarray]:
+        search = _searcher(items)
+
+        def marked(texts: pa.Array) -> np.ndarray:
+            found = np.zeros(len(texts), bool)
+            found[[row for row, *_ in search(texts)]] = True
+            return found
+        return marked
+    return prepare
+
+
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item, columns unchanged."""
-    bad = find_leaks(docs, benchmark).filter("doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text holds a benchmark item, columns unchanged.
+
+    Between the turns of a large benchmark the rows left are written, so that a task holds
+    the items of one turn only.
+    """
+    left = None
+    for items in _turns(benchmark):
+        left = drop_by_text(docs if left is None else written(left, "leaks"), _holds(items))
+    return left

@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentimill.llm.common import hashed_shingles, hashed_words, slices, whole_text, written
+from sentimill.llm.common import drop_by_text, hashed_shingles, hashed_words, slices, whole_text, written
 
 #: Labelled documents of each class that the lexicon is learned from, at most.
 SAMPLE = 20_000
 TERMS = 20_000
 LEAST_WEIGHT = 2.0
+#: Texts are rejected from this score.
+TOXIC = 0.5
 #: Least weight times number of toxic documents: chance gives one term in e^20 as much.
 LEAST_EVIDENCE = 20.0
 BEGINNINGS = range(4, 11)
@@ -99,13 +101,22 @@ def _features(automaton, text: str) -> tuple[float, float]:
     return sum(words.values()), float(np.log1p(folded.count(" ") - 1))
 
 
+def _scorer(model: ToxicityModel) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to their features and scores."""
+    automaton = model.automaton()
+
+    def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        both = np.array([_features(automaton, t) for t in texts.to_pylist()])
+        z = both @ np.array(model.fit[1:]) + model.fit[0]
+        return both, 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    return score
+
+
 def _measure(model: ToxicityModel, keep: tuple[str, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = model.automaton()
+        scores = _scorer(model)
         for part in slices(batches):
-            both = np.array([_features(automaton, t) for t in part.column("text").to_pylist()])
-            z = both @ np.array(model.fit[1:]) + model.fit[0]
-            score = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+            both, score = scores(part.column("text"))
             yield pa.record_batch([*(part.column(c) for c in keep), *map(pa.array, (*both.T, score))],
                                   names=[*keep, "weight", "length", "score"])
     return run
@@ -200,10 +211,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     return (docs.select("doc_id", whole_text().alias("text"))
             .mapInArrow(_measure(model, ("doc_id",)), "doc_id long, weight double, length double, score double")
-            .select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+            .select("doc_id", "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` without the documents that the model rejects, columns unchanged."""
-    bad = score_toxicity(docs, model).filter("predicted = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text the model rejects, columns unchanged."""
+    def prepare() -> Callable[[pa.Array], np.ndarray]:
+        scores = _scorer(model)
+        return lambda texts: scores(texts)[1] >= TOXIC
+    return drop_by_text(docs, prepare)
