@@ -3,7 +3,7 @@
 Three patterns find credentials. Their values are counted over the whole corpus by distinct
 documents and owners: a value that several owners hold is a copied example, one that a single
 owner holds and that looks random may be live. Bare strings equal to such a value are found as
-well, wherever they stand. Everything is built-in column functions.
+well, also after a name and '=' or next to punctuation. Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -19,11 +19,26 @@ ASSIGN = (r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*[
 KINDS = (("assign", ASSIGN), ("access", "AKIA[A-Z0-9]{16,}"), ("hex", "[0-9a-f]{24,}"))
 #: Whole runs of at least 12 characters with a digit.
 BARE = "(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{12,}+"
+LEAST_BARE = 12
+#: Signs that may belong to the sentence around a value; values are compared without them at the ends.
+MARKS = "+/_.=-"
 LEAST_ASSIGNED = 6
 #: A value held by more owners than this is a copied example.
 OWNERS = 1
 
 
+def _bare_values(run: Column, order: int) -> Column:
+    """Spans of what a bare run may hold: itself and what follows each '=', without outer marks."""
+    body = F.rtrim(run["found"], F.lit(MARKS))
+    end = run["start"] + F.length(body)
+    tails = F.transform(F.sequence(F.lit(1), F.size(F.split(body, "="))), lambda k: F.ltrim(
+        F.call_function("substring_index", body, F.lit("="), -k), F.lit(MARKS)))
+    fit = F.filter(F.array_distinct(tails), lambda v: (F.length(v) >= LEAST_BARE) & v.rlike("[0-9]"))
+    return F.transform(fit, lambda v: F.struct(
+        (end - F.length(v)).alias("start"), F.lit(order).alias("order"), end.alias("end"),
+        F.lit("bare").alias("kind"), v.alias("value")))
+
+
 def _spans(text: Column, kind: str, order: int, pattern: str) -> Column:
     """Matches with their places in code points, from the lengths of matches and gaps."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -38,6 +53,9 @@ def _spans(text: Column, kind: str, order: int, pattern: str) -> Column:
                 (done["at"] + F.length(x["gap"])).alias("start"),
                 (done["at"] + F.length(x["gap"]) + F.length(x["found"])).alias("end"),
                 x["found"].alias("found")))).alias("spans")))
+    if kind == "bare":
+        return F.when(text.rlike(pattern), F.flatten(F.transform(
+            walked["spans"], lambda s: _bare_values(s, order))))
     value = (lambda m: F.regexp_extract(m, pattern, 1)) if kind == "assign" else (lambda m: m)
     spans = F.transform(walked["spans"], lambda s: F.struct(
         s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"),
@@ -68,22 +86,26 @@ def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
                                F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                                text.alias("text"))
                    .select("row", "doc_id", "owner", F.concat(*spans).alias("spans")), "secrets")
+    inner = F.btrim("span.value", F.lit(MARKS))
     each = (rows.select("row", "doc_id", "owner", F.explode("spans").alias("span"))
-            .withColumn("value", F.sha2("span.value", 256)))
+            .withColumn("plain", F.when(F.length(inner) >= LEAST_ASSIGNED, inner).otherwise(F.col("span.value")))
+            .withColumn("value", F.sha2("plain", 256)))
     base = F.col("span.kind") != "bare"
     spread = (each.groupBy("value", "owner", "doc_id").agg(
-                  F.max(base).alias("base"), F.max(F.col("span.value").rlike("[0-9]")
-                                                   & F.col("span.value").rlike("[A-Za-z]")
-                                                   & (F.length("span.value") >= 12)).alias("random"))
+                  F.max(base).alias("base"), F.max(F.col("plain").rlike("[0-9]")
+                                                   & F.col("plain").rlike("[A-Za-z]")
+                                                   & (F.length("plain") >= LEAST_BARE)).alias("random"))
               .groupBy("value", "owner").agg(F.max("base").alias("base"), F.max("random").alias("random"),
                                              F.count("*").alias("documents"))
               .groupBy("value").agg(F.max("base").alias("base"), F.max("random").alias("random"),
                                     F.sum("documents").alias("documents"), F.count("*").alias("owners"))
               .filter("base").select("value", "documents", "owners",
                                      (F.col("random") & (F.col("owners") <= OWNERS)).alias("live")))
-    judged = (each.join(spread, "value").filter(base | F.col("live")).groupBy("row").agg(
-        F.collect_list(F.struct("span.start", "span.order", "span.end", "span.kind", "live", "owners"))
-        .alias("found")))
+    # Bare values of one run end together; the longest known one counts.
+    judged = (each.join(spread, "value").filter(base | F.col("live"))
+              .groupBy("row", "span.order", "span.end").agg(F.min(F.struct(
+                  "span.start", "span.order", "span.end", "span.kind", "live", "owners")).alias("span"))
+              .groupBy("row").agg(F.collect_list("span").alias("found")))
     of = lambda kind: F.filter("found", lambda s: s["kind"] == kind)
     firm = F.filter("found", lambda s: s["kind"] != "bare")
     free = F.filter("found", lambda s: (s["kind"] != "bare") | ~F.exists(
