@@ -2,7 +2,8 @@
 
 A Bloom filter for each language would need a lookup for each. Here the filters are sliced by
 bit: every cell holds a mask of the languages that set it, and the conjunction of an n-gram's
-cells names all languages whose filter contains it. A text's n-grams are counted for each
+cells names all languages whose filter contains it. A mask has as many 64-bit words as the
+languages need. A text's n-grams are counted for each
 language, the counts are corrected for the filter's false positives, and the highest share
 decides.
 """
@@ -25,7 +26,7 @@ SAMPLE = 3_000
 GRAMS = 40_000
 CELLS = 1 << 20
 HASHES = 3
-LANGUAGES = 64
+WORD = 64
 NOTHING = "und"
 
 
@@ -56,29 +57,32 @@ def _cells(gram: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageModel:
+    """Languages, and for each 64 of them a row of masks, one for every cell."""
+
     languages: list[str]
     masks: np.ndarray
     false_positives: np.ndarray
 
-    def contained(self, gram: np.ndarray) -> np.ndarray:
-        """For each n-gram, the mask of all languages whose filter contains it."""
-        found = np.full(len(gram), np.iinfo(np.uint64).max, np.uint64)
-        for cells in _cells(gram):
-            found &= self.masks[cells]
-        return found
+    def contained(self, gram: np.ndarray) -> Iterator[np.ndarray]:
+        """For each 64 languages, the mask of those whose filter contains each n-gram."""
+        for masks in self.masks:
+            found = np.full(len(gram), np.iinfo(np.uint64).max, np.uint64)
+            for cells in _cells(gram):
+                found &= masks[cells]
+            yield found
 
 
 def build_filters(by_language: dict[str, np.ndarray]) -> LanguageModel:
     """Filters from each language's hashed n-grams."""
     languages = sorted(by_language)
-    masks = np.zeros(CELLS, np.uint64)
+    words = np.zeros((-(-len(languages) // WORD), CELLS), np.uint64)
     rates = []
     for k, language in enumerate(languages):
-        bit = np.uint64(1 << k)
+        masks, bit = words[k // WORD], np.uint64(1 << k % WORD)
         for cells in _cells(by_language[language]):
             masks[np.unique(cells)] |= bit
         rates.append(np.mean((masks & bit) != 0) ** HASHES)
-    return LanguageModel(languages, masks, np.array(rates))
+    return LanguageModel(languages, words, np.array(rates))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +101,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn the filters from rows with a language.
 
     Of each language, the ``sample`` documents with the smallest hash of doc_id are read; its
-    filter holds their most frequent n-grams. At most 64 languages are told apart.
+    filter holds their most frequent n-grams.
     """
     known = docs.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -106,8 +110,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
                                                          ["doc_id", "lang"], "left_semi")
     counts = written(texts.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
                      .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "languages")
-    names = [r.lang for r in counts.groupBy("lang").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()]
+    names = [r.lang for r in counts.select("lang").distinct().collect()]
     found = {}
     for name in names:
         rows = counts.filter(F.col("lang") == name).orderBy(F.desc("n"), "gram").limit(GRAMS).select("gram").collect()
@@ -122,12 +125,12 @@ def _predict(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Itera
         for part in slices(batches, limit=4 << 20):
             texts = part.column("text").to_pylist()
             gram, owner, letters = grams(texts)
-            found = model.contained(gram)
             n = np.maximum(1, np.bincount(owner, minlength=len(texts)))
             share = np.zeros((len(texts), len(model.languages) + 1))
-            for k, rate in enumerate(model.false_positives):
-                bit = ((found >> np.uint64(k)) & np.uint64(1)).astype(np.float64)
-                share[:, k] = np.clip((np.bincount(owner, bit, len(texts)) / n - rate) / (1 - rate), 0, 1)
+            for first, found in zip(range(0, len(model.languages), WORD), model.contained(gram)):
+                for k, rate in enumerate(model.false_positives[first:first + WORD]):
+                    bit = ((found >> np.uint64(k)) & np.uint64(1)).astype(np.float64)
+                    share[:, first + k] = np.clip((np.bincount(owner, bit, len(texts)) / n - rate) / (1 - rate), 0, 1)
             best = np.where(letters > 0, share[:, :-1].argmax(axis=1) if model.languages else 0, len(names) - 1)
             score = np.where(letters > 0, share[np.arange(len(texts)), best], 0.0)
             yield pa.record_batch([part.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)],
