@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.llm import (chat_perspectives, decontaminate, exact_dedup, language_masks, near_dedup,
-                           secret_ownership, suffix_dedup, token_records, toxicity, word_bpe)
+from sentimill.llm import (chat_perspectives, decontaminate, exact_dedup, filter_audit, language_masks, near_dedup,
+                           quality, secret_ownership, suffix_dedup, token_records, toxicity, word_bpe)
 from sentimill.sources.tables import read_table
 
 
@@ -84,3 +84,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_masks.learn_languages(docs.filter(fold_of(4) != 2))
     return language_masks.predict_language(docs, model).select(
         "doc_id", F.coalesce(fold_of(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, with a mark on those held out of learning."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.learn_quality(docs, read_table(spark, data_dir, "labels").filter(fold_of(5) != 0))
+    return quality.score_quality(docs, model).select(
+        "doc_id", F.coalesce(fold_of(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each filter removes in every order, by source."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
