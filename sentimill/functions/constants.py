@@ -30,3 +30,13 @@ def sparse_dot(features: Column, weights: Column) -> Column:
 def sparse_norm2(features: Column) -> Column:
     """sum(tf^2), the squared Euclidean norm of a sparse count vector."""
     return F.aggregate(features, F.lit(0.0), lambda acc, f: acc + (f.getField("tf") * f.getField("tf")).cast("double"))
+
+
+def dense_array(entries: Column, width: int) -> Column:
+    """An ARRAY<DOUBLE> of ``width`` values from (bucket, value) entries; absent buckets hold 0."""
+    def fill(found: list) -> list:
+        out = [0.0] * width
+        for e in found:
+            out[e["bucket"]] = e["value"]
+        return out
+    return F.udf(fill, "array<double>", useArrow=True)(entries)

@@ -19,8 +19,10 @@ without training documents is never chosen.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, field
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ from sentimill.functions.hashing import DEFAULT_WIDTH
 
 SCORE_DECIMALS = 9
 
+# The worker code below travels with its job: executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def nb_counts(train: DataFrame, by: list[str] | None = None,
               features_col: str = "features") -> DataFrame:
@@ -175,72 +180,36 @@ def cumulative_versions(prior: DataFrame | None, batch_counts: DataFrame,
                            F.col("cum").cast("bigint").alias("n")))
 
 
-def score_versioned(rows: DataFrame, versions: DataFrame, labels: list[int],
-                    kind: str = "multinomial", width: int = DEFAULT_WIDTH,
-                    key_cols: list[str] | None = None) -> DataFrame:
-    """Score each row with the model version named in its ``version`` column.
+def version_models(states: DataFrame, labels: list[int], kind: str = "multinomial",
+                   width: int = DEFAULT_WIDTH) -> DataFrame:
+    """One row per version: for each label its base and a weight for every bucket.
+
+    ``states`` holds ``(version, label, bucket, n)`` counts. A class without training
+    documents has a null base, so it is never chosen.
+    """
+    def build(entries: list) -> tuple:
+        docs, counts = {}, {c: {} for c in labels}
+        for e in entries:
+            if e["bucket"] is None:
+                docs[e["label"]] = e["n"]
+            else:
+                counts[e["label"]][e["bucket"]] = e["n"]
+        model = NaiveBayesModel.from_counts(docs, counts, kind, width)
+        return [model.base.get(c) for c in labels], [model.weights.get(c) for c in labels]
+
+    built = F.udf(build, "struct<base: array<double>, weights: array<array<double>>>", useArrow=True)
+    return (states.groupBy("version").agg(F.collect_list(F.struct("label", "bucket", "n")).alias("entries"))
+            .select("version", built("entries").alias("model")).select("version", "model.*"))
+
+
+def predict_versioned(rows: DataFrame, models: DataFrame, labels: list[int]) -> DataFrame:
+    """Add ``prediction``, each row scored with the model named in its ``version`` column.
 
-    ``rows`` holds key columns, ``version`` and ``features``; ``versions`` holds
-    ``(version, label, bucket, n)`` count states. Returns the key columns, version and
-    ``prediction``. Rows without terms get the prior (multinomial) or the all-absent
-    score (Bernoulli). One shuffle groups the contributions by row.
+    The models of :func:`version_models` are broadcast, so rows are scored where they are. The
+    caller bounds their number. A row whose version has not seen any training row gets 0.
     """
-    key_cols = list(key_cols or [])
-    docs = versions.filter(F.col("bucket").isNull()).select("version", "label", F.col("n").alias("n_c"))
-    terms = versions.filter(F.col("bucket").isNotNull())
-    totals = docs.groupBy("version").agg(F.sum("n_c").alias("n_all"))
-    if kind == "multinomial":
-        term_sums = terms.groupBy("version", "label").agg(F.sum("n").alias("n_terms"))
-        summary = (docs.join(totals, "version").join(term_sums, ["version", "label"], "left")
-                   .withColumn("n_terms", F.coalesce("n_terms", F.lit(0)))
-                   .filter(F.col("n_c") > 0)
-                   .select("version", "label", F.log(F.col("n_c") / F.col("n_all")).alias("prior"),
-                           F.log(F.col("n_terms") + F.lit(width)).alias("log_denom")))
-        weights = terms.select("version", "label", "bucket", F.log(F.col("n") + 1).alias("w"))
-    elif kind == "bernoulli":
-        absent = (terms.join(docs, ["version", "label"])
-                  .groupBy("version", "label")
-                  .agg(F.sum(F.log(1 - (F.col("n") + 1) / (F.col("n_c") + 2))
-                             - F.log(1 - F.lit(1.0) / (F.col("n_c") + 2))).alias("seen_absent")))
-        summary = (docs.join(totals, "version").join(absent, ["version", "label"], "left")
-                   .filter(F.col("n_c") > 0)
-                   .select("version", "label",
-                           (F.log(F.col("n_c") / F.col("n_all"))
-                            + F.lit(width) * F.log(1 - F.lit(1.0) / (F.col("n_c") + 2))
-                            + F.coalesce("seen_absent", F.lit(0.0))).alias("prior"),
-                           F.lit(0.0).alias("log_denom")))
-        weights = (terms.join(docs, ["version", "label"])
-                   .select("version", "label", "bucket",
-                           (F.log((F.col("n") + 1) / (F.col("n_c") + 2))
-                            - F.log(1 - (F.col("n") + 1) / (F.col("n_c") + 2))
-                            - F.log(F.lit(1.0) / (F.col("n_c") + 2))
-                            + F.log(1 - F.lit(1.0) / (F.col("n_c") + 2))).alias("w")))
-    else:
-        raise ValueError(f"unknown naive Bayes kind {kind!r}")
-
-    total_tf = F.aggregate("features", F.lit(0).cast("bigint"), lambda a, f: a + f.getField("tf"))
-    base_rows = (rows.select(*key_cols, "version", total_tf.alias("t"), F.size("features").alias("k"))
-                 .join(F.broadcast(summary), "version")
-                 .select(*key_cols, "version", "label",
-                         (F.col("prior") - F.col("t") * F.col("log_denom")).alias("part")))
-    if kind == "bernoulli":
-        # Present buckets unseen by the class still move from ln(1-q0) to ln(q0).
-        unseen = (rows.select(*key_cols, "version", F.size("features").alias("k"))
-                  .join(F.broadcast(docs.filter(F.col("n_c") > 0)), "version")
-                  .select(*key_cols, "version", "label",
-                          (F.col("k") * (F.log(F.lit(1.0) / (F.col("n_c") + 2))
-                                         - F.log(1 - F.lit(1.0) / (F.col("n_c") + 2)))).alias("part")))
-        base_rows = base_rows.unionByName(unseen)
-    exploded = (rows.select(*key_cols, "version", F.explode_outer("features").alias("f"))
-                .filter(F.col("f").isNotNull()))
-    contrib = (exploded.join(weights, (exploded["version"] == weights["version"])
-                             & (F.col("f.bucket") == weights["bucket"]))
-               .select(*[exploded[c] for c in key_cols], exploded["version"], weights["label"],
-                       (F.col("f.tf") * F.col("w")).alias("part")))
-    parts = base_rows.unionByName(contrib)
-    sums = parts.groupBy(*key_cols, "version").agg(
-        *[F.sum(F.when(F.col("label") == c, F.col("part"))).alias(f"score_{c}") for c in labels],
-        *[F.max(F.when(F.col("label") == c, F.lit(1))).alias(f"has_{c}") for c in labels])
-    scores = {c: F.when(F.col(f"has_{c}").isNotNull(), F.col(f"score_{c}")) for c in labels}
-    return sums.select(*key_cols, "version", *[scores[c].alias(f"score_{c}") for c in labels],
-                       choose_class(scores).alias("prediction"))
+    scores = {c: F.col("base")[k] + sparse_dot(F.col("features"), F.col("weights")[k]) for k, c in enumerate(labels)}
+    return (rows.join(F.broadcast(models), "version", "left")
+            .withColumns({f"score_{c}": score for c, score in scores.items()})
+            .withColumn("prediction", F.coalesce(choose_class({c: F.col(f"score_{c}") for c in labels}), F.lit(0)))
+            .drop("base", "weights"))

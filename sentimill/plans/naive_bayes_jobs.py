@@ -9,7 +9,7 @@ from sentimill.functions import metrics
 from sentimill.functions.hashing import DEFAULT_WIDTH
 from sentimill.functions.text import trim_spaces
 from sentimill.operators import features, prepare
-from sentimill.operators.naive_bayes import NaiveBayesModel, nb_counts
+from sentimill.operators.naive_bayes import NaiveBayesModel, choose_class, nb_counts
 from sentimill.sources import saved_models
 from sentimill.sources.tables import read_table
 
@@ -45,8 +45,8 @@ def _score_texts(spark, data_dir, model: NaiveBayesModel, recipe="bigram") -> Da
     texts = (read_table(spark, data_dir, "tweets").select("text")
              .filter(F.col("text").isNotNull()).distinct())
     feats = features.featurize(texts, recipe, width=model.width)
-    return feats.select("text", *[model.score(F.col("features"), c).alias(f"score_{c}") for c in (0, 1)],
-                        model.predict(F.col("features")).alias("prediction"))
+    scored = feats.select("text", *[model.score(F.col("features"), c).alias(f"score_{c}") for c in (0, 1)])
+    return scored.withColumn("prediction", choose_class({c: F.col(f"score_{c}") for c in (0, 1)}))
 
 
 def predict_nb(spark: SparkSession, data_dir: str, model_id: int = SAVED_NB_MODEL) -> DataFrame:

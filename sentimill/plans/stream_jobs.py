@@ -7,7 +7,7 @@ store under the shared folder, and returns the per-batch metrics table it wrote.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.operators import prepare, word2vec
@@ -173,10 +173,11 @@ def save_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     store, _ = run_job(spark, data_dir, "tweets", NaiveBayesLearner("multinomial", recipe="bigram",
                                                                     classes=prepare.TWEET_LABELS),
                        tweet_rows(), "save-versions")
-    states = store.committed_states()
-    return states.groupBy("version").agg(
-        F.coalesce(F.sum(F.when((F.col("slot") == 0) & F.col("bucket").isNull(), F.col("value"))), F.lit(0)).cast("bigint").alias("docs_0"),
-        F.coalesce(F.sum(F.when((F.col("slot") == 1) & F.col("bucket").isNull(), F.col("value"))), F.lit(0)).cast("bigint").alias("docs_1"),
-        F.coalesce(F.sum(F.when((F.col("slot") == 0) & F.col("bucket").isNotNull(), F.col("value"))), F.lit(0)).cast("bigint").alias("terms_0"),
-        F.coalesce(F.sum(F.when((F.col("slot") == 1) & F.col("bucket").isNotNull(), F.col("value"))), F.lit(0)).cast("bigint").alias("terms_1"),
-        F.count_if(F.col("bucket").isNotNull()).alias("n_buckets"))
+    def total(slot: int, docs: bool) -> Column:
+        chosen = (F.col("slot") == slot) & (F.col("bucket").isNull() == docs)
+        return F.coalesce(F.sum(F.when(chosen, F.col("value"))), F.lit(0)).cast("bigint")
+
+    return store.committed_states().groupBy(F.col("version").cast("bigint").alias("version")).agg(
+        total(0, True).alias("docs_0"), total(1, True).alias("docs_1"),
+        total(0, False).alias("terms_0"), total(1, False).alias("terms_1"),
+        F.count("bucket").alias("n_buckets"))

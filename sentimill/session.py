@@ -58,17 +58,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     base = shared_dir(spark)
     path = f"{base}/sentimill/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
+    if ":" not in path.split("/")[0]:
         os.makedirs(path, exist_ok=True)
     return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.setCheckpointDir`` at the shared folder, once."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = f"{shared_dir(spark)}/sentimill/rdd-checkpoints"
-    sc.setCheckpointDir(path)
-    return path

@@ -4,8 +4,9 @@ Each delivered line may hold several envelopes separated by line feeds. An envel
 is one JSON object mapping a record key ("0", "1", ...) to a record: tweets carry
 ``feature0`` (label) and ``feature1`` (text); mail messages ``feature0`` (subject),
 ``feature1`` (body) and ``feature2`` (label). Raw control characters may appear inside
-strings. Decoding is Spark's JSON reader (``from_json``) on executors; nothing is
-collected.
+strings. Pieces go to Python's JSON decoder in Arrow batches on the executors: Spark's
+own reader accepts text after an object and rewrites numbers, so it can tell neither an
+invalid piece nor how a label was written.
 
 Rejected units carry a reason: ``bad_json`` for a non-blank piece that is not one
 JSON object, ``missing_field`` for a record without a required field, and
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from sentimill.functions.text import code_points, trim_spaces
 from sentimill.operators.prepare import MESSAGE_LABELS, TWEET_LABELS
 
-JSON_OPTIONS = {"allowUnquotedControlChars": "true"}
-RECORD_SCHEMA = "struct<feature0: string, feature1: string, feature2: string>"
+FIELDS = ("feature0", "feature1", "feature2")
+ENTRIES = "array<struct<record_key: string, feature0: string, feature1: string, feature2: string>>"
 
 # Required fields and accepted labels per feed.
 FEEDS = {
@@ -46,39 +47,53 @@ def is_blank(value: Column) -> Column:
     return F.regexp_like(value, F.lit(r"^\s*$"))
 
 
-def last_occurrences(entries: Column) -> Column:
-    """Keep, for every key of an entry array, only its last occurrence (in order)."""
-    keys = F.transform(entries, lambda e: e.getField("key"))
-    n = F.size(entries)
-    return F.filter(entries, lambda e, i: (i + 1) == (n - F.array_position(F.reverse(keys), e.getField("key")) + 1))
+def _decoder():
+    """A function from a piece to its records, or to None when it is not one JSON object."""
+    import json
+
+    def constant(name: str):
+        raise ValueError(name)
+
+    def clean(text: str) -> str:
+        # Half a surrogate pair has no UTF-8 form.
+        return text if text.isascii() else text.encode("utf-8", "replace").decode()
+
+    def decode(piece: str) -> list[tuple] | None:
+        plain = None
+
+        def text_of(key: str, name: str, value) -> str | None:
+            nonlocal plain
+            if value is None or isinstance(value, str):
+                return value if value is None else clean(value)
+            plain = plain or json.loads(piece, strict=False)
+            return clean(json.dumps(plain[key][name], ensure_ascii=False))
+
+        try:
+            found = json.loads(piece, strict=False, parse_int=str, parse_float=str, parse_constant=constant)
+        except (ValueError, RecursionError):
+            return None
+        if not isinstance(found, dict):
+            return None
+        return [(clean(key), *(text_of(key, f, record.get(f)) if isinstance(record, dict) else None for f in FIELDS))
+                for key, record in found.items()]
+    return decode
 
 
 def decode_pieces(pieces: DataFrame) -> DataFrame:
-    """Add ``ok`` (the piece is one JSON object) and ``entries`` (key and raw record).
+    """Add ``ok`` (the piece is one JSON object) and ``entries``, its records.
 
-    The JSON reader keeps every occurrence of a repeated key; only the last one is
-    kept, as a JSON object decoder would. The piece is read as the only element of an
-    array, so text or another object after the first makes it invalid.
+    An entry has the record's key and its three fields: strings as decoded, numbers as they are
+    written, other values as JSON text; null when the field is missing or the record is not
+    an object. The last of several records with one key counts.
     """
-    elements = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")),
-                           "array<map<string,string>>", JSON_OPTIONS)
-    parsed = F.get(elements, F.lit(0))
-    ok = F.coalesce((F.size(elements) == 1) & parsed.isNotNull(), F.lit(False))
-    return (pieces.withColumn("ok", ok)
-            .withColumn("entries", F.when(F.col("ok"), last_occurrences(F.map_entries(parsed)))))
+    decode = F.udf(_decoder(), ENTRIES, useArrow=True)
+    return (pieces.withColumn("entries", decode(F.coalesce("value", F.lit(""))))
+            .withColumn("ok", F.col("entries").isNotNull()))
 
 
 def unnest_records(decoded: DataFrame) -> DataFrame:
     """One row per distinct record key of every decoded envelope, raw fields as text."""
-    return _record_fields(decoded.filter("ok").select("line_id", "feed", "arrived_at", "piece", F.inline("entries")))
-
-
-def _record_fields(entries: DataFrame, *others: str) -> DataFrame:
-    """Name the key of each entry and read its three fields."""
-    rec = F.from_json(F.col("value"), RECORD_SCHEMA, JSON_OPTIONS)
-    return entries.withColumn("__rec", rec).select(
-        "line_id", "feed", "arrived_at", "piece", *others, F.col("key").alias("record_key"),
-        *[F.col("__rec").getField(f).alias(f) for f in ("feature0", "feature1", "feature2")])
+    return decoded.filter("ok").select("line_id", "feed", "arrived_at", "piece", F.inline("entries"))
 
 
 def record_reason(feed: str) -> Column:
@@ -110,12 +125,11 @@ def classified_units(lines: DataFrame) -> DataFrame:
     blank pieces give no row. The reason of an accepted record is null.
     """
     decoded = decode_pieces(split_pieces(lines))
-    bad_piece = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
-    units = (decoded.withColumn("entries", F.when(F.col("ok"), F.col("entries"))
-                                .when(~is_blank(F.col("value")), bad_piece))
+    bad_piece = F.array(F.struct(*(F.lit(None).cast("string").alias(f) for f in ("record_key", *FIELDS))))
+    units = (decoded.withColumn("entries", F.when(F.col("ok"), F.col("entries")).when(~is_blank(F.col("value")), bad_piece))
              .select("line_id", "feed", "arrived_at", "piece", "ok", F.inline("entries")))
-    records = classify_records(_record_fields(units, "ok"))
-    return records.withColumn("reason", F.when(F.col("ok"), F.col("reason")).otherwise(F.lit("bad_json"))).drop("ok")
+    return (classify_records(units)
+            .withColumn("reason", F.when(F.col("ok"), F.col("reason")).otherwise(F.lit("bad_json"))).drop("ok"))
 
 
 def rejected_units(units: DataFrame) -> DataFrame:

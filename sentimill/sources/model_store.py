@@ -8,6 +8,7 @@ Layout under a run's root folder (any Hadoop file system path):
 - ``manifest/version=<v>/``: one row naming learner, recipe, width, label map, step
   count and the last batch trained on. A version exists only once its manifest does;
 - ``metrics/batch_id=<b>/``: one metrics row per batch, keyed by run and batch;
+- ``counts/batch_id=<b>/``: what a naive Bayes model counted in one batch;
 - ``rows/batch_id=<b>/epoch=<e>/``: the labelled rows of every delivery, by day batch;
 - ``best/``: the best version so far; ``rejects/batch_id=<b>/``: excluded rows with a reason.
 
@@ -24,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentimill.sources.paths import delete_path, path_exists
+
 STATE_SCHEMA = T.StructType([
     T.StructField("slot", T.IntegerType()),
     T.StructField("bucket", T.IntegerType()),
@@ -44,22 +47,6 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def delete_path(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.delete(jpath, True))
-
-
 def _overwrite_partitions(df: DataFrame, path: str, *keys: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
@@ -156,10 +143,12 @@ class ModelStore:
                 .filter(F.col("version").isin(*[int(v) for v in versions])))
 
     def committed_states(self) -> DataFrame:
-        """State rows of committed versions only."""
-        states = self.spark.read.parquet(self.state_path)
+        """State rows of committed versions; a version without any has one row of nulls."""
         m = self.manifests()
-        return states.join(F.broadcast(m.select("version")), "version", "left_semi")
+        if m is None:
+            return self.spark.createDataFrame([], "version bigint, slot int, bucket int, value double")
+        return m.select("version").join(self.spark.read.schema("slot int, bucket int, value double, version bigint")
+                                        .parquet(self.state_path), "version", "left")
 
     def prune(self, keep_latest: int = 2, keep_best: bool = True) -> list[int]:
         """Delete state and manifest of all but the latest versions (and the best)."""
@@ -175,6 +164,20 @@ class ModelStore:
             delete_path(self.spark, f"{self.state_path}/version={v}")
         return pruned
 
+    # -- counts of single batches ---------------------------------------------
+    @property
+    def counts_path(self) -> str:
+        return f"{self.root}/counts"
+
+    def write_counts(self, counts: DataFrame) -> None:
+        """Write ``(batch_id, label, bucket, n)`` rows, replacing those batches."""
+        _overwrite_partitions(counts.repartition("batch_id"), self.counts_path, "batch_id")
+
+    def counts(self, batches: list[int]) -> DataFrame:
+        """The counts of some batches; one without training rows has none."""
+        return (self.spark.read.schema("batch_id bigint, label int, bucket int, n bigint").parquet(self.counts_path)
+                .filter(F.col("batch_id").isin(*batches)).select("batch_id", "label", "bucket", "n"))
+
     # -- metrics --------------------------------------------------------------
     def write_metrics(self, metrics: DataFrame) -> None:
         out = metrics.withColumn("run_id", F.lit(self.run_id))
@@ -183,6 +186,7 @@ class ModelStore:
         _overwrite_partitions(out.repartition(1), self.metrics_path, "batch_id")
 
     def metrics(self) -> DataFrame | None:
+        """The metrics rows, or None before the first batch."""
         if not path_exists(self.spark, self.metrics_path):
             return None
         return self.spark.read.parquet(self.metrics_path)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sentimill.sources.paths import is_folder
+
 TWEETS_SCHEMA = T.StructType([
     T.StructField("tweet_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -104,12 +106,10 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     A table may be a single file or a folder of files; both are read through the
     folder that holds them, filtered to the table's name.
     """
-    import os
-
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sentimill.operators.prepare import day_batch
 from sentimill.sources import envelopes
-from sentimill.sources.model_store import path_exists
+from sentimill.sources.paths import path_exists
 from sentimill.sources.tables import read_table_stream
 
 # Bounds what one micro-batch holds; the outcome does not depend on it.
@@ -104,11 +104,15 @@ def ingest_feed(spark: SparkSession, data_dir: str, feed: str, out_dir: str,
     return query
 
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_records(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
     """The accepted records of a feed; without any the table is empty."""
-    return spark.read.schema(RECORD_SCHEMAS[feed]).parquet(f"{out_dir}/records")
+    return _read(spark, f"{out_dir}/records", RECORD_SCHEMAS[feed])
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected pieces and records; without any the table is empty."""
-    return spark.read.schema(REJECT_SCHEMA).parquet(f"{out_dir}/rejects")
+    return _read(spark, f"{out_dir}/rejects", REJECT_SCHEMA)

@@ -4,13 +4,16 @@ Each learner advances a model over a segment of consecutive day batches, startin
 from the last committed version in the store, and returns for every batch its state
 rows and confusion counts:
 
-- naive Bayes (multinomial or Bernoulli) needs no loop: every version of the segment
-  is a running sum of per-batch counts, computed in one plan, and every test row is
-  scored against its own batch's version in one join;
+- naive Bayes (multinomial or Bernoulli) needs no loop: the counts of every batch are
+  stored, and every version of the segment is a running sum of them, computed in one
+  plan. A late row changes the counts of its own batch alone, so of all other batches
+  only the test rows are read again;
 - linear models and k-means depend on the previous batch's model, so they loop over
   the segment's batches; each step is one distributed job and only the model
-  (width-bounded) passes through the driver. Test rows of the whole segment are then
-  scored in one join against the written versions.
+  (width-bounded) passes through the driver.
+
+Test rows are scored where they are, with one broadcast array of weights per version;
+a segment has as many versions as ``MODEL_BYTES`` hold.
 """
 
 from __future__ import annotations
@@ -19,36 +22,40 @@ import json
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentimill.functions import metrics
+from sentimill.functions.constants import dense_array, sparse_dot, sparse_norm2
 from sentimill.functions.hashing import DEFAULT_WIDTH
 from sentimill.operators import features as feature_recipes
 from sentimill.operators import word2vec
 from sentimill.operators.kmeans import Centres, batch_sums
 from sentimill.operators.linear import ALPHA, SHARDS, LinearModel, mixed_update, predict_from_margin
-from sentimill.operators.naive_bayes import cumulative_versions, nb_counts, score_versioned
+from sentimill.operators.naive_bayes import cumulative_versions, nb_counts, predict_versioned, version_models
 
 KEY_COLS = ["row_id", "row_hash"]
 ORDER_COLS = ["received_at", "row_id", "text"]
+MODEL_BYTES = 32 << 20
+
 
+def segment_counts(scored: DataFrame, trained: DataFrame) -> DataFrame:
+    """Per batch: n_train (from ``trained``), n_test and the confusion counts of the scored rows."""
+    tested = metrics.confusion_counts(scored, ["batch_id"], n_name="n_test")
+    counts = ("n_train", "n_test", "tp", "fp", "fn", "tn")
+    return (trained.join(tested, "batch_id", "full")
+            .select("batch_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
-def segment_counts(rows: DataFrame, scored: DataFrame) -> DataFrame:
-    """Per batch: n_train, n_test and the confusion counts of the scored test rows."""
-    sizes = rows.groupBy("batch_id").agg(F.count_if(F.col("is_train")).alias("n_train"),
-                                         F.count_if(~F.col("is_train")).alias("n_test"))
-    y, p = F.col("label"), F.col("prediction")
-    conf = scored.groupBy("batch_id").agg(
-        F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 1)).alias("fp"),
-        F.count_if((y == 1) & (p == 0)).alias("fn"), F.count_if((y == 0) & (p == 0)).alias("tn"))
-    return (sizes.join(conf, "batch_id", "left")
-            .select("batch_id", "n_train", "n_test",
-                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("tp", "fp", "fn", "tn")]))
+
+def trained_rows(rows: DataFrame) -> DataFrame:
+    """The number of training rows by batch, zeros included."""
+    return rows.groupBy("batch_id").agg(F.count_if("is_train").alias("n_train"))
 
 
 class Learner:
     name = "learner"
     kind = ""
+    arrays = 2
 
     def __init__(self, recipe: str = "bigram", width: int = DEFAULT_WIDTH, classes: dict | None = None):
         self.recipe = recipe
@@ -61,8 +68,17 @@ class Learner:
     def params(self, version: int) -> dict:
         return {}
 
+    @property
+    def segment_batches(self) -> int:
+        """Versions whose arrays fit ``MODEL_BYTES``."""
+        return max(1, MODEL_BYTES // (8 * self.width * self.arrays))
+
+    def rows_to_read(self, touched: list[int]) -> Column:
+        """Which rows of the pending batches :meth:`advance` needs, when ``touched`` have new ones."""
+        return F.lit(True)
+
     def advance(self, spark: SparkSession, store, prior_version: int | None, rows: DataFrame,
-                batch_ids: list[int]) -> DataFrame:
+                batch_ids: list[int], touched: list[int]) -> DataFrame:
         """Write the segment's states and return its per-batch counts."""
         raise NotImplementedError
 
@@ -79,24 +95,26 @@ class NaiveBayesLearner(Learner):
             out = out.withColumn("features", feature_recipes.presence("features"))
         return out
 
-    def advance(self, spark, store, prior_version, rows, batch_ids):
+    def rows_to_read(self, touched):
+        return ~F.col("is_train") | F.col("batch_id").isin(*touched)
+
+    def advance(self, spark, store, prior_version, rows, batch_ids, touched):
         prior = None
         if prior_version is not None:
             prior = store.load_state(prior_version).select(
                 F.col("slot").alias("label"), "bucket", F.col("value").cast("bigint").alias("n"))
-        per_batch = nb_counts(rows.filter("is_train"), by=["batch_id"])
+        store.write_counts(nb_counts(rows.filter("is_train"), by=["batch_id"]))
+        per_batch = store.counts(batch_ids)
         versions = cumulative_versions(prior, per_batch, batch_ids)
         store.write_states(versions.select("version", F.col("label").alias("slot"), "bucket",
                                            F.col("n").cast("double").alias("value")))
         written = (store.load_states(batch_ids)
                    .select("version", F.col("slot").alias("label"), "bucket", F.col("value").cast("bigint").alias("n")))
         labels = sorted(set(self.classes.values())) or [0, 1]
-        # The true label travels as "y": "label" names the scored class inside.
-        test = rows.filter(~F.col("is_train")).select(*KEY_COLS, "batch_id", F.col("label").alias("y"),
-                                                        F.col("batch_id").alias("version"), "features")
-        scored = score_versioned(test, written, labels, self.kind, self.width,
-                                 key_cols=KEY_COLS + ["batch_id", "y"])
-        return segment_counts(rows, scored.withColumnRenamed("y", "label"))
+        test = rows.filter(~F.col("is_train")).withColumn("version", F.col("batch_id"))
+        scored = predict_versioned(test, version_models(written, labels, self.kind, self.width), labels)
+        trained = per_batch.filter("bucket IS NULL").groupBy("batch_id").agg(F.sum("n").alias("n_train"))
+        return segment_counts(scored, trained)
 
 
 class LinearLearner(Learner):
@@ -128,7 +146,7 @@ class LinearLearner(Learner):
         steps = json.loads(manifest["params"]).get("steps") or 1
         return LinearModel(w, b, int(steps))
 
-    def advance(self, spark, store, prior_version, rows, batch_ids):
+    def advance(self, spark, store, prior_version, rows, batch_ids, touched):
         model = self._load(store, prior_version)
         train = rows.filter("is_train")
         frames = []
@@ -138,10 +156,8 @@ class LinearLearner(Learner):
             self._steps[b] = model.steps
             frames.append(model.state_frame(b))
         store.write_states(state_table(spark, pd.concat(frames, ignore_index=True).itertuples(index=False)))
-        weights = store.load_states(batch_ids)
-        test = rows.filter(~F.col("is_train"))
-        scored = score_linear_versioned(test, weights)
-        return segment_counts(rows, scored)
+        scored = score_linear_versioned(rows.filter(~F.col("is_train")), store.load_states(batch_ids), self.width)
+        return segment_counts(scored, trained_rows(rows))
 
 
 class EmbeddingLinearLearner(LinearLearner):
@@ -163,18 +179,19 @@ class EmbeddingLinearLearner(LinearLearner):
         return docs.withColumn("features", word2vec.dense_features("__vector")).drop("__vector")
 
 
-def score_linear_versioned(test: DataFrame, weights: DataFrame) -> DataFrame:
+def _arrays(states: DataFrame, width: int) -> DataFrame:
+    """Store rows as one array per version and slot, with the value of the null bucket apart."""
+    entry = F.when(F.col("bucket").isNotNull(), F.struct("bucket", "value"))
+    return (states.groupBy(F.col("version").alias("batch_id"), "slot")
+            .agg(F.max(F.when(F.col("bucket").isNull(), F.col("value"))).alias("constant"), F.collect_list(entry).alias("entries"))
+            .select("batch_id", "slot", "constant", dense_array(F.col("entries"), width).alias("array")))
+
+
+def score_linear_versioned(test: DataFrame, weights: DataFrame, width: int) -> DataFrame:
     """Score test rows against their batch's weights: margin = b + sum tf * w."""
-    intercepts = weights.filter(F.col("bucket").isNull()).select(F.col("version").alias("batch_id"),
-                                                                 F.col("value").alias("part"))
-    w = weights.filter(F.col("bucket").isNotNull()).select(F.col("version").alias("batch_id"), "bucket",
-                                                           F.col("value").alias("w"))
-    base = test.select(*KEY_COLS, "batch_id", "label").join(F.broadcast(intercepts), "batch_id")
-    terms = test.select(*KEY_COLS, "batch_id", "label", F.inline_outer("features")).filter(F.col("bucket").isNotNull())
-    contrib = (terms.join(w, ["batch_id", "bucket"])
-               .select(*KEY_COLS, "batch_id", "label", (F.col("tf") * F.col("w")).alias("part")))
-    margins = base.unionByName(contrib).groupBy(*KEY_COLS, "batch_id", "label").agg(F.sum("part").alias("margin"))
-    return margins.withColumn("prediction", predict_from_margin(F.col("margin")))
+    margin = F.col("constant") + sparse_dot(F.col("features"), F.col("array"))
+    return (test.join(F.broadcast(_arrays(weights, width)), "batch_id")
+            .withColumn("prediction", predict_from_margin(margin)).drop("slot", "constant", "array"))
 
 
 class KMeansLearner(Learner):
@@ -199,7 +216,7 @@ class KMeansLearner(Learner):
                 coords[k][int(r["bucket"])] = float(r["value"])
         return Centres(coords, sizes)
 
-    def advance(self, spark, store, prior_version, rows, batch_ids):
+    def advance(self, spark, store, prior_version, rows, batch_ids, touched):
         centres = self._load(store, prior_version)
         train = rows.filter("is_train")
         frames = []
@@ -208,10 +225,8 @@ class KMeansLearner(Learner):
             centres = centres.step(sums, counts)
             frames += [(b, *row) for row in centres.state_rows()]
         store.write_states(state_table(spark, frames))
-        states = store.load_states(batch_ids)
-        test = rows.filter(~F.col("is_train"))
-        scored = assign_versioned(test, states)
-        return segment_counts(rows, scored)
+        scored = assign_versioned(rows.filter(~F.col("is_train")), store.load_states(batch_ids), self.width)
+        return segment_counts(scored, trained_rows(rows))
 
 
 def state_table(spark: SparkSession, rows) -> DataFrame:
@@ -221,21 +236,13 @@ def state_table(spark: SparkSession, rows) -> DataFrame:
                                  "version long, slot int, bucket int, value double")
 
 
-def assign_versioned(test: DataFrame, states: DataFrame) -> DataFrame:
+def assign_versioned(test: DataFrame, states: DataFrame, width: int) -> DataFrame:
     """Nearest centre of the row's batch version; prediction = cluster."""
-    coords = states.filter(F.col("bucket").isNotNull()).select(
-        F.col("version").alias("batch_id"), F.col("slot").alias("cluster"), "bucket", F.col("value").alias("c"))
-    norms = coords.groupBy("batch_id", "cluster").agg(F.sum(F.col("c") * F.col("c")).alias("cnorm"))
-    clusters = states.filter(F.col("bucket").isNull()).select(F.col("version").alias("batch_id"),
-                                                              F.col("slot").alias("cluster"))
-    norms = clusters.join(norms, ["batch_id", "cluster"], "left").fillna(0.0, ["cnorm"])
-    xnorm = F.aggregate("features", F.lit(0.0), lambda a, f: a + (f.getField("tf") * f.getField("tf")).cast("double"))
-    base = (test.select(*KEY_COLS, "batch_id", "label", xnorm.alias("xnorm"))
-            .join(F.broadcast(norms), "batch_id")
-            .select(*KEY_COLS, "batch_id", "label", "cluster", (F.col("xnorm") + F.col("cnorm")).alias("part")))
-    terms = test.select(*KEY_COLS, "batch_id", "label", F.inline_outer("features")).filter(F.col("bucket").isNotNull())
-    contrib = (terms.join(coords, ["batch_id", "bucket"])
-               .select(*KEY_COLS, "batch_id", "label", "cluster", (-2.0 * F.col("tf") * F.col("c")).alias("part")))
-    dist = base.unionByName(contrib).groupBy(*KEY_COLS, "batch_id", "label", "cluster").agg(F.sum("part").alias("d"))
-    best = F.min_by("cluster", F.struct(F.round("d", 9).alias("d"), F.col("cluster")))
-    return dist.groupBy(*KEY_COLS, "batch_id", "label").agg(best.alias("prediction"))
+    norm = F.aggregate("array", F.lit(0.0), lambda a, c: a + c * c)
+    centres = (_arrays(states, width).withColumn("norm", norm).groupBy("batch_id")
+               .agg(F.array_sort(F.collect_list(F.struct(F.col("slot").alias("cluster"), "norm", "array"))).alias("centres")))
+    distances = F.transform("centres", lambda c: F.struct(
+        F.round(sparse_norm2(F.col("features")) + c["norm"] - 2 * sparse_dot(F.col("features"), c["array"]), 9).alias("d"),
+        c["cluster"].alias("cluster")))
+    return (test.join(F.broadcast(centres), "batch_id")
+            .withColumn("prediction", F.array_min(distances)["cluster"]).drop("centres"))

@@ -35,8 +35,7 @@ class StopRequested(Exception):
     """Raised by a hook to stop the stream at a chosen point (as an operator would)."""
 
 
-def _chunks(items: list[int], size: int | None):
-    size = size or max(1, len(items))
+def _chunks(items: list[int], size: int):
     for i in range(0, len(items), size):
         yield items[i:i + size]
 
@@ -55,11 +54,11 @@ def process_rows(spark: SparkSession, labelled: DataFrame, learner, store: Model
     kept = F.col("reason").isNull()
     later = kept if current is None else kept & (F.col("batch_id") > current)
     pending = store.batches_of(later)
-    for segment in _chunks(pending, segment_batches):
-        rows = store.staged_rows(kept & F.col("batch_id").between(segment[0], segment[-1]))
+    for segment in _chunks(pending, segment_batches or learner.segment_batches):
+        rows = store.staged_rows(kept & F.col("batch_id").between(segment[0], segment[-1]) & learner.rows_to_read(touched))
         feats = learner.featurize(rows).persist()
         try:
-            counts = learner.advance(spark, store, current, feats, segment)
+            counts = learner.advance(spark, store, current, feats, segment, touched)
             if on_states_written:
                 on_states_written(segment)
             before = store.max_f1_before(segment[0])
@@ -110,6 +109,10 @@ def run_learning_stream(spark: SparkSession, stream: DataFrame, label_rows: Call
 
 
 def read_metrics(store: ModelStore) -> DataFrame:
+    """One metrics row per batch; an empty table before the first one."""
     m = store.metrics()
+    if m is None:
+        counts = {"batch_id", "n_train", "n_test", "tp", "fp", "fn", "tn"}
+        return store.spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c in counts else 'double'}" for c in METRIC_COLUMNS))
     return m.select(*[F.col(c).cast("bigint") if c in ("batch_id", "n_train", "n_test", "tp", "fp", "fn", "tn")
                       else F.col(c) for c in METRIC_COLUMNS])
