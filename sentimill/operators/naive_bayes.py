@@ -213,3 +213,39 @@ def predict_versioned(rows: DataFrame, models: DataFrame, labels: list[int]) ->
             .withColumns({f"score_{c}": score for c, score in scores.items()})
             .withColumn("prediction", F.coalesce(choose_class({c: F.col(f"score_{c}") for c in labels}), F.lit(0)))
             .drop("base", "weights"))
+
+
+def predict_as_of(tests: DataFrame, changes: DataFrame, labels: list[int], key_cols: list[str],
+                  width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Score each row with the multinomial model as it stood at the row's own moment.
+
+    ``tests`` has the key columns, ``at`` and ``features``; ``changes`` holds ``(at, label, bucket, n)``
+    counts, each of which belongs to the model from ``at`` on. Returns the key columns and ``prediction``, 0
+    while no row has trained. No model is built: for each bucket, the counts that rows ask for are read off
+    its running sums. A bucket's history has one row per moment, however many rows train or are scored.
+    """
+    docs, total = F.lit(-1), F.lit(-2)
+    step = {f"n_{c}": F.when(F.col("label") == c, F.col("n")).otherwise(0) for c in labels}
+    by_bucket = changes.select("at", F.explode(F.when(F.col("bucket").isNull(), F.array(docs))
+                                               .otherwise(F.array(F.col("bucket"), total))).alias("bucket"),
+                               *(c.alias(name) for name, c in step.items()))
+    asks = F.concat(F.transform("features", lambda f: F.struct(f["bucket"].alias("bucket"), f["tf"].alias("tf"))),
+                    F.array(*(F.struct(k.alias("bucket"), F.lit(0).cast("bigint").alias("tf")) for k in (docs, total))))
+    terms = tests.select(*key_cols, "at", F.inline(asks))
+    wanted = terms.select("at", "bucket").distinct()
+    history = (by_bucket.withColumn("asked", F.lit(False))
+               .unionByName(wanted.withColumns({**{name: F.lit(0).cast("bigint") for name in step}, "asked": F.lit(True)}))
+               .groupBy("bucket", "at").agg(*(F.sum(name).alias(name) for name in step), F.max("asked").alias("asked")))
+    upto = Window.partitionBy("bucket").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    known = (history.select("bucket", "at", "asked", *(F.sum(name).over(upto).alias(name) for name in step))
+             .filter("asked").drop("asked"))
+    own = F.col("bucket") >= 0
+    sums = terms.join(known, ["at", "bucket"]).groupBy(*key_cols).agg(F.sum("tf").alias("tf"), *(
+        e for c in labels for e in (F.max(F.when(F.col("bucket") == docs, F.col(f"n_{c}"))).alias(f"docs_{c}"),
+                                    F.max(F.when(F.col("bucket") == total, F.col(f"n_{c}"))).alias(f"terms_{c}"),
+                                    F.coalesce(F.sum(F.when(own, F.col("tf") * F.log(F.col(f"n_{c}") + 1))), F.lit(0.0)).alias(f"sum_{c}"))))
+    everyone = sum((F.col(f"docs_{c}") for c in labels), F.lit(0))
+    scores = {c: F.when(F.col(f"docs_{c}") > 0, F.log(F.col(f"docs_{c}") / everyone) + F.col(f"sum_{c}")
+                        - F.col("tf") * F.log(F.col(f"terms_{c}") + width)) for c in labels}
+    return (sums.select(*key_cols, *(score.alias(f"score_{c}") for c, score in scores.items()))
+            .select(*key_cols, F.coalesce(choose_class({c: F.col(f"score_{c}") for c in labels}), F.lit(0)).alias("prediction")))

@@ -66,6 +66,21 @@ def socket_lines(spark: SparkSession, host: str, port: int, feed: str) -> DataFr
                       F.col("timestamp").alias("arrived_at"), "value")
 
 
+def take_in(spark: SparkSession, batch: DataFrame, feed: str, out_dir: str, epoch_id: int) -> None:
+    """Decode a micro-batch of one feed and write its records, its rejects and the ids of its lines."""
+    accept = envelopes.accepted_tweets if feed == "tweets" else envelopes.accepted_messages
+    new = _new_lines(spark, batch, f"{out_dir}/lines", epoch_id).persist()
+    units = envelopes.classified_units(new).persist()
+    try:
+        _write_epoch(accept(units), f"{out_dir}/records", epoch_id)
+        _write_epoch(envelopes.rejected_units(units), f"{out_dir}/rejects", epoch_id)
+        _write_epoch(new.select("line_id", "arrival_day").hint("rebalance", "arrival_day"),
+                     f"{out_dir}/lines", epoch_id, "arrival_day")
+    finally:
+        units.unpersist()
+        new.unpersist()
+
+
 def ingest_feed(spark: SparkSession, data_dir: str, feed: str, out_dir: str,
                 available_now: bool = True, processing_time: str = "1 second",
                 source: DataFrame | None = None):
@@ -79,21 +94,10 @@ def ingest_feed(spark: SparkSession, data_dir: str, feed: str, out_dir: str,
     if source is None:
         source = read_table_stream(spark, data_dir, "envelopes", max_files_per_trigger=FILES_PER_TRIGGER)
     lines = source.filter(F.col("feed") == feed)
-    accept = envelopes.accepted_tweets if feed == "tweets" else envelopes.accepted_messages
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        new = _new_lines(spark, batch, f"{out_dir}/lines", epoch_id).persist()
-        units = envelopes.classified_units(new).persist()
-        try:
-            _write_epoch(accept(units), f"{out_dir}/records", epoch_id)
-            _write_epoch(envelopes.rejected_units(units), f"{out_dir}/rejects", epoch_id)
-            _write_epoch(new.select("line_id", "arrival_day").hint("rebalance", "arrival_day"),
-                         f"{out_dir}/lines", epoch_id, "arrival_day")
-        finally:
-            units.unpersist()
-            new.unpersist()
+        if not batch.isEmpty():
+            take_in(spark, batch, feed, out_dir, epoch_id)
 
     writer = (lines.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
@@ -104,15 +108,16 @@ def ingest_feed(spark: SparkSession, data_dir: str, feed: str, out_dir: str,
     return query
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a stream writes; before it has written any row, an empty one."""
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_records(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
     """The accepted records of a feed; without any the table is empty."""
-    return _read(spark, f"{out_dir}/records", RECORD_SCHEMAS[feed])
+    return read_or_empty(spark, f"{out_dir}/records", RECORD_SCHEMAS[feed])
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected pieces and records; without any the table is empty."""
-    return _read(spark, f"{out_dir}/rejects", REJECT_SCHEMA)
+    return read_or_empty(spark, f"{out_dir}/rejects", REJECT_SCHEMA)

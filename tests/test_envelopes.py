@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sentimill.plans import feed_jobs
@@ -48,6 +49,21 @@ def test_decode_and_unnest(spark):
     assert recs[(8, 1, "0")]["feature0"] == "4.0"
 
 
+@pytest.mark.parametrize("piece, want", [
+    ('{"0": {"feature0": 4.10, "feature1": "a"}}', [("0", "4.10", "a", None)]),
+    ('{"0": "{\\"feature0\\": 4}", "1": [1], "2": {"feature0": {"a": 4.10}, "feature1": true}}',
+     [("0", None, None, None), ("1", None, None, None), ("2", '{"a": 4.1}', "true", None)]),
+    (' {"0": {"feature1": "\\ud83d \\u00e9\t"}} ', [("0", None, "? \u00e9\t", None)]),
+    ('{"0": {"feature0": 1}}]', None), ('{"0": {"feature0": 1}}] junk {', None), ('{"0": {}}{"1": {}}', None), ('{"0": {}},', None),
+    ("{'0': {}}", None), ('{"0": {"feature0": NaN}}', None), ('[{"0": {}}]', None), ("4", None), ("null", None),
+    ("[" * 100_000, None), (" ", None), ("{}", []),
+])
+def test_pieces_are_read_as_json_is_defined(spark, piece, want):
+    got = envelopes.decode_pieces(spark.createDataFrame([(piece,)], "value string")).first()
+    assert got["ok"] == (want is not None)
+    assert got["entries"] == want
+
+
 def test_reject_reasons(spark):
     got = {(r["line_id"], r["piece"], r["record_key"]): r["reason"] for r in envelopes.rejects(_lines(spark)).collect()}
     assert got == {
