@@ -78,6 +78,38 @@ def _summarize(key_cols: list[str], terms_col: str, capacity: int, out_schema: p
     return run
 
 
+def summarize_terms(df: DataFrame, key_cols: list[str], terms_col: str, capacity: int) -> DataFrame:
+    """Each task's counters ``(keys, term, n_est)``, summed: at most ``capacity`` per key and task."""
+    key_fields = [df.schema[c] for c in key_cols]
+    schema = T.StructType([*key_fields, T.StructField("term", T.StringType()),
+                           T.StructField("n_est", T.LongType())])
+    out_schema = pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in schema.fields])
+    summaries = df.select(*key_cols, terms_col).mapInArrow(
+        _summarize(key_cols, terms_col, capacity, out_schema), schema)
+    return summaries.groupBy(*key_cols, "term").agg(F.sum("n_est").cast("bigint").alias("n_est"))
+
+
+def cut_summaries(summaries: DataFrame, key_cols: list[str], capacity: int) -> DataFrame:
+    """Sum counters of several summaries and cut each key's back to ``capacity``.
+
+    The error bounds of the summaries add up to that of their joint number of occurrences, however
+    often and in whatever order they are merged (Agarwal et al., *Mergeable Summaries*, 2012).
+    """
+    by_key = Window.partitionBy(*key_cols)
+    summed = summaries.groupBy(*key_cols, "term").agg(F.sum("n_est").cast("bigint").alias("n_est"))
+    ranked = (summed.withColumn("__rank", F.row_number().over(by_key.orderBy(F.desc("n_est"), "term")))
+              .filter(F.col("__rank") <= capacity + 1)
+              .withColumn("__cut", F.coalesce(F.max(F.when(F.col("__rank") == capacity + 1, F.col("n_est"))).over(by_key), F.lit(0))))
+    return ranked.filter(F.col("__rank") <= capacity).select(*key_cols, "term", (F.col("n_est") - F.col("__cut")).alias("n_est"))
+
+
+def top_terms(summaries: DataFrame, key_cols: list[str], k: int) -> DataFrame:
+    """Each key's k largest counters, ranked; ties by term."""
+    rank = Window.partitionBy(*key_cols).orderBy(F.col("n_est").desc(), F.col("term").asc())
+    return (summaries.withColumn("rank", F.row_number().over(rank).cast("int"))
+            .filter(F.col("rank") <= k).select(*key_cols, "rank", "term", "n_est"))
+
+
 def approx_top_terms(df: DataFrame, key_cols: list[str], terms_col: str, k: int,
                      relative_error: float = 0.001) -> DataFrame:
     """Per key, the k terms with the largest estimated counts: key, rank, term, n_est.
@@ -87,14 +119,4 @@ def approx_top_terms(df: DataFrame, key_cols: list[str], terms_col: str, k: int,
     below it, so every term whose true count beats the true k-th count by more than
     twice that margin is listed. Ties rank by term.
     """
-    capacity = capacity_for(relative_error)
-    key_fields = [df.schema[c] for c in key_cols]
-    schema = T.StructType([*key_fields, T.StructField("term", T.StringType()),
-                           T.StructField("n_est", T.LongType())])
-    out_schema = pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in schema.fields])
-    summaries = df.select(*key_cols, terms_col).mapInArrow(
-        _summarize(key_cols, terms_col, capacity, out_schema), schema)
-    merged = summaries.groupBy(*key_cols, "term").agg(F.sum("n_est").cast("bigint").alias("n_est"))
-    rank = Window.partitionBy(*key_cols).orderBy(F.col("n_est").desc(), F.col("term").asc())
-    return (merged.withColumn("rank", F.row_number().over(rank).cast("int"))
-            .filter(F.col("rank") <= k).select(*key_cols, "rank", "term", "n_est"))
+    return top_terms(summarize_terms(df, key_cols, terms_col, capacity_for(relative_error)), key_cols, k)

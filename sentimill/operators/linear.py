@@ -176,7 +176,7 @@ def _trainer(bc_weights, intercept: float, steps: int, loss: str, order_cols: li
 
 
 def _prepared(rows: DataFrame, order_cols: list[str], features_col: str) -> DataFrame:
-    return rows.select(*order_cols, "label",
+    return rows.select(*(c for c in order_cols if c != "label"), "label",
                        F.col(features_col).getField("bucket").alias("__b"),
                        F.col(features_col).getField("tf").alias("__v"))
 

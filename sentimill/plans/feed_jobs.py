@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.functions.text import code_points, trim_spaces
+from sentimill.operators.word2vec import freeze
+from sentimill.plans.tweet_text import batch_of, in_arrival_order
 from sentimill.session import new_run_dir
 from sentimill.sources import envelopes
 from sentimill.sources.tables import read_table
@@ -93,3 +95,22 @@ def one_second_batches(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.coalesce(F.sum("ok_records"), F.lit(0)).cast("bigint").alias("n_records"),
                  F.coalesce(F.sum("bad_units"), F.lit(0)).cast("bigint").alias("n_rejected")))
+
+
+def build_tweet_feed(spark: SparkSession, data_dir: str, batch_size: int = 3000) -> DataFrame:
+    """Stored tweets as feed lines, one JSON object per batch in arrival order, also written as text files.
+
+    The files can be read as a stream. Missing texts and labels become JSON null.
+    """
+    rows = in_arrival_order(spark, data_dir)
+    record = F.struct(F.col("target").alias("feature0"), F.col("text").alias("feature1"))
+    place = F.pmod(F.col("position") - 1, F.lit(batch_size))
+    records = F.array_sort(F.collect_list(F.struct(place.alias("place"), record.alias("record"))))
+    entries = F.transform("records", lambda r: F.struct(r["place"].cast("string"), r["record"]))
+    lines = (rows.groupBy(batch_of(F.col("position"), batch_size).alias("batch_id")).agg(records.alias("records"))
+             .select("batch_id", F.size("records").cast("bigint").alias("n_records"),
+                     F.to_json(F.map_from_entries(entries), {"ignoreNullFields": "false"}).alias("value")))
+    root = new_run_dir(spark, "tweet-feed")
+    lines = freeze(spark, lines, f"{root}/lines")
+    lines.select("value").write.text(f"{root}/feed")
+    return lines

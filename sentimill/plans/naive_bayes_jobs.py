@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sentimill.functions import metrics
 from sentimill.functions.hashing import DEFAULT_WIDTH
-from sentimill.functions.text import trim_spaces
+from sentimill.functions.text import MENTION_PATTERN, trim_spaces
 from sentimill.operators import features, prepare
 from sentimill.operators.naive_bayes import NaiveBayesModel, choose_class, nb_counts
 from sentimill.sources import saved_models
@@ -157,3 +157,39 @@ def nb_model_export(spark: SparkSession, data_dir: str, model_id: int = SAVED_NB
     prior = docs.select("label", F.lit(None).cast("int").alias("bucket"),
                         F.log(F.col("n_c") / F.sum("n_c").over(Window.partitionBy())).alias("log_prob"))
     return likelihood.unionByName(prior).select(F.col("label").cast("int"), "bucket", "log_prob")
+
+
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall on test tweets when all from a score margin on are called positive.
+
+    One row per distinct margin between the two classes' scores, rounded to three decimals.
+    """
+    feats = features.featurize(_kept(spark, data_dir), "bigram")
+    model = NaiveBayesModel.from_state(nb_counts(feats.filter("is_train")))
+    margin = F.round(model.score(F.col("features"), 1) - model.score(F.col("features"), 0), 3)
+    counts = (feats.filter(~F.col("is_train")).select("label", margin.alias("threshold")).filter("threshold IS NOT NULL")
+              .groupBy("threshold").agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")))
+    # The windows run over distinct margins, whose number is bounded by their rounding.
+    above, everyone = Window.orderBy(F.desc("threshold")), Window.partitionBy()
+    curve = counts.select("threshold", F.sum("p").over(above).alias("tp"), F.sum("n").over(above).alias("fp"),
+                          F.sum("p").over(everyone).alias("all_p"), F.sum("n").over(everyone).alias("all_n"))
+    return curve.select("threshold", "tp", "fp", (F.col("all_p") - F.col("tp")).alias("fn"), (F.col("all_n") - F.col("fp")).alias("tn"),
+                        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+                        F.when(F.col("all_p") > 0, F.col("tp") / F.col("all_p")).otherwise(0.0).alias("recall"))
+
+
+def hashtag_sentiment(spark: SparkSession, data_dir: str, model_id: int = SAVED_NB_MODEL) -> DataFrame:
+    """Per day and hashtag, the tweets that carry it and the share that a saved model finds positive."""
+    row = saved_models.model_row(spark, data_dir, model_id)
+    width = int(row["num_features"])
+    model = NaiveBayesModel.from_state(saved_models.nb_state(spark, data_dir, model_id), width=width)
+    tags = F.filter(F.regexp_extract_all("text", F.lit(MENTION_PATTERN), F.lit(0)), lambda m: F.startswith(m, F.lit("#")))
+    tweets = (read_table(spark, data_dir, "tweets").dropDuplicates().filter("text IS NOT NULL")
+              .select("text", prepare.day_batch(F.col("received_at")).alias("batch_id"),
+                      F.array_distinct(F.transform(tags, lambda m: F.lower(F.substring(m, 2, 1 << 30)))).alias("tags"))
+              .filter(F.size("tags") > 0))
+    scored = features.featurize(tweets, row["recipe"], width=width).select(
+        "batch_id", "tags", model.predict(F.col("features")).alias("prediction"))
+    return (scored.select("batch_id", "prediction", F.explode("tags").alias("hashtag")).groupBy("batch_id", "hashtag")
+            .agg(F.count("*").alias("n_tweets"), F.count_if(F.col("prediction") == 1).alias("n_positive"))
+            .withColumn("positive_share", F.col("n_positive") / F.col("n_tweets")))

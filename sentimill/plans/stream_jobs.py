@@ -20,6 +20,7 @@ from sentimill.sources.tables import read_table_stream
 from sentimill.streaming.learners import (EmbeddingLinearLearner, KMeansLearner, LinearLearner,
                                           NaiveBayesLearner)
 from sentimill.streaming.learning import StopRequested, read_metrics, run_learning_stream
+from sentimill.streaming.top_terms import TopBigrams
 
 SAVED_KMEANS_MODEL = 106
 # Bounds what one micro-batch stages; the outcome does not depend on it.
@@ -129,6 +130,13 @@ def sgd_word2vec_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tweet_job(spark, data_dir, learner, "sgd-word2vec", run_dir=root)
 
 
+def approx_top_bigrams_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent bigrams per day batch and label, from summaries kept on the stream."""
+    summaries = TopBigrams(spark, new_run_dir(spark, "top-bigrams"))
+    summaries.run(data_dir)
+    return summaries.top().select("batch_id", "label", "rank", F.col("term").alias("bigram"), "n_est")
+
+
 def saved_centres(spark: SparkSession, data_dir: str, model_id: int = SAVED_KMEANS_MODEL) -> tuple[Centres, int]:
     coords, sizes, width = saved_models.centres(spark, data_dir, model_id)
     return Centres({k: np.asarray(v) for k, v in coords.items()}, sizes), width

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentimill.functions import hashing, text
 from sentimill.operators import features, heavy_hitters, prepare
+from sentimill.session import new_run_dir
 from sentimill.sources.tables import read_table
 
 
@@ -224,30 +225,39 @@ def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("term", F.struct((-F.col("n")).alias("neg_n"), F.col("term"))).alias("top_term"))
 
 
-def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = 3000) -> DataFrame:
-    """Distinct rows cut into fixed-size batches in arrival order.
+ARRIVAL_ORDER = ("received_at", "tweet_id", "posted_at", "handle", "text", "target")
+
 
-    Rows are numbered within their arrival minute, and the counts of earlier minutes (one
-    small aggregate) give each minute's offset, so no task holds more than a minute's rows.
+def in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tweets with their ``position`` (from 1) in arrival order.
+
+    Rows are sorted over range partitions of the full order and written with their place in their
+    partition. The counts of earlier partitions (one small aggregate) then give each partition's offset, so
+    even a minute that holds a third of all rows is spread over tasks.
     """
-    rows = _tweets(spark, data_dir).dropDuplicates()
-    order = [F.col(c).asc_nulls_first() for c in
-             ("received_at", "tweet_id", "posted_at", "handle", "text", "target")]
-    ranked = dense_positions(rows.withColumn("__minute", F.coalesce(
-        F.floor(F.unix_micros("received_at") / F.lit(60_000_000)), F.lit(-(2 ** 62)))), order)
-    return ranked.select("tweet_id", "received_at", "text", "target",
-                         F.floor((F.col("position") - 1) / batch_size).cast("bigint").alias("batch_id"))
-
-
-def dense_positions(df: DataFrame, order) -> DataFrame:
-    """Add ``position`` (1-based) in the given total order, which must begin like ``__minute``."""
-    offsets = df.groupBy("__minute").agg(F.count(F.lit(1)).alias("__size")).select(
-        "__minute", F.sum("__size").over(
-            Window.orderBy("__minute").rowsBetween(Window.unboundedPreceding, -1)).alias("__offset"))
-    local = F.row_number().over(Window.partitionBy("__minute").orderBy(*order))
-    return (df.withColumn("__local", local).join(offsets, "__minute")
-            .withColumn("position", F.coalesce("__offset", F.lit(0)) + F.col("__local"))
-            .drop("__minute", "__local", "__offset"))
+    order = [F.col(c).asc_nulls_first() for c in ARRIVAL_ORDER]
+    placed = (_tweets(spark, data_dir).dropDuplicates().repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("__id", F.monotonically_increasing_id()))
+    path = f"{new_run_dir(spark, 'arrival-order')}/rows"
+    placed.write.parquet(path)
+    # The identifier holds the partition above its lowest 33 bits, and the place within it below.
+    rows = (spark.read.schema(placed.schema).parquet(path)
+            .withColumns({"__part": F.shiftright("__id", 33), "__place": F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))}))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("__part").agg(F.count("*").alias("n")).select(
+        "__part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__offset"))
+    return (rows.join(F.broadcast(offsets), "__part")
+            .withColumn("position", F.col("__offset") + F.col("__place") + 1).select(*ARRIVAL_ORDER, "position"))
+
+
+def batch_of(position: Column, batch_size: int) -> Column:
+    return F.floor((position - 1) / batch_size).cast("bigint")
+
+
+def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = 3000) -> DataFrame:
+    """Distinct rows cut into fixed-size batches in arrival order."""
+    return in_arrival_order(spark, data_dir).select("tweet_id", "received_at", "text", "target",
+                                                    batch_of(F.col("position"), batch_size).alias("batch_id"))
 
 
 def text_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,17 @@
-"""Word2Vec jobs: frozen word vectors from training tweets and mean-vector documents."""
+"""Word vector jobs: frozen vectors, tweets as their mean, and whether these help a classifier."""
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.operators import prepare, word2vec
+from sentimill.functions import metrics
+from sentimill.operators import cooccurrence, prepare, word2vec
+from sentimill.operators.linear import LinearModel, sequential_update
+from sentimill.plans.linear_jobs import PASS_ORDER
+from sentimill.plans.naive_bayes_jobs import nb_one_shot_holdout
 from sentimill.session import new_run_dir
 from sentimill.sources.tables import read_table
 
@@ -37,3 +43,53 @@ def features_word2vec(spark: SparkSession, data_dir: str,
     docs = word2vec.word_tokens(kept, "text", "words")
     return (word2vec.document_vectors(docs, "words", vectors, vector_size)
             .select("tweet_id", "received_at", "batch_id", "label", "is_train", "vector"))
+
+
+def _past_vectors(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Word vectors learned from the tweets before the first batch."""
+    texts = read_table(spark, data_dir, "past_tweets").distinct().filter("text IS NOT NULL")
+    return cooccurrence.learn_vectors(word2vec.word_tokens(texts).select("words"), f"{root}/past-vectors")
+
+
+def _as_means(spark: SparkSession, data_dir: str, vectors: DataFrame) -> DataFrame:
+    """Kept tweets with their words' mean vector."""
+    kept = prepare.label_tweets(read_table(spark, data_dir, "tweets")).filter("reason IS NULL")
+    return word2vec.document_vectors(word2vec.word_tokens(kept), "words", vectors, word2vec.VECTOR_SIZE)
+
+
+def word2vec_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of a logistic regression on mean word vectors, beside naive Bayes and the majority class.
+
+    Without training rows everything is predicted 0.
+    """
+    root = new_run_dir(spark, "word2vec-holdout")
+    means = _as_means(spark, data_dir, _past_vectors(spark, data_dir, root))
+    rows = word2vec.freeze(spark, means.select("label", "is_train", "vector"), f"{root}/means").select(
+        "label", "is_train", array_to_vector("vector").alias("features"))
+    trained = {r["label"]: r["count"] for r in rows.filter("is_train").groupBy("label").count().collect()}
+    if len(trained) == 2:
+        scored = LogisticRegression(maxIter=50, regParam=1e-5).fit(rows.filter("is_train")).transform(rows.filter("NOT is_train"))
+    else:
+        scored = rows.filter("NOT is_train").withColumn("prediction", F.lit(max(trained, default=0)))
+    majority = max(sorted(trained), key=trained.get, default=0)
+    counts = scored.groupBy().agg(*(F.count_if((F.col("label") == y) & (F.col("prediction") == p)).alias(name)
+                                    for name, y, p in (("tp", 1, 1), ("fp", 0, 1), ("fn", 1, 0), ("tn", 0, 0))),
+                                  F.count("*").alias("n_test"), F.avg((F.col("label") == majority).cast("int")).alias("majority_accuracy"))
+    bayes = nb_one_shot_holdout(spark, data_dir).first()["accuracy"]
+    return (metrics.with_metrics(counts)
+            .withColumns({"n_train": F.lit(sum(trained.values())).cast("bigint"), "nb_accuracy": F.lit(bayes).cast("double")})
+            .select("n_train", "n_test", "tp", "fp", "fn", "tn", *metrics.METRIC_COLUMNS, "nb_accuracy", "majority_accuracy"))
+
+
+def sgd_word2vec_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hinge SGD weights after one sequential pass over mean word vectors, and the vectors used."""
+    root = new_run_dir(spark, "sgd-word2vec-update")
+    vectors = _past_vectors(spark, data_dir, root)
+    train = _as_means(spark, data_dir, vectors).filter("is_train")
+    model = sequential_update(spark, train.withColumn("features", word2vec.dense_features()), LinearModel.zeros(word2vec.VECTOR_SIZE),
+                              "hinge", [*PASS_ORDER, "label"], f"{root}/chunks")
+    used = (word2vec.word_tokens(prepare.kept_tweets(read_table(spark, data_dir, "tweets")).filter("is_train"))
+            .select(F.explode("words").alias("word")).distinct())
+    weights = spark.createDataFrame([(None, model.weights.tolist(), float(model.intercept))],
+                                    "word string, vector array<double>, intercept double")
+    return vectors.join(used, "word", "left_semi").withColumn("intercept", F.lit(None).cast("double")).union(weights)

@@ -21,6 +21,12 @@ TWEETS_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()),
 ])
 
+PAST_TWEETS_SCHEMA = T.StructType([
+    T.StructField("tweet_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("text", T.StringType()),
+])
+
 MESSAGES_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -78,6 +84,7 @@ MODEL_PARAMS_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "tweets": TWEETS_SCHEMA,
+    "past_tweets": PAST_TWEETS_SCHEMA,
     "messages": MESSAGES_SCHEMA,
     "envelopes": ENVELOPES_SCHEMA,
     "metric_logs": METRIC_LOGS_SCHEMA,
