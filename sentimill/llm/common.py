@@ -8,12 +8,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.session import new_run_dir
+from sentimill.sources.paths import delete_path
 
 SLICE_BYTES = 4 << 20
+TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -26,6 +28,31 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Tables that a job writes on its way, each of which can go once others have replaced it.
+
+    Spark's shuffle files go with the write that needed them, so a job takes the disk of one step.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.root = spark, new_run_dir(spark, job)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write rows and read them back."""
+        before = self.spark.conf.get(TIDY)
+        self.spark.conf.set(TIDY, "true")
+        try:
+            df.write.parquet(f"{self.root}/{name}")
+        finally:
+            self.spark.conf.set(TIDY, before)
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this object wrote."""
+        for name in names:
+            delete_path(self.spark, f"{self.root}/{name}")
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
