@@ -21,21 +21,30 @@ from pyspark.sql import functions as F
 from sentimill.llm.common import mix, slices, whole_text, written
 
 GRAM = 4
-#: Documents of each language that the filters are learned from, and n-grams kept, at most.
+#: Documents of each language that the filters are learned from, at most, and how often a language must
+#: use an n-gram: rarer ones are mostly names and errors.
 SAMPLE = 3_000
-GRAMS = 40_000
-CELLS = 1 << 20
+LEAST = 3
+#: Parts into which a language's documents are dealt when the sample is drawn.
+PARTS = 64
+#: Cells for each n-gram of the largest language, and the bits that a cell's number can have.
+ROOM, FEWEST_BITS, MOST_BITS = 16, 16, 21
 HASHES = 3
 WORD = 64
 NOTHING = "und"
 
 
-def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def letter_table() -> np.ndarray:
+    """Whether each code point is a letter, one bit each."""
+    return np.packbits(np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000))
+
+
+def grams(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed n-grams of lower-case letters with word ends, each one's text, and letters by text."""
     lower = [f" {t.lower()} " for t in texts]
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lower])
     code = np.frombuffer("".join(lower).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    letter = _is_letter(code)
+    letter = (letters[code >> np.uint64(3)] >> (7 - (code & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
     kept = letter | np.concatenate((letter[1:], [False])) | np.concatenate(([False], letter[:-1]))
     code, owner, letter = np.where(letter, code, np.uint64(32))[kept], owner[kept], letter[kept]
     n = max(0, len(code) - GRAM + 1)
@@ -46,13 +55,8 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mix(total[whole]), owner[:n][whole], np.bincount(owner[letter], minlength=len(texts))
 
 
-def _is_letter(code: np.ndarray) -> np.ndarray:
-    found, where = np.unique(code, return_inverse=True)
-    return np.array([chr(int(c)).isalpha() for c in found], bool)[where]
-
-
-def _cells(gram: np.ndarray) -> list[np.ndarray]:
-    return [((gram >> np.uint64(20 * k)) & np.uint64(CELLS - 1)).astype(np.int64) for k in range(HASHES)]
+def _cells(gram: np.ndarray, bits: int) -> list[np.ndarray]:
+    return [((gram >> np.uint64(bits * k)) & np.uint64((1 << bits) - 1)).astype(np.int64) for k in range(HASHES)]
 
 
 @dataclass
@@ -62,60 +66,69 @@ class LanguageModel:
     languages: list[str]
     masks: np.ndarray
     false_positives: np.ndarray
+    letters: np.ndarray
+
+    @property
+    def bits(self) -> int:
+        return self.masks.shape[1].bit_length() - 1
 
     def contained(self, gram: np.ndarray) -> Iterator[np.ndarray]:
         """For each 64 languages, the mask of those whose filter contains each n-gram."""
         for masks in self.masks:
             found = np.full(len(gram), np.iinfo(np.uint64).max, np.uint64)
-            for cells in _cells(gram):
+            for cells in _cells(gram, self.bits):
                 found &= masks[cells]
             yield found
 
 
-def build_filters(by_language: dict[str, np.ndarray]) -> LanguageModel:
-    """Filters from each language's hashed n-grams."""
-    languages = sorted(by_language)
-    words = np.zeros((-(-len(languages) // WORD), CELLS), np.uint64)
-    rates = []
-    for k, language in enumerate(languages):
-        masks, bit = words[k // WORD], np.uint64(1 << k % WORD)
-        for cells in _cells(by_language[language]):
-            masks[np.unique(cells)] |= bit
-        rates.append(np.mean((masks & bit) != 0) ** HASHES)
-    return LanguageModel(languages, words, np.array(rates))
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        names = part.column("lang").to_pylist()
-        order = {name: k for k, name in enumerate(sorted(set(names)))}
-        gram, owner, _ = grams(part.column("text").to_pylist())
-        lang = np.array([order[x] for x in names])[owner]
-        for name, k in order.items():
-            each, n = np.unique(gram[lang == k], return_counts=True)
-            yield pa.record_batch([pa.array([name] * len(each), pa.string()), pa.array(each.view(np.int64)),
-                                   pa.array(n, pa.int64())], names=["lang", "gram", "n"])
+def _count(letters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            names = part.column("lang").to_pylist()
+            order = {name: k for k, name in enumerate(sorted(set(names)))}
+            gram, owner, _ = grams(part.column("text").to_pylist(), letters)
+            lang = np.array([order[x] for x in names])[owner]
+            for name, k in order.items():
+                each, n = np.unique(gram[lang == k], return_counts=True)
+                yield pa.record_batch([pa.array([name] * len(each), pa.string()), pa.array(each.view(np.int64)),
+                                       pa.array(n, pa.int64())], names=["lang", "gram", "n"])
+    return run
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn the filters from rows with a language.
 
     Of each language, the ``sample`` documents with the smallest hash of doc_id are read; its
-    filter holds their most frequent n-grams.
+    filter holds all n-grams that they use ``LEAST`` times or more. The filters grow with the largest
+    language's n-grams. They are put together on the executors, so the driver gets one row per cell.
     """
     known = docs.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    few = known.select("doc_id", "lang").withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= sample)
+    few = known.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)).alias("part"))
+    for keys in (("lang", "part"), ("lang",)):
+        turn = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        few = few.withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= sample).drop("turn")
     texts = known.select("doc_id", "lang", "text").join(few.select("doc_id", "lang").distinct(),
                                                          ["doc_id", "lang"], "left_semi")
-    counts = written(texts.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
+    letters = letter_table()
+    counts = written(texts.select("lang", "text").mapInArrow(_count(letters), "lang string, gram long, n long")
                      .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "languages")
-    names = [r.lang for r in counts.select("lang").distinct().collect()]
-    found = {}
-    for name in names:
-        rows = counts.filter(F.col("lang") == name).orderBy(F.desc("n"), "gram").limit(GRAMS).select("gram").collect()
-        found[name] = np.array([r.gram for r in rows], np.int64).view(np.uint64)
-    return build_filters(found)
+    # A small sample may use nothing so often; then everything counts.
+    sizes = {r.lang: (r.often or r.all, LEAST if r.often else 1) for r in counts.groupBy("lang").agg(
+        F.count_if(F.col("n") >= LEAST).alias("often"), F.count("*").alias("all")).collect()}
+    names = sorted(sizes)
+    bits = min(MOST_BITS, max(FEWEST_BITS, (ROOM * max((n for n, _ in sizes.values()), default=0)).bit_length()))
+    masks = np.zeros((-(-len(names) // WORD), 1 << bits), np.uint64)
+    if names:
+        order = counts.sparkSession.createDataFrame(
+            [(name, k // WORD, (1 << k % WORD) - (1 << 64 if k % WORD == WORD - 1 else 0), sizes[name][1])
+             for k, name in enumerate(names)], "lang string, word int, mask long, least int")
+        cell = F.explode(F.array(*(F.shiftrightunsigned("gram", bits * k).bitwiseAND(F.lit((1 << bits) - 1)) for k in range(HASHES))))
+        found = (counts.join(F.broadcast(order), "lang").filter("n >= least").select("word", "mask", cell.alias("cell"))
+                 .groupBy("word", "cell").agg(F.bit_or("mask").alias("mask")).toArrow())
+        word, cells, mask = (found.column(c).to_numpy() for c in ("word", "cell", "mask"))
+        masks[word, cells] = mask.view(np.uint64)
+    rates = [np.mean((masks[k // WORD] >> np.uint64(k % WORD)) & np.uint64(1)) ** HASHES for k in range(len(names))]
+    return LanguageModel(names, masks, np.array(rates), letters)
 
 
 def _predict(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -124,7 +137,7 @@ def _predict(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Itera
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=4 << 20):
             texts = part.column("text").to_pylist()
-            gram, owner, letters = grams(texts)
+            gram, owner, letters = grams(texts, model.letters)
             n = np.maximum(1, np.bincount(owner, minlength=len(texts)))
             share = np.zeros((len(texts), len(model.languages) + 1))
             for first, found in zip(range(0, len(model.languages), WORD), model.contained(gram)):

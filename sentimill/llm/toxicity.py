@@ -11,8 +11,10 @@ of the distinct words found and the text's length give the score through a logis
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,8 @@ from pyspark.sql import functions as F
 
 from sentimill.llm.common import drop_by_text, hashed_shingles, hashed_words, slices, whole_text, written
 
-#: Labelled documents of each class that the lexicon is learned from, at most.
+#: Labelled documents of each class that the lexicon is learned from, at most. They bound the lexicon.
 SAMPLE = 20_000
-TERMS = 20_000
 LEAST_WEIGHT = 2.0
 #: Texts are rejected from this score.
 TOXIC = 0.5
@@ -87,16 +88,20 @@ def _features(automaton, text: str) -> tuple[float, float]:
     folded = fold(text)
     best: dict[int, float] = {}
     words: dict[str, float] = {}
+    # Exceptions come in the order of their ends; whatever a later one covers joins those before it.
     silent: list[tuple[int, int]] = []
     if len(automaton):
         for end, (size, weight, open_end) in automaton.iter(folded):
             start = end - size + 1
             if weight is None:
+                while silent and start <= silent[-1][1]:
+                    start = min(start, silent.pop()[0])
                 silent.append((start, end))
             elif not open_end or folded[end + 1] != " ":
                 best[start] = max(best.get(start, 0.0), weight)
     for at, weight in best.items():
-        if not any(a <= at < b for a, b in silent):
+        k = bisect_right(silent, at, key=itemgetter(0)) - 1
+        if k < 0 or at >= silent[k][1]:
             words[folded[at + 1:folded.index(" ", at + 1)]] = weight
     return sum(words.values()), float(np.log1p(folded.count(" ") - 1))
 
@@ -188,14 +193,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     weight: Column = (F.log((F.col("toxic") + 0.5) / (sizes[1] + 1))
                       - F.log((F.col("clean") + 0.5) / (sizes[0] + 1)))
     top = (counts.withColumn("weight", weight).filter(
-               (F.col("weight") >= LEAST_WEIGHT) & (F.col("weight") * F.col("toxic") >= LEAST_EVIDENCE))
-           .orderBy(F.col("toxic") * F.col("weight"), "term", ascending=[False, True]).limit(TERMS).collect())
+               (F.col("weight") >= LEAST_WEIGHT) & (F.col("weight") * F.col("toxic") >= LEAST_EVIDENCE)).collect())
     begin = docs.sparkSession.createDataFrame(
         [(r.term,) for r in top if r.term[-1] != " "], "begin string")
     harmless = (counts.filter(F.col("term").endswith(" ") & (F.col("clean") > 0)).filter(weight < LEAST_WEIGHT / 2)
                 .select("term", F.explode(F.array(*(F.substring("term", 1, n + 1) for n in BEGINNINGS))).alias("begin"))
-                .join(F.broadcast(begin), "begin", "left_semi").groupBy("term").count()
-                .orderBy(F.desc("count"), "term").limit(TERMS).collect())
+                .join(F.broadcast(begin), "begin", "left_semi").select("term").distinct().collect())
     model = ToxicityModel({r.term: r.weight for r in top},
                           (*(fold(p) for p in PHRASES), *(r.term for r in harmless)))
     found = texts.mapInArrow(_measure(model, ("toxic",)), "toxic int, weight double, length double, score double").collect()
