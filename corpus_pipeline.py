@@ -13,8 +13,8 @@ from sentimill.llm import decontaminate, exact_dedup, jobs, near_dedup, toxicity
 from sentimill.llm.common import written
 from sentimill.sources.tables import read_table
 
-# Half the encoder's usual block: executors still hold memory of the stages before.
-BPE_BLOCK_BYTES = 16 << 20
+# A quarter of the encoder's usual block: executors still hold memory of the stages before.
+BPE_BLOCK_BYTES = 8 << 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
