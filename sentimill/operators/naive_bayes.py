@@ -22,6 +22,8 @@ import math
 import sys
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,6 +70,22 @@ def merge_counts(*states: DataFrame, by: list[str] | None = None) -> DataFrame:
             .select(*by, "label", "bucket", "n"))
 
 
+def class_weights(kind: str, n_c: int, total: int, counts: np.ndarray) -> tuple[float, np.ndarray]:
+    """A class's base score and its weight for one occurrence in each bucket.
+
+    ``n_c`` of ``total`` training rows have the class; ``counts`` holds its count in every bucket.
+    """
+    prior = math.log(n_c / total)
+    if kind == "multinomial":
+        # The smoothed probability of absent buckets multiplies tf, so it sits in every
+        # weight; the base is the prior alone.
+        return prior, np.log((counts + 1.0) / (counts.sum() + len(counts)))
+    if kind == "bernoulli":
+        q = (counts + 1.0) / (n_c + 2.0)
+        return prior + float(np.log(1.0 - q).sum()), np.log(q) - np.log(1.0 - q)
+    raise ValueError(f"unknown naive Bayes kind {kind!r}")
+
+
 @dataclass
 class NaiveBayesModel:
     """A frozen model, small enough to travel inside the plan (classes x width)."""
@@ -103,30 +121,12 @@ class NaiveBayesModel:
         total = sum(docs.values())
         model = cls(kind=kind, width=width, docs=dict(docs))
         for label, n_c in docs.items():
-            if n_c <= 0:
-                continue
-            prior = math.log(n_c / total)
-            per_bucket = counts.get(label, {})
-            if kind == "multinomial":
-                denom = sum(per_bucket.values()) + width
-                weights = [math.log(1.0 / denom)] * width
-                for bucket, n in per_bucket.items():
-                    weights[bucket] = math.log((n + 1.0) / denom)
-                # The smoothed probability of absent buckets multiplies tf, so it sits
-                # in every weight; the base is the prior alone.
-                model.base[label] = prior
-                model.weights[label] = weights
-            elif kind == "bernoulli":
-                absent_sum = 0.0
-                weights = [0.0] * width
-                for bucket in range(width):
-                    q = (per_bucket.get(bucket, 0.0) + 1.0) / (n_c + 2.0)
-                    absent_sum += math.log(1.0 - q)
-                    weights[bucket] = math.log(q) - math.log(1.0 - q)
-                model.base[label] = prior + absent_sum
-                model.weights[label] = weights
-            else:
-                raise ValueError(f"unknown naive Bayes kind {kind!r}")
+            if n_c > 0:
+                dense = np.zeros(width)
+                for bucket, n in counts.get(label, {}).items():
+                    dense[bucket] = n
+                base, weights = class_weights(kind, n_c, total, dense)
+                model.base[label], model.weights[label] = base, weights.tolist()
         return model
 
     def score(self, features: Column, label: int) -> Column:
@@ -187,19 +187,22 @@ def version_models(states: DataFrame, labels: list[int], kind: str = "multinomia
     ``states`` holds ``(version, label, bucket, n)`` counts. A class without training
     documents has a null base, so it is never chosen.
     """
-    def build(entries: list) -> tuple:
-        docs, counts = {}, {c: {} for c in labels}
-        for e in entries:
-            if e["bucket"] is None:
-                docs[e["label"]] = e["n"]
-            else:
-                counts[e["label"]][e["bucket"]] = e["n"]
-        model = NaiveBayesModel.from_counts(docs, counts, kind, width)
-        return [model.base.get(c) for c in labels], [model.weights.get(c) for c in labels]
-
-    built = F.udf(build, "struct<base: array<double>, weights: array<array<double>>>", useArrow=True)
-    return (states.groupBy("version").agg(F.collect_list(F.struct("label", "bucket", "n")).alias("entries"))
-            .select("version", built("entries").alias("model")).select("version", "model.*"))
+    def build(state: pa.Table) -> pa.Table:
+        label, n = (state.column(c).to_numpy() for c in ("label", "n"))
+        bucket = state.column("bucket").fill_null(-1).to_numpy()
+        docs = {c: int(n[(label == c) & (bucket < 0)].sum()) for c in labels}
+        bases, weights = [], []
+        for c in labels:
+            own = (label == c) & (bucket >= 0)
+            counts = np.bincount(bucket[own], n[own], width)
+            base, each = class_weights(kind, docs[c], sum(docs.values()), counts) if docs[c] else (None, None)
+            bases.append(base)
+            weights.append(each)
+        return pa.table({"version": state.column("version")[:1], "base": pa.array([bases], pa.list_(pa.float64())),
+                         "weights": pa.array([weights], pa.list_(pa.list_(pa.float64())))})
+
+    return (states.select(F.col("version").cast("bigint").alias("version"), "label", "bucket", "n").groupBy("version")
+            .applyInArrow(build, "version long, base array<double>, weights array<array<double>>"))
 
 
 def predict_versioned(rows: DataFrame, models: DataFrame, labels: list[int]) -> DataFrame:
