@@ -119,11 +119,11 @@ def spam_sgd_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sgd_word2vec_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hinge SGD on mean word vectors of tweets, per day batch.
 
-    The vectors are fitted once on the training tweets before the stream starts and
-    stay frozen, so every batch's features mean the same thing.
+    The vectors are learned from the tweets before the first batch and stay frozen, so
+    every batch's features mean the same thing and hold nothing of later batches.
     """
     root = new_run_dir(spark, "sgd-word2vec")
-    vectors = word2vec_jobs.frozen_vectors(spark, data_dir, run_dir=root)
+    vectors = word2vec_jobs.past_vectors(spark, data_dir, root)
     size = word2vec.table_bytes(vectors, word2vec.VECTOR_SIZE)
     learner = EmbeddingLinearLearner(vectors, word2vec.VECTOR_SIZE, vectors_bytes=size, loss="hinge",
                                      classes=prepare.TWEET_LABELS)

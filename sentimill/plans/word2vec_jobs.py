@@ -45,7 +45,7 @@ def features_word2vec(spark: SparkSession, data_dir: str,
             .select("tweet_id", "received_at", "batch_id", "label", "is_train", "vector"))
 
 
-def _past_vectors(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def past_vectors(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Word vectors learned from the tweets before the first batch."""
     texts = read_table(spark, data_dir, "past_tweets").distinct().filter("text IS NOT NULL")
     return cooccurrence.learn_vectors(word2vec.word_tokens(texts).select("words"), f"{root}/past-vectors")
@@ -63,7 +63,7 @@ def word2vec_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     Without training rows everything is predicted 0.
     """
     root = new_run_dir(spark, "word2vec-holdout")
-    means = _as_means(spark, data_dir, _past_vectors(spark, data_dir, root))
+    means = _as_means(spark, data_dir, past_vectors(spark, data_dir, root))
     rows = word2vec.freeze(spark, means.select("label", "is_train", "vector"), f"{root}/means").select(
         "label", "is_train", array_to_vector("vector").alias("features"))
     trained = {r["label"]: r["count"] for r in rows.filter("is_train").groupBy("label").count().collect()}
@@ -84,7 +84,7 @@ def word2vec_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def sgd_word2vec_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hinge SGD weights after one sequential pass over mean word vectors, and the vectors used."""
     root = new_run_dir(spark, "sgd-word2vec-update")
-    vectors = _past_vectors(spark, data_dir, root)
+    vectors = past_vectors(spark, data_dir, root)
     train = _as_means(spark, data_dir, vectors).filter("is_train")
     model = sequential_update(spark, train.withColumn("features", word2vec.dense_features()), LinearModel.zeros(word2vec.VECTOR_SIZE),
                               "hinge", [*PASS_ORDER, "label"], f"{root}/chunks")

@@ -133,11 +133,11 @@ def test_linear_streams_beat_the_majority(spark, small, job, beats):
     assert right / tests >= majority / tests + beats
 
 
-def test_word2vec_stream_counts_add_up(spark, tiny):
+def test_word2vec_stream_counts_add_up_and_it_learns(spark, small):
     from sentimill.plans import stream_jobs
 
-    got = stream_jobs.sgd_word2vec_stream(spark, tiny).collect()
-    nb = {r["batch_id"]: r for r in stream_jobs.nb_sentiment_stream(spark, tiny).collect()}
+    got = stream_jobs.sgd_word2vec_stream(spark, small).collect()
+    nb = {r["batch_id"]: r for r in stream_jobs.nb_sentiment_stream(spark, small).collect()}
     assert {r["batch_id"] for r in got} == set(nb)
     for r in got:
         assert (r["n_train"], r["n_test"]) == (nb[r["batch_id"]]["n_train"], nb[r["batch_id"]]["n_test"])
@@ -147,3 +147,5 @@ def test_word2vec_stream_counts_add_up(spark, tiny):
             assert 0.0 <= r["accuracy"] <= 1.0
         else:
             assert r["accuracy"] is None
+    tp, fp, fn, tn = (sum(r[c] for r in got) for c in ("tp", "fp", "fn", "tn"))
+    assert tp + tn > max(tp + fn, fp + tn) + 0.02 * (tp + fp + fn + tn)
