@@ -191,7 +191,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each text, columns unchanged."""
+    """``docs`` with one row for each text, columns unchanged.
+
+    Null, empty and blank texts count as one text. Of rows that repeat doc_id and text one stays.
+    A row without a doc_id is judged like any other. An empty table gives an empty result.
+    """
     keep = written(exact_duplicates(docs).filter("kept")
                    .groupBy("doc_id", "text_sha256").agg(F.count("*").alias("rows")), "exact-dedup")
     rows = docs.select(F.struct("*").alias("doc"), normalised_sha256().alias("digest"))

@@ -217,6 +217,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the first document of each component, columns unchanged."""
+    """``docs`` with the first document of each component, columns unchanged.
+
+    Null and empty texts and rows without a doc_id stay. Rows that share a doc_id stay or go together. An
+    empty table gives an empty result.
+    """
     dropped = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
