@@ -1,8 +1,10 @@
 """Approximate most frequent terms per key with mergeable Misra-Gries summaries.
 
-Each task keeps, per key, at most ``capacity`` counters over the terms it reads. After
-every Arrow batch the counters are cut back: the (capacity + 1)-th largest count is
-subtracted from all of them and the ``capacity`` largest are kept. Each cut removes
+Each task keeps, per key, at most ``capacity`` counters over the terms it reads. Exact
+counts of Arrow batches are gathered first; each time there are ``PENDING_COUNTERS`` of
+them, they are added to the counters, which are then cut back: the (capacity + 1)-th
+largest count is subtracted from all of them and the ``capacity`` largest are kept. So the
+work follows the number of terms, however many keys there are. Each cut removes
 that amount from at least capacity + 1 counters, so a term's count is under-estimated
 by at most n / (capacity + 1), with n the key's occurrences in the task. Summing the
 task summaries per (key, term) keeps the bound with n the key's total occurrences.
@@ -30,6 +32,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 # The summaries are made in Python workers; ship this module's code with them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Counts that a task gathers before it merges and cuts them: some tens of megabytes.
+PENDING_COUNTERS = 1 << 20
+
 
 def capacity_for(relative_error: float) -> int:
     """Counters per key so that the count error stays below ``relative_error`` times n."""
@@ -44,36 +49,43 @@ def reduce_counters(counts: pd.Series, capacity: int) -> pd.Series:
     return counts.nlargest(capacity) - cut
 
 
+def _cut(counts: pa.Table, key_cols: list[str], capacity: int) -> pa.Table:
+    """Cut the counters of every key to at most ``capacity``."""
+    n = counts["n_est"].to_pandas()
+    keys = counts.select(key_cols).to_pandas(integer_object_nulls=True)
+    parts = n.groupby([keys[c] for c in key_cols], dropna=False, sort=False) if key_cols else [(None, n)]
+    kept = pd.concat([reduce_counters(part, capacity) for _, part in parts])
+    return counts.take(pa.array(kept.index)).drop_columns("n_est").append_column("n_est", pa.array(kept, pa.int64()))
+
+
 def _summarize(key_cols: list[str], terms_col: str, capacity: int, out_schema: pa.Schema):
-    group_cols = [*key_cols, "__term"]
+    group_cols = [*key_cols, "term"]
 
-    def reduce_all(state: pd.Series) -> pd.Series:
-        if len(key_cols) == 0:
-            return reduce_counters(state, capacity)
-        levels = 0 if len(key_cols) == 1 else list(range(len(key_cols)))
-        parts = [reduce_counters(part, capacity)
-                 for _, part in state.groupby(level=levels, dropna=False, sort=False)]
-        return pd.concat(parts) if parts else state
+    def counted(rows: pa.Table, column: str, how: str) -> pa.Table:
+        sums = rows.group_by(group_cols, use_threads=False).aggregate([(column, how)])
+        return sums.select([*group_cols, f"{column}_{how}"]).rename_columns([*group_cols, "n_est"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state: pd.Series | None = None
+        pending: list[pa.Table] = []
+        size = 0
+
+        def merged() -> pa.Table:
+            return _cut(counted(pa.concat_tables(pending), "n_est", "sum"), key_cols, capacity)
+
         for batch in batches:
             # Exact counts of this Arrow batch, computed by Arrow's own kernels.
             lists = batch.column(terms_col)
             parents = pc.list_parent_indices(lists)
-            flat = pa.table({**{k: pc.take(batch.column(k), parents) for k in key_cols},
-                             "__term": pc.list_flatten(lists)})
-            flat = flat.filter(pc.is_valid(flat["__term"]))
+            flat = pa.table({**{k: pc.take(batch.column(k), parents) for k in key_cols}, "term": pc.list_flatten(lists)})
+            flat = flat.filter(pc.is_valid(flat["term"]))
             if flat.num_rows == 0:
                 continue
-            counted = flat.group_by(group_cols, use_threads=False).aggregate([("__term", "count")])
-            counts = counted.to_pandas().set_index(group_cols)["__term_count"].astype("int64")
-            state = counts if state is None else state.add(counts, fill_value=0).astype("int64")
-            state = reduce_all(state)
-        if state is not None and len(state) > 0:
-            out = state.rename("n_est").reset_index().rename(columns={"__term": "term"})
-            yield pa.RecordBatch.from_pandas(out[[*key_cols, "term", "n_est"]], schema=out_schema,
-                                             preserve_index=False)
+            pending.append(counted(flat, "term", "count"))
+            size += pending[-1].num_rows
+            if size >= PENDING_COUNTERS:
+                pending, size = [merged()], 0
+        if pending:
+            yield from merged().select(out_schema.names).cast(out_schema).to_batches()
 
     return run
 

@@ -3,9 +3,11 @@
 from collections import Counter
 
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sentimill.operators import heavy_hitters
 from sentimill.operators.heavy_hitters import approx_top_terms, capacity_for, reduce_counters
 from sentimill.plans import tweet_text
 
@@ -79,3 +81,26 @@ def test_approx_top_bigrams_match_exact_within_bounds(spark, odd):
     approx = [dict(key=r["label"], rank=r["rank"], term=r["bigram"], n_est=r["n_est"])
               for r in tweet_text.approx_top_bigrams_per_class(spark, odd, k, rel).collect()]
     _check_against_exact(approx, exact, k, rel)
+
+
+def test_counters_are_not_cut_for_every_batch(monkeypatch):
+    cuts = []
+    monkeypatch.setattr(heavy_hitters, "reduce_counters", lambda n, capacity: cuts.append(1) or reduce_counters(n, capacity))
+    batches = [pa.RecordBatch.from_pydict({"key": [k % 20 for k in range(100)], "terms": [[f"w{k}", f"x{b}"] for k in range(100)]})
+               for b in range(50)]
+    schema = pa.schema({"key": pa.int64(), "term": pa.string(), "n_est": pa.int64()})
+    found = pa.Table.from_batches(heavy_hitters._summarize(["key"], "terms", 1000, schema)(iter(batches)))
+    assert sum(found["n_est"].to_pylist()) == 10_000
+    # Twenty keys, each cut once.
+    assert len(cuts) == 20
+
+
+def test_summary_merges_what_it_gathered(monkeypatch):
+    monkeypatch.setattr(heavy_hitters, "PENDING_COUNTERS", 30)
+    batches = [pa.RecordBatch.from_pydict({"key": [None, "a"], "terms": [["x", "x"], ["x", f"rare{b}"]]}) for b in range(40)]
+    schema = pa.schema({"key": pa.string(), "term": pa.string(), "n_est": pa.int64()})
+    found = pa.Table.from_batches(heavy_hitters._summarize(["key"], "terms", 10, schema)(iter(batches))).to_pylist()
+    counts = {(r["key"], r["term"]): r["n_est"] for r in found}
+    assert counts[None, "x"] == 80
+    assert 40 - 80 / 11 <= counts["a", "x"] <= 40
+    assert len(counts) <= 11
