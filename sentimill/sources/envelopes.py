@@ -15,14 +15,21 @@ JSON object, ``missing_field`` for a record without a required field, and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from sentimill.functions.text import code_points, trim_spaces
 from sentimill.operators.prepare import MESSAGE_LABELS, TWEET_LABELS
 
 FIELDS = ("feature0", "feature1", "feature2")
-ENTRIES = "array<struct<record_key: string, feature0: string, feature1: string, feature2: string>>"
+ENTRIES = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in ("record_key", *FIELDS)]))
+# Pieces whose records are in a task's memory at one time.
+DECODED_PIECES = 200
 
 # Required fields and accepted labels per feed.
 FEEDS = {
@@ -58,7 +65,7 @@ def _decoder():
         # Half a surrogate pair has no UTF-8 form.
         return text if text.isascii() else text.encode("utf-8", "replace").decode()
 
-    def decode(piece: str) -> list[tuple] | None:
+    def decode(piece: str) -> list[dict] | None:
         plain = None
 
         def text_of(key: str, name: str, value) -> str | None:
@@ -74,11 +81,24 @@ def _decoder():
             return None
         if not isinstance(found, dict):
             return None
-        return [(clean(key), *(text_of(key, f, record.get(f)) if isinstance(record, dict) else None for f in FIELDS))
+        return [{"record_key": clean(key)} | {f: text_of(key, f, record.get(f)) for f in FIELDS if isinstance(record, dict)}
                 for key, record in found.items()]
     return decode
 
 
+def _decoded_steps():
+    """A function that adds ``entries`` to Arrow batches, ``DECODED_PIECES`` rows at a time."""
+    decode, entries, step = _decoder(), to_arrow_type(ENTRIES), DECODED_PIECES
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                found = pa.array([decode(v or "") for v in part.column("value").to_pylist()], entries)
+                yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "entries"])
+    return run
+
+
 def decode_pieces(pieces: DataFrame) -> DataFrame:
     """Add ``ok`` (the piece is one JSON object) and ``entries``, its records.
 
@@ -86,9 +106,8 @@ def decode_pieces(pieces: DataFrame) -> DataFrame:
     written, other values as JSON text; null when the field is missing or the record is not
     an object. The last of several records with one key counts.
     """
-    decode = F.udf(_decoder(), ENTRIES, useArrow=True)
-    return (pieces.withColumn("entries", decode(F.coalesce("value", F.lit(""))))
-            .withColumn("ok", F.col("entries").isNotNull()))
+    decoded = pieces.mapInArrow(_decoded_steps(), T.StructType([*pieces.schema.fields, T.StructField("entries", ENTRIES)]))
+    return decoded.withColumn("ok", F.col("entries").isNotNull())
 
 
 def unnest_records(decoded: DataFrame) -> DataFrame:

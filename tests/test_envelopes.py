@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +126,12 @@ def test_socket_lines_have_the_envelope_shape(spark):
     assert lines.isStreaming
     assert [(f.name, f.dataType.simpleString()) for f in lines.schema.fields] == \
         [(f.name, f.dataType.simpleString()) for f in ENVELOPES_SCHEMA.fields]
+
+
+def test_records_are_decoded_a_few_pieces_at_a_time():
+    # Made-up pieces with one record each.
+    batch = pa.RecordBatch.from_pydict({"value": ['{"0": {"feature0": "4"}}'] * 1_001})
+    parts = list(envelopes._decoded_steps()(iter([batch])))
+    assert max(p.num_rows for p in parts) <= envelopes.DECODED_PIECES
+    entries = [e for p in parts for e in p.column("entries").to_pylist()]
+    assert entries == [[{"record_key": "0", "feature0": "4", "feature1": None, "feature2": None}]] * 1_001
