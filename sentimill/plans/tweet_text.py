@@ -53,8 +53,13 @@ def bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per distinct text, bigram counts in each of the 8,000 hash buckets."""
-    feats = features.featurize(_distinct_texts(spark, data_dir), "bigram")
+    """Per distinct text, bigram counts in each of the 8,000 hash buckets.
+
+    Every row repeats its text, so a long text would be written thousands of times. With the longest
+    texts first, a written column holds most of them once, in its dictionary.
+    """
+    texts = _distinct_texts(spark, data_dir).sortWithinPartitions(F.char_length("text").desc())
+    feats = features.featurize(texts, "bigram")
     return feats.select("text", F.inline_outer("features")).filter(F.col("bucket").isNotNull()).select(
         "text", F.col("bucket").cast("int"), F.col("tf").cast("bigint"))
 

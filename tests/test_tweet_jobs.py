@@ -102,3 +102,11 @@ def test_hashtags_by_day(spark, odd):
     got = {(r["batch_id"], r["hashtag"]): (r["n_tweets"], r["n_positive"], r["positive_share"])
            for r in naive_bayes_jobs.hashtag_sentiment(spark, odd).collect()}
     assert got == {k: (len(p), sum(p), sum(p) / len(p)) for k, p in want.items()} and got
+
+
+def test_term_counts_start_with_the_longest_texts(spark, tiny):
+    rows = tweet_text.hashed_term_counts(spark, tiny).select(F.spark_partition_id().alias("part"), F.char_length("text").alias("n"))
+    lengths = {}
+    for r in rows.collect():
+        lengths.setdefault(r["part"], []).append(r["n"])
+    assert lengths and all(n == sorted(n, reverse=True) for n in lengths.values())
