@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from sentimill.functions.hashing import DEFAULT_WIDTH
 from sentimill.functions.text import MENTION_PATTERN, trim_spaces
 from sentimill.operators import features, prepare
 from sentimill.operators.naive_bayes import NaiveBayesModel, choose_class, nb_counts
+from sentimill.operators.word2vec import freeze
+from sentimill.session import new_run_dir
 from sentimill.sources import saved_models
 from sentimill.sources.tables import read_table
 
@@ -59,9 +63,12 @@ def predict_nb(spark: SparkSession, data_dir: str, model_id: int = SAVED_NB_MODE
 
 def holdout_counts(kept: DataFrame, recipe: str = "bigram", width: int = DEFAULT_WIDTH) -> DataFrame:
     """Train once on the training rows, score every test row: one row of counts."""
-    feats = features.featurize(kept, recipe, width=width)
-    model = NaiveBayesModel.from_state(nb_counts(feats.filter("is_train")), width=width)
-    scored = feats.withColumn("prediction", F.when(~F.col("is_train"), model.predict(F.col("features"))))
+    return _holdout_counts_of(features.featurize(kept, recipe, width=width), "features", width)
+
+
+def _holdout_counts_of(feats: DataFrame, features_col: str, width: int) -> DataFrame:
+    model = NaiveBayesModel.from_state(nb_counts(feats.filter("is_train"), features_col=features_col), width=width)
+    scored = feats.withColumn("prediction", F.when(~F.col("is_train"), model.predict(F.col(features_col))))
     y, p, test = F.col("label"), F.col("prediction"), ~F.col("is_train")
     return scored.agg(
         F.count_if(F.col("is_train")).alias("n_train"),
@@ -72,6 +79,21 @@ def holdout_counts(kept: DataFrame, recipe: str = "bigram", width: int = DEFAULT
         F.count_if(test & (y == 0) & (p == 0)).alias("tn"))
 
 
+def _compared(spark: SparkSession, data_dir: str, key: str, key_type: str, variants: dict) -> DataFrame:
+    """Held-out quality for each key's (recipe, width).
+
+    Tweets are read and cleaned once: the features of all variants are stored side by side.
+    """
+    feats = _kept(spark, data_dir)
+    columns = {value: f"features_{k}" for k, value in enumerate(variants)}
+    for value, (recipe, width) in variants.items():
+        feats = features.featurize(feats, recipe, width=width, output_col=columns[value])
+    stored = freeze(spark, feats.select("label", "is_train", *columns.values()), f"{new_run_dir(spark, 'holdouts')}/features")
+    parts = [_holdout_counts_of(stored, columns[value], width).withColumn(key, F.lit(value).cast(key_type))
+             for value, (_, width) in variants.items()]
+    return _with_holdout_metrics(reduce(DataFrame.unionByName, parts), [key])
+
+
 def _with_holdout_metrics(df: DataFrame, keys: list[str]) -> DataFrame:
     return metrics.with_metrics(df).select(*keys, "n_train", "n_test", *CONFUSION_COLS,
                                            *metrics.METRIC_COLUMNS)
@@ -84,22 +106,12 @@ def nb_one_shot_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_width_sweep(spark: SparkSession, data_dir: str, widths=(1000, 8000, 64000)) -> DataFrame:
     """One-shot naive Bayes held-out quality for several hashed widths."""
-    kept = _kept(spark, data_dir)
-    parts = [holdout_counts(kept, "bigram", w).withColumn("width", F.lit(w).cast("int")) for w in widths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _with_holdout_metrics(out, ["width"])
+    return _compared(spark, data_dir, "width", "int", {w: ("bigram", w) for w in widths})
 
 
 def nb_recipe_comparison(spark: SparkSession, data_dir: str, recipes=features.RECIPES) -> DataFrame:
     """One-shot naive Bayes held-out quality for each feature recipe (75/25 split)."""
-    kept = _kept(spark, data_dir)
-    parts = [holdout_counts(kept, r).withColumn("recipe", F.lit(r)) for r in recipes]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _with_holdout_metrics(out, ["recipe"])
+    return _compared(spark, data_dir, "recipe", "string", {r: (r, DEFAULT_WIDTH) for r in recipes})
 
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str, model_id: int = SAVED_NB_MODEL) -> DataFrame:

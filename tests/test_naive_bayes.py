@@ -169,3 +169,10 @@ def test_bernoulli_update_counts_documents_per_bucket(spark, odd):
     want = dict(per_bucket)
     want.update({(label, None): n for label, n in docs.items()})
     assert got == want
+
+
+@pytest.mark.parametrize("job", ["nb_width_sweep", "nb_recipe_comparison"])
+def test_comparisons_read_the_tweets_once(spark, tiny, job):
+    # What is left to do reads the stored features alone.
+    files = getattr(naive_bayes_jobs, job)(spark, tiny).inputFiles()
+    assert files and not any("tweets" in f for f in files)
