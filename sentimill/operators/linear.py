@@ -25,10 +25,15 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
+from operator import mul
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +50,7 @@ PA_C = 1.0
 # Shards of a batch in parameter mixing. The learned model depends on it, so it is part
 # of the rule and never follows the data's size.
 SHARDS = 16
-CHUNK_ROWS = 200_000
+CHUNK_ROWS = 1_000_000
 LOSSES = ("log", "hinge", "pa")
 
 
@@ -156,6 +161,32 @@ def pass_rows(weights: np.ndarray, intercept: float, steps: int, buckets, tfs, y
     return v * scale, b, t
 
 
+def pass_terms(weights: np.ndarray, intercept: float, steps: int, starts: list[int], buckets: list[int],
+               tfs: list[float], ys: list[float], loss: str, alpha: float = ALPHA, c: float = PA_C):
+    """The exact :func:`pass_rows` for rows of a few terms each, which are faster one by one than as arrays.
+
+    Row k has the terms from ``starts[k]`` up to ``starts[k + 1]``.
+    """
+    v = np.array(weights, dtype=np.float64, copy=True)
+    w, b, t, t0 = memoryview(v), float(intercept), int(steps), t0_for(alpha)
+    for start, end, y in zip(starts, starts[1:], ys):
+        idx, val = buckets[start:end], tfs[start:end]
+        p = sum(map(mul, map(w.__getitem__, idx), val)) + b
+        if loss == "pa":
+            xx = sum(map(mul, val, val))
+            step = y * min(c, max(0.0, 1.0 - y * p) / xx) if xx else 0.0
+        else:
+            eta = 1.0 / (alpha * (t0 + t - 1))
+            step = eta * (_log_gradient(y, p) if loss == "log" else (y if y * p <= 1.0 else 0.0))
+            np.multiply(v, max(0.0, 1.0 - eta * alpha), v)
+            t += 1
+        if step:
+            for i, x in zip(idx, val):
+                w[i] += step * x
+            b += step
+    return v, b, t
+
+
 _RESULT_SCHEMA = T.StructType([
     T.StructField("weights", T.ArrayType(T.DoubleType())),
     T.StructField("intercept", T.DoubleType()),
@@ -164,21 +195,32 @@ _RESULT_SCHEMA = T.StructType([
 ])
 
 
-def _trainer(bc_weights, intercept: float, steps: int, loss: str, order_cols: list[str], alpha: float,
-             exact: bool = False):
-    def train(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_cols, kind="mergesort")
-        ys = np.where(pdf["label"].to_numpy() == 1, 1.0, -1.0)
-        w, b, t = pass_rows(bc_weights.value, intercept, steps, pdf["__b"], pdf["__v"], ys, loss, alpha,
-                            exact=exact)
-        return pd.DataFrame({"weights": [w.tolist()], "intercept": [b], "steps": [t], "n": [len(pdf)]})
+def _chunk_trainer(bc_weights, intercept: float, steps: int, loss: str, alpha: float, lookup=None):
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        w, b, t, n = bc_weights.value, intercept, steps, 0
+        for batch in batches:
+            ys = np.where(batch.column("label").to_numpy() == 1, 1.0, -1.0)
+            values = batch.column("__v")
+            if "__b" in batch.schema.names:
+                starts = np.concatenate(([0], np.cumsum(pc.list_value_length(values).to_numpy())))
+                w, b, t = pass_terms(w, b, t, starts.tolist(), batch.column("__b").flatten().to_numpy().tolist(),
+                                     values.flatten().to_numpy().tolist(), ys.tolist(), loss, alpha)
+            else:
+                rows = lookup(values) if lookup else values.flatten().to_numpy().reshape(-1, len(w))
+                w, b, t = pass_rows(w, b, t, repeat(np.arange(len(w))), rows, ys, loss, alpha, exact=True)
+            n += batch.num_rows
+        if n:
+            yield pa.RecordBatch.from_pydict({"weights": [w.tolist()], "intercept": [float(b)], "steps": [int(t)], "n": [n]})
     return train
 
 
 def _prepared(rows: DataFrame, order_cols: list[str], features_col: str) -> DataFrame:
-    return rows.select(*(c for c in order_cols if c != "label"), "label",
-                       F.col(features_col).getField("bucket").alias("__b"),
-                       F.col(features_col).getField("tf").alias("__v"))
+    features = F.col(features_col)
+    if isinstance(rows.schema[features_col].dataType.elementType, T.StructType):
+        values = [features.getField("bucket").alias("__b"), features.getField("tf").alias("__v")]
+    else:
+        values = [features.alias("__v")]
+    return rows.select(*(c for c in order_cols if c != "label"), "label", *values)
 
 
 def _shard_trainer(bc_weights, intercept: float, steps: int, loss: str, alpha: float):
@@ -233,12 +275,15 @@ def _average(results, model: LinearModel) -> LinearModel:
 
 def sequential_update(spark: SparkSession, rows: DataFrame, model: LinearModel, loss: str,
                       order_cols: list[str], work_dir: str, chunk_rows: int = CHUNK_ROWS,
-                      alpha: float = ALPHA, features_col: str = "features") -> LinearModel:
+                      alpha: float = ALPHA, features_col: str = "features",
+                      lookup: Callable[[pa.Array], np.ndarray] | None = None) -> LinearModel:
     """The exact single pass over ``rows`` in ``order_cols`` order.
 
     Rows are range-partitioned into contiguous chunks of at most about ``chunk_rows``
     and written once to ``work_dir`` (cutting lineage and fixing the chunks); the
-    chunks are then passed over one after another, each in one task.
+    chunks are then passed over one after another, each in one task. ``features_col`` has
+    hashed terms or dense vectors, or anything that ``lookup`` turns into dense vectors, a
+    batch at a time, so that these need not be stored.
     """
     n = rows.count()
     if n == 0:
@@ -251,14 +296,14 @@ def sequential_update(spark: SparkSession, rows: DataFrame, model: LinearModel,
     stored = spark.read.parquet(work_dir)
     present = sorted(r["__chunk"] for r in stored.select("__chunk").distinct().collect())
     for chunk in present:
+        part = stored.filter(F.col("__chunk") == chunk)
+        used = [c for c in ("label", "__b", "__v") if c in part.columns]
         bc = spark.sparkContext.broadcast(model.weights)
         try:
-            result = (stored.filter(F.col("__chunk") == chunk).groupBy("__chunk")
-                      .applyInPandas(_trainer(bc, model.intercept, model.steps, loss, order_cols, alpha,
-                                              exact=True), _RESULT_SCHEMA).collect())
+            r = (part.coalesce(1).sortWithinPartitions(*order_cols).select(*used)
+                 .mapInArrow(_chunk_trainer(bc, model.intercept, model.steps, loss, alpha, lookup), _RESULT_SCHEMA).first())
         finally:
             bc.unpersist()
-        r = result[0]
         model = LinearModel(np.asarray(r["weights"], dtype=np.float64), float(r["intercept"]), int(r["steps"]))
     return model
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentimill.operators import features, prepare
-from sentimill.operators.linear import LinearModel, mixed_update, pass_rows, sequential_update
+from sentimill.operators.linear import LinearModel, mixed_update, pass_rows, pass_terms, sequential_update
 from sentimill.plans import linear_jobs
 from sentimill.sources.tables import read_table
 
@@ -60,6 +60,16 @@ def test_pass_rows_matches_dense_rules(loss):
         assert b == pytest.approx(want_b, rel=1e-9, abs=1e-12)
 
 
+@pytest.mark.parametrize("loss", ["log", "hinge", "pa"])
+def test_pass_over_terms_equals_the_exact_pass(loss):
+    rows = _rows()
+    want, want_b, _ = pass_rows(np.zeros(8000), 0.0, 1, *zip(*rows), loss, exact=True)
+    starts = np.cumsum([0] + [len(r[0]) for r in rows]).tolist()
+    terms, tfs = (np.concatenate([r[k] for r in rows]).tolist() for k in (0, 1))
+    got, b, _ = pass_terms(np.zeros(8000), 0.0, 1, starts, terms, tfs, [r[2] for r in rows], loss)
+    assert np.allclose(got, want, rtol=1e-12, atol=1e-14) and b == pytest.approx(want_b)
+
+
 def _train(spark, data_dir, recipe):
     kept = prepare.kept_tweets(read_table(spark, data_dir, "tweets")).filter("is_train")
     return features.featurize(kept, recipe)
