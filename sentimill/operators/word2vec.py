@@ -18,11 +18,12 @@ document.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.ml.feature import StopWordsRemover, Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -40,7 +41,7 @@ MIN_COUNT = 5
 SEED = 42
 MAX_ITER = 1
 # Largest vector table (bytes, as estimated below) that is broadcast to every task.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 # Estimated bytes of one word string in the vector table, besides its vector.
 WORD_BYTES = 48
 
@@ -89,51 +90,60 @@ def table_bytes(vectors: DataFrame, vector_size: int) -> int:
     return vectors.count() * (vector_size * 8 + WORD_BYTES)
 
 
-def _lookup_means(bc_vectors, tokens_col: str, output_col: str, vector_size: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, matrix = bc_vectors.value
-        index = pd.Index(words)
-        for pdf in batches:
-            tokens = pdf.pop(tokens_col)
-            lengths = np.fromiter((0 if t is None else len(t) for t in tokens), dtype=np.int64, count=len(tokens))
-            sums = np.zeros((len(pdf), vector_size), dtype=np.float64)
-            if lengths.sum() > 0:
-                flat = np.concatenate([np.asarray(t, dtype=object) for t in tokens if t is not None and len(t)])
-                docs = np.repeat(np.arange(len(pdf)), lengths)
-                rows = index.get_indexer(flat)
-                known = rows >= 0
-                docs, rows = docs[known], rows[known]
-                if len(rows):
-                    present, starts = np.unique(docs, return_index=True)
-                    sums[present] = np.add.reduceat(matrix[rows], starts, axis=0)
-            means = sums / np.maximum(lengths, 1)[:, None]
-            pdf[output_col] = list(means)
-            yield pdf
+def mean_lookup(shared: Broadcast, vector_size: int) -> Callable[[pa.Array], np.ndarray]:
+    """A function from lists of tokens to their mean vectors, one row per list."""
+    def means(tokens: pa.Array) -> np.ndarray:
+        words, matrix = shared.value
+        lengths = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()
+        found = pc.fill_null(pc.index_in(tokens.flatten(), value_set=words), -1).to_numpy()
+        known = found >= 0
+        present, starts = np.unique(np.repeat(np.arange(len(tokens)), lengths)[known], return_index=True)
+        sums = np.zeros((len(tokens), vector_size))
+        if len(present):
+            sums[present] = np.add.reduceat(matrix[found[known]], starts, axis=0)
+        return sums / np.maximum(lengths, 1)[:, None]
+    return means
+
+
+def _lookup_means(shared: Broadcast, keys: list[str], tokens_col: str, output_col: str, vector_size: int):
+    means = mean_lookup(shared, vector_size)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.arange(batch.num_rows + 1, dtype=np.int32) * np.int32(vector_size)
+            vectors = pa.ListArray.from_arrays(starts, means(batch.column(tokens_col)).ravel())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keys), vectors], [*keys, output_col])
     return run
 
 
+def shared_vectors(vectors: DataFrame, vector_size: int) -> Broadcast:
+    """The words and their matrix, sent to every task once."""
+    table = vectors.select("word", "vector").toArrow()
+    matrix = pc.list_flatten(table["vector"]).to_numpy().reshape(-1, vector_size)
+    return vectors.sparkSession.sparkContext.broadcast((table["word"].combine_chunks(), matrix))
+
+
 def document_vectors(docs: DataFrame, tokens_col: str, vectors: DataFrame, vector_size: int,
                      output_col: str = "vector", broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-                     vectors_bytes: int | None = None) -> DataFrame:
+                     vectors_bytes: int | None = None, shared: Broadcast | None = None) -> DataFrame:
     """Replace ``tokens_col`` by the mean word vector ``output_col`` (ARRAY<DOUBLE>).
 
     Under ``broadcast_limit`` the vector table goes to every task once and each Arrow
     batch of documents is looked up with numpy: no shuffle. Beyond it, the exploded
     tokens are joined with the table on the word and summed per document; every other
     column of ``docs`` is then the grouping key and must identify a row (rows equal in
-    all of them are merged, as exact duplicates would be).
+    all of them are merged, as exact duplicates would be). Callers that look up one table
+    many times pass its ``shared`` copy.
     """
     keys = [c for c in docs.columns if c != tokens_col]
-    size = vectors_bytes if vectors_bytes is not None else table_bytes(vectors, vector_size)
-    if size <= broadcast_limit:
-        rows = vectors.collect()
-        words = [r["word"] for r in rows]
-        matrix = np.array([r["vector"] for r in rows], dtype=np.float64).reshape(len(rows), vector_size)
-        bc = docs.sparkSession.sparkContext.broadcast((words, matrix))
+    if shared is None:
+        size = vectors_bytes if vectors_bytes is not None else table_bytes(vectors, vector_size)
+        shared = shared_vectors(vectors, vector_size) if size <= broadcast_limit else None
+    if shared is not None:
         schema = T.StructType([docs.schema[c] for c in keys]
                               + [T.StructField(output_col, T.ArrayType(T.DoubleType()))])
-        return docs.select(*keys, tokens_col).mapInPandas(
-            _lookup_means(bc, tokens_col, output_col, vector_size), schema)
+        return docs.select(*keys, tokens_col).mapInArrow(
+            _lookup_means(shared, keys, tokens_col, output_col, vector_size), schema)
     table = vectors.select("word", array_to_vector("vector").alias("__vec"))
     zero = array_to_vector(F.array_repeat(F.lit(0.0), vector_size))
     words = (docs.select(*keys, F.size(tokens_col).alias("__n"), F.explode_outer(tokens_col).alias("word"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +52,15 @@ def past_vectors(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return cooccurrence.learn_vectors(word2vec.word_tokens(texts).select("words"), f"{root}/past-vectors")
 
 
-def _as_means(spark: SparkSession, data_dir: str, vectors: DataFrame) -> DataFrame:
-    """Kept tweets with their words' mean vector."""
-    kept = prepare.label_tweets(read_table(spark, data_dir, "tweets")).filter("reason IS NULL")
-    return word2vec.document_vectors(word2vec.word_tokens(kept), "words", vectors, word2vec.VECTOR_SIZE)
+def _kept_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept tweets with their words."""
+    return word2vec.word_tokens(prepare.label_tweets(read_table(spark, data_dir, "tweets")).filter("reason IS NULL"))
+
+
+def _shared(vectors: DataFrame) -> Broadcast | None:
+    """A copy of the vectors for every task, unless they are too many."""
+    size = word2vec.table_bytes(vectors, word2vec.VECTOR_SIZE)
+    return word2vec.shared_vectors(vectors, word2vec.VECTOR_SIZE) if size <= word2vec.BROADCAST_LIMIT_BYTES else None
 
 
 def word2vec_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +69,19 @@ def word2vec_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     Without training rows everything is predicted 0.
     """
     root = new_run_dir(spark, "word2vec-holdout")
-    means = _as_means(spark, data_dir, past_vectors(spark, data_dir, root))
-    rows = word2vec.freeze(spark, means.select("label", "is_train", "vector"), f"{root}/means").select(
-        "label", "is_train", array_to_vector("vector").alias("features"))
+    vectors = past_vectors(spark, data_dir, root)
+    shared = _shared(vectors)
+    # A vector takes ten times the space of the words, so the words are stored.
+    # Equal rows are merged when the vectors are too many to be shared, so each row has a key.
+    words = _kept_words(spark, data_dir).select("label", "is_train", F.monotonically_increasing_id().alias("row"), "words")
+    rows = word2vec.freeze(spark, words, f"{root}/words")
+    train, test = (word2vec.document_vectors(rows.filter(side), "words", vectors, word2vec.VECTOR_SIZE, shared=shared)
+                   .select("label", array_to_vector("vector").alias("features")) for side in ("is_train", "NOT is_train"))
     trained = {r["label"]: r["count"] for r in rows.filter("is_train").groupBy("label").count().collect()}
     if len(trained) == 2:
-        scored = LogisticRegression(maxIter=50, regParam=1e-5).fit(rows.filter("is_train")).transform(rows.filter("NOT is_train"))
+        scored = LogisticRegression(maxIter=50, regParam=1e-5).fit(train).transform(test)
     else:
-        scored = rows.filter("NOT is_train").withColumn("prediction", F.lit(max(trained, default=0)))
+        scored = test.withColumn("prediction", F.lit(max(trained, default=0)))
     majority = max(sorted(trained), key=trained.get, default=0)
     counts = scored.groupBy().agg(*(F.count_if((F.col("label") == y) & (F.col("prediction") == p)).alias(name)
                                     for name, y, p in (("tp", 1, 1), ("fp", 0, 1), ("fn", 1, 0), ("tn", 0, 0))),
@@ -85,9 +96,14 @@ def sgd_word2vec_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hinge SGD weights after one sequential pass over mean word vectors, and the vectors used."""
     root = new_run_dir(spark, "sgd-word2vec-update")
     vectors = past_vectors(spark, data_dir, root)
-    train = _as_means(spark, data_dir, vectors).filter("is_train")
-    model = sequential_update(spark, train.withColumn("features", word2vec.dense_features()), LinearModel.zeros(word2vec.VECTOR_SIZE),
-                              "hinge", [*PASS_ORDER, "label"], f"{root}/chunks")
+    train = _kept_words(spark, data_dir).filter("is_train")
+    shared, column, lookup = _shared(vectors), "words", None
+    if shared:
+        lookup = word2vec.mean_lookup(shared, word2vec.VECTOR_SIZE)
+    else:
+        train, column = word2vec.document_vectors(train, column, vectors, word2vec.VECTOR_SIZE), "vector"
+    model = sequential_update(spark, train, LinearModel.zeros(word2vec.VECTOR_SIZE), "hinge", [*PASS_ORDER, "label"],
+                              f"{root}/chunks", features_col=column, lookup=lookup)
     used = (word2vec.word_tokens(prepare.kept_tweets(read_table(spark, data_dir, "tweets")).filter("is_train"))
             .select(F.explode("words").alias("word")).distinct())
     weights = spark.createDataFrame([(None, model.weights.tolist(), float(model.intercept))],

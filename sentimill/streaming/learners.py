@@ -56,6 +56,8 @@ class Learner:
     name = "learner"
     kind = ""
     arrays = 2
+    #: Batches are read one after another. Their rows are cached in order, so that each step skips all others.
+    one_by_one = False
 
     def __init__(self, recipe: str = "bigram", width: int = DEFAULT_WIDTH, classes: dict | None = None):
         self.recipe = recipe
@@ -120,6 +122,8 @@ class NaiveBayesLearner(Learner):
 class LinearLearner(Learner):
     """Logistic or hinge SGD, or passive-aggressive, with per-batch parameter mixing."""
 
+    one_by_one = True
+
     def __init__(self, loss: str = "log", alpha: float = ALPHA, shards: int = SHARDS, **kw):
         super().__init__(**kw)
         self.loss = loss
@@ -132,6 +136,10 @@ class LinearLearner(Learner):
         return {"loss": self.loss, "alpha": self.alpha, "steps": self._steps.get(version),
                 "shards": self.shards}
 
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        """The last step to a row's ``features``, done each time that a part of the cached rows is used."""
+        return rows
+
     def _load(self, store, version) -> LinearModel:
         if version is None:
             return LinearModel.zeros(self.width)
@@ -151,31 +159,36 @@ class LinearLearner(Learner):
         train = rows.filter("is_train")
         frames = []
         for b in batch_ids:
-            model = mixed_update(spark, train.filter(F.col("batch_id") == b), model, self.loss,
+            model = mixed_update(spark, self.vectorize(train.filter(F.col("batch_id") == b)), model, self.loss,
                                  ORDER_COLS, KEY_COLS, self.shards, self.alpha)
             self._steps[b] = model.steps
             frames.append(model.state_frame(b))
         store.write_states(state_table(spark, pd.concat(frames, ignore_index=True).itertuples(index=False)))
-        scored = score_linear_versioned(rows.filter(~F.col("is_train")), store.load_states(batch_ids), self.width)
+        scored = score_linear_versioned(self.vectorize(rows.filter(~F.col("is_train"))), store.load_states(batch_ids), self.width)
         return segment_counts(scored, trained_rows(rows))
 
 
 class EmbeddingLinearLearner(LinearLearner):
     """A linear learner on frozen mean word vectors instead of hashed term counts.
 
-    ``vectors`` is a written word-vector table; the model width is the vector size.
+    ``vectors`` is a written word-vector table; the model width is the vector size. Rows are cached
+    with their words, which take a small part of the space of their vectors.
     """
 
     def __init__(self, vectors: DataFrame, vector_size: int, vectors_bytes: int | None = None, **kw):
         super().__init__(recipe="word2vec", width=vector_size, **kw)
         self.vectors = vectors
         self.vectors_bytes = vectors_bytes
+        small = vectors_bytes is not None and vectors_bytes <= word2vec.BROADCAST_LIMIT_BYTES
+        self.shared = word2vec.shared_vectors(vectors, vector_size) if small else None
         self.name = f"{self.name}_word2vec"
 
     def featurize(self, kept: DataFrame) -> DataFrame:
-        words = word2vec.word_tokens(kept, "text", "__words")
-        docs = word2vec.document_vectors(words, "__words", self.vectors, self.width, "__vector",
-                                         vectors_bytes=self.vectors_bytes)
+        return word2vec.word_tokens(kept, "text", "__words")
+
+    def vectorize(self, rows):
+        docs = word2vec.document_vectors(rows, "__words", self.vectors, self.width, "__vector",
+                                         vectors_bytes=self.vectors_bytes, shared=self.shared)
         return docs.withColumn("features", word2vec.dense_features("__vector")).drop("__vector")
 
 
@@ -198,6 +211,7 @@ class KMeansLearner(Learner):
     """Mini-batch k-means; the cluster number is taken as the prediction."""
 
     name = "minibatch_kmeans"
+    one_by_one = True
 
     def __init__(self, initial: Centres, **kw):
         super().__init__(**kw)

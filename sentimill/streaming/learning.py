@@ -56,6 +56,8 @@ def process_rows(spark: SparkSession, labelled: DataFrame, learner, store: Model
     pending = store.batches_of(later)
     for segment in _chunks(pending, segment_batches or learner.segment_batches):
         rows = store.staged_rows(kept & F.col("batch_id").between(segment[0], segment[-1]) & learner.rows_to_read(touched))
+        if learner.one_by_one:
+            rows = rows.sortWithinPartitions("batch_id")
         feats = learner.featurize(rows).persist()
         try:
             counts = learner.advance(spark, store, current, feats, segment, touched)

@@ -10,6 +10,7 @@ from sentimill.operators import cooccurrence, prepare, word2vec
 from sentimill.plans import comparison_jobs, word2vec_jobs
 from sentimill.plans.naive_bayes_jobs import nb_one_shot_holdout
 from sentimill.sources.tables import read_table
+from sentimill.streaming.learners import EmbeddingLinearLearner
 from tests.test_deliveries import deliver
 
 
@@ -76,3 +77,21 @@ def test_comparison_without_tweets(spark, tiny, tmp_path):
     deliver(read_table(spark, tiny, "tweets").filter("false"), str(tmp_path), "tweets", "nothing")
     rows = comparison_jobs.classifier_comparison(spark, str(tmp_path)).collect()
     assert len(rows) == 5 and all(r["n_test"] == 0 and r["accuracy"] is None for r in rows)
+
+
+def test_sums_of_vectors_do_not_sort(spark, tmp_path, monkeypatch):
+    seen = []
+    times = cooccurrence._times
+    monkeypatch.setattr(cooccurrence, "_times", lambda *a: seen.append(int(spark.conf.get(cooccurrence.SUMS))) or times(*a))
+    before = spark.conf.get(cooccurrence.SUMS)
+    cooccurrence.learn_vectors(spark.createDataFrame([(["a", "b"],)] * 5, "words array<string>"), str(tmp_path), width=4)
+    assert len(seen) == 3 and min(seen) >= 1 << 20
+    assert spark.conf.get(cooccurrence.SUMS) == before
+
+
+def test_word_vector_stream_caches_words_alone(spark):
+    vectors = spark.createDataFrame([("good", [1.0, 0.0])], "word string, vector array<double>")
+    learner = EmbeddingLinearLearner(vectors, 2, vectors_bytes=100)
+    cached = learner.featurize(spark.createDataFrame([(1, "good day")], "row_id int, text string"))
+    assert cached.columns == ["row_id", "text", "__words"]
+    assert [tuple(f) for f in learner.vectorize(cached).first()["features"]] == [(0, 0.5), (1, 0.0)]
