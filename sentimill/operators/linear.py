@@ -198,7 +198,7 @@ _RESULT_SCHEMA = T.StructType([
 def _chunk_trainer(bc_weights, intercept: float, steps: int, loss: str, alpha: float, lookup=None):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w, b, t, n = bc_weights.value, intercept, steps, 0
-        for batch in batches:
+        for batch in _unpacked(batches):
             ys = np.where(batch.column("label").to_numpy() == 1, 1.0, -1.0)
             values = batch.column("__v")
             if "__b" in batch.schema.names:
@@ -214,6 +214,21 @@ def _chunk_trainer(bc_weights, intercept: float, steps: int, loss: str, alpha: f
     return train
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of rows as one numbered row, so that a sorted chunk can be read back in order without sorting its rows."""
+    for block, batch in enumerate(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as stream:
+            stream.write_batch(batch)
+        yield pa.RecordBatch.from_pydict({"block": [block], "rows": [sink.getvalue().to_pybytes()]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in batch.column("rows"):
+            yield from pa.ipc.open_stream(rows.as_buffer())
+
+
 def _prepared(rows: DataFrame, order_cols: list[str], features_col: str) -> DataFrame:
     features = F.col(features_col)
     if isinstance(rows.schema[features_col].dataType.elementType, T.StructType):
@@ -279,28 +294,30 @@ def sequential_update(spark: SparkSession, rows: DataFrame, model: LinearModel,
                       lookup: Callable[[pa.Array], np.ndarray] | None = None) -> LinearModel:
     """The exact single pass over ``rows`` in ``order_cols`` order.
 
-    Rows are range-partitioned into contiguous chunks of at most about ``chunk_rows``
-    and written once to ``work_dir`` (cutting lineage and fixing the chunks); the
-    chunks are then passed over one after another, each in one task. ``features_col`` has
-    hashed terms or dense vectors, or anything that ``lookup`` turns into dense vectors, a
-    batch at a time, so that these need not be stored.
+    Rows are written once to ``work_dir``, then range-partitioned into contiguous chunks of
+    at most about ``chunk_rows``, which are sorted side by side and written as blocks of rows.
+    The chunks are then passed over one after another, each in one task that does nothing
+    else. ``features_col`` has hashed terms or dense vectors, or anything that ``lookup``
+    turns into dense vectors, a batch at a time, so that these need not be stored.
     """
-    n = rows.count()
+    prepared = _prepared(rows, order_cols, features_col)
+    used = [c for c in ("label", "__b", "__v") if c in prepared.columns]
+    # Counting the rows and finding the chunks' bounds would each compute them anew.
+    prepared.write.mode("overwrite").parquet(f"{work_dir}/rows")
+    stored = spark.read.schema(prepared.schema).parquet(f"{work_dir}/rows")
+    n = stored.count()
     if n == 0:
         return model
     chunks = max(1, math.ceil(n / chunk_rows))
-    prepared = _prepared(rows, order_cols, features_col)
-    (prepared.repartitionByRange(chunks, *[F.col(c).asc_nulls_first() for c in order_cols])
-     .withColumn("__chunk", F.spark_partition_id())
-     .write.mode("overwrite").partitionBy("__chunk").parquet(work_dir))
-    stored = spark.read.parquet(work_dir)
-    present = sorted(r["__chunk"] for r in stored.select("__chunk").distinct().collect())
-    for chunk in present:
-        part = stored.filter(F.col("__chunk") == chunk)
-        used = [c for c in ("label", "__b", "__v") if c in part.columns]
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    (stored.repartitionByRange(chunks, *order).sortWithinPartitions(*order).select(*used)
+     .mapInArrow(_packed, "block bigint, rows binary").withColumn("chunk", F.spark_partition_id())
+     .write.mode("overwrite").partitionBy("chunk").parquet(f"{work_dir}/blocks"))
+    blocks = spark.read.schema("block bigint, rows binary, chunk int").parquet(f"{work_dir}/blocks")
+    for chunk in sorted(r["chunk"] for r in blocks.select("chunk").distinct().collect()):
         bc = spark.sparkContext.broadcast(model.weights)
         try:
-            r = (part.coalesce(1).sortWithinPartitions(*order_cols).select(*used)
+            r = (blocks.filter(F.col("chunk") == chunk).coalesce(1).sortWithinPartitions("block").select("rows")
                  .mapInArrow(_chunk_trainer(bc, model.intercept, model.steps, loss, alpha, lookup), _RESULT_SCHEMA).first())
         finally:
             bc.unpersist()

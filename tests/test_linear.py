@@ -100,6 +100,26 @@ def test_chunked_pass_equals_one_chunk(spark, tiny, tmp_path):
     assert one.intercept == pytest.approx(many.intercept)
 
 
+@pytest.fixture
+def counted_rows(spark):
+    """Rows of one term each, and how often one of them was computed."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def term(k):
+        computed.add(1)
+        return [(k % 7, 1)]
+    features_of = F.udf(term, "array<struct<bucket int, tf bigint>>")
+    return spark.range(1000).select("id", (F.col("id") % 2).cast("int").alias("label"), features_of("id").alias("features")), computed
+
+
+def test_rows_of_a_sequential_pass_are_computed_once(spark, tmp_path, counted_rows):
+    rows, computed = counted_rows
+    got = sequential_update(spark, rows, LinearModel.zeros(8), "hinge", ["id"], str(tmp_path), chunk_rows=300)
+    want_w, want_b = naive_pass([([k % 7], [1.0], 2.0 * (k % 2) - 1) for k in range(1000)], "hinge", width=8)
+    assert computed.value == 1000
+    assert np.allclose(got.weights, want_w, rtol=1e-9) and got.intercept == pytest.approx(want_b)
+
+
 def _dense(row):
     return (np.array([f["bucket"] for f in row["features"]], dtype=int),
             np.array([f["tf"] for f in row["features"]], dtype=float), 1.0 if row["label"] == 1 else -1.0)
