@@ -168,7 +168,8 @@ def pass_terms(weights: np.ndarray, intercept: float, steps: int, starts: list[i
     Row k has the terms from ``starts[k]`` up to ``starts[k + 1]``.
     """
     v = np.array(weights, dtype=np.float64, copy=True)
-    w, b, t, t0 = memoryview(v), float(intercept), int(steps), t0_for(alpha)
+    # Without a shrink of all weights a list serves, whose numbers are read and set faster.
+    w, b, t, t0 = v.tolist() if loss == "pa" else memoryview(v), float(intercept), int(steps), t0_for(alpha)
     for start, end, y in zip(starts, starts[1:], ys):
         idx, val = buckets[start:end], tfs[start:end]
         p = sum(map(mul, map(w.__getitem__, idx), val)) + b
@@ -184,10 +185,11 @@ def pass_terms(weights: np.ndarray, intercept: float, steps: int, starts: list[i
             for i, x in zip(idx, val):
                 w[i] += step * x
             b += step
-    return v, b, t
+    return np.array(w), b, t
 
 
 _RESULT_SCHEMA = T.StructType([
+    T.StructField("shard", T.IntegerType()),
     T.StructField("weights", T.ArrayType(T.DoubleType())),
     T.StructField("intercept", T.DoubleType()),
     T.StructField("steps", T.LongType()),
@@ -195,10 +197,10 @@ _RESULT_SCHEMA = T.StructType([
 ])
 
 
-def _chunk_trainer(bc_weights, intercept: float, steps: int, loss: str, alpha: float, lookup=None):
+def _trainer(bc_weights, intercept: float, steps: int, loss: str, alpha: float, lookup=None):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w, b, t, n = bc_weights.value, intercept, steps, 0
-        for batch in _unpacked(batches):
+        for batch in batches:
             ys = np.where(batch.column("label").to_numpy() == 1, 1.0, -1.0)
             values = batch.column("__v")
             if "__b" in batch.schema.names:
@@ -210,7 +212,9 @@ def _chunk_trainer(bc_weights, intercept: float, steps: int, loss: str, alpha: f
                 w, b, t = pass_rows(w, b, t, repeat(np.arange(len(w))), rows, ys, loss, alpha, exact=True)
             n += batch.num_rows
         if n:
-            yield pa.RecordBatch.from_pydict({"weights": [w.tolist()], "intercept": [float(b)], "steps": [int(t)], "n": [n]})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([TaskContext.get().partitionId()], pa.int32()), *map(pa.array, ([w.tolist()], [float(b)], [int(t)], [n]))],
+                ["shard", "weights", "intercept", "steps", "n"])
     return train
 
 
@@ -238,42 +242,28 @@ def _prepared(rows: DataFrame, order_cols: list[str], features_col: str) -> Data
     return rows.select(*(c for c in order_cols if c != "label"), "label", *values)
 
 
-def _shard_trainer(bc_weights, intercept: float, steps: int, loss: str, alpha: float):
-    def train(batches):
-        w, b, t, n = bc_weights.value, intercept, steps, 0
-        for pdf in batches:
-            ys = np.where(pdf["label"].to_numpy() == 1, 1.0, -1.0)
-            w, b, t = pass_rows(w, b, t, pdf["__b"], pdf["__v"], ys, loss, alpha)
-            n += len(pdf)
-        if n:
-            yield pd.DataFrame({"shard": [TaskContext.get().partitionId()], "weights": [w.tolist()],
-                                "intercept": [float(b)], "steps": [int(t)], "n": [n]})
-    return train
-
-
 def mixed_update(spark: SparkSession, rows: DataFrame, model: LinearModel, loss: str,
                  order_cols: list[str], key_cols: list[str], shards: int = SHARDS, alpha: float = ALPHA,
-                 features_col: str = "features", shard_seed: int = 17) -> LinearModel:
+                 features_col: str = "features", shard_seed: int = 17,
+                 lookup: Callable[[pa.Array], np.ndarray] | None = None) -> LinearModel:
     """One pass of a batch with parameter mixing over hash shards; returns the new model.
 
-    Without rows the model stays as it is.
+    Without rows the model stays as it is. ``features_col`` and ``lookup`` are those of
+    :func:`sequential_update`; what ``lookup`` makes of the features is not shuffled.
     """
     bc = spark.sparkContext.broadcast(model.weights)
     try:
         shard = F.pmod(F.xxhash64(F.lit(shard_seed), *[F.col(c) for c in key_cols]), F.lit(shards)).cast("int")
         prepared = _prepared(rows.withColumn("__shard", shard), order_cols + ["__shard"], features_col)
         results = (prepared.repartitionById(shards, F.col("__shard")).sortWithinPartitions(*order_cols)
-                   .select("label", "__b", "__v")
-                   .mapInPandas(_shard_trainer(bc, model.intercept, model.steps, loss, alpha), _SHARD_SCHEMA)
+                   .select(*(c for c in ("label", "__b", "__v") if c in prepared.columns))
+                   .mapInArrow(_trainer(bc, model.intercept, model.steps, loss, alpha, lookup), _RESULT_SCHEMA)
                    .collect())
     finally:
         bc.unpersist()
     return _average(sorted(results, key=lambda r: r["shard"]), model)
 
 
-_SHARD_SCHEMA = T.StructType([T.StructField("shard", T.IntegerType()), *_RESULT_SCHEMA.fields])
-
-
 def _average(results, model: LinearModel) -> LinearModel:
     if not results:
         return model
@@ -316,9 +306,10 @@ def sequential_update(spark: SparkSession, rows: DataFrame, model: LinearModel,
     blocks = spark.read.schema("block bigint, rows binary, chunk int").parquet(f"{work_dir}/blocks")
     for chunk in sorted(r["chunk"] for r in blocks.select("chunk").distinct().collect()):
         bc = spark.sparkContext.broadcast(model.weights)
+        train = _trainer(bc, model.intercept, model.steps, loss, alpha, lookup)
         try:
             r = (blocks.filter(F.col("chunk") == chunk).coalesce(1).sortWithinPartitions("block").select("rows")
-                 .mapInArrow(_chunk_trainer(bc, model.intercept, model.steps, loss, alpha, lookup), _RESULT_SCHEMA).first())
+                 .mapInArrow(lambda packed: train(_unpacked(packed)), _RESULT_SCHEMA).first())
         finally:
             bc.unpersist()
         model = LinearModel(np.asarray(r["weights"], dtype=np.float64), float(r["intercept"]), int(r["steps"]))

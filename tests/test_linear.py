@@ -112,10 +112,11 @@ def counted_rows(spark):
     return spark.range(1000).select("id", (F.col("id") % 2).cast("int").alias("label"), features_of("id").alias("features")), computed
 
 
-def test_rows_of_a_sequential_pass_are_computed_once(spark, tmp_path, counted_rows):
+@pytest.mark.parametrize("loss", ["hinge", "pa"])
+def test_rows_of_a_sequential_pass_are_computed_once(spark, tmp_path, counted_rows, loss):
     rows, computed = counted_rows
-    got = sequential_update(spark, rows, LinearModel.zeros(8), "hinge", ["id"], str(tmp_path), chunk_rows=300)
-    want_w, want_b = naive_pass([([k % 7], [1.0], 2.0 * (k % 2) - 1) for k in range(1000)], "hinge", width=8)
+    got = sequential_update(spark, rows, LinearModel.zeros(8), loss, ["id"], str(tmp_path), chunk_rows=300)
+    want_w, want_b = naive_pass([([k % 7], [1.0], 2.0 * (k % 2) - 1) for k in range(1000)], loss, width=8)
     assert computed.value == 1000
     assert np.allclose(got.weights, want_w, rtol=1e-9) and got.intercept == pytest.approx(want_b)
 
