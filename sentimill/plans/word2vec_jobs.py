@@ -104,7 +104,9 @@ def sgd_word2vec_update(spark: SparkSession, data_dir: str) -> DataFrame:
         train, column = word2vec.document_vectors(train, column, vectors, word2vec.VECTOR_SIZE), "vector"
     model = sequential_update(spark, train, LinearModel.zeros(word2vec.VECTOR_SIZE), "hinge", [*PASS_ORDER, "label"],
                               f"{root}/chunks", features_col=column, lookup=lookup)
-    used = (word2vec.word_tokens(prepare.kept_tweets(read_table(spark, data_dir, "tweets")).filter("is_train"))
+    # Copies of a row add no words.
+    texts = prepare.label_tweets(read_table(spark, data_dir, "tweets"), dedupe=False).filter("reason IS NULL AND is_train")
+    used = (word2vec.word_tokens(texts)
             .select(F.explode("words").alias("word")).distinct())
     weights = spark.createDataFrame([(None, model.weights.tolist(), float(model.intercept))],
                                     "word string, vector array<double>, intercept double")
