@@ -140,6 +140,10 @@ class LinearLearner(Learner):
         """The last step to a row's ``features``, done each time that a part of the cached rows is used."""
         return rows
 
+    def update(self, spark: SparkSession, rows: DataFrame, model: LinearModel) -> LinearModel:
+        """The model after one batch of cached training rows."""
+        return mixed_update(spark, self.vectorize(rows), model, self.loss, ORDER_COLS, KEY_COLS, self.shards, self.alpha)
+
     def _load(self, store, version) -> LinearModel:
         if version is None:
             return LinearModel.zeros(self.width)
@@ -159,8 +163,7 @@ class LinearLearner(Learner):
         train = rows.filter("is_train")
         frames = []
         for b in batch_ids:
-            model = mixed_update(spark, self.vectorize(train.filter(F.col("batch_id") == b)), model, self.loss,
-                                 ORDER_COLS, KEY_COLS, self.shards, self.alpha)
+            model = self.update(spark, train.filter(F.col("batch_id") == b), model)
             self._steps[b] = model.steps
             frames.append(model.state_frame(b))
         store.write_states(state_table(spark, pd.concat(frames, ignore_index=True).itertuples(index=False)))
@@ -191,6 +194,13 @@ class EmbeddingLinearLearner(LinearLearner):
                                          vectors_bytes=self.vectors_bytes, shared=self.shared)
         return docs.withColumn("features", word2vec.dense_features("__vector")).drop("__vector")
 
+    def update(self, spark, rows, model):
+        if self.shared is None:
+            return super().update(spark, rows, model)
+        # Words are shuffled to the shards, and each shard looks their vectors up.
+        return mixed_update(spark, rows, model, self.loss, ORDER_COLS, KEY_COLS, self.shards, self.alpha, "__words",
+                            lookup=word2vec.mean_lookup(self.shared, self.width))
+
 
 def _arrays(states: DataFrame, width: int) -> DataFrame:
     """Store rows as one array per version and slot, with the value of the null bucket apart."""

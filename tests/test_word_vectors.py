@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentimill.operators import cooccurrence, prepare, word2vec
+from sentimill.operators.linear import LinearModel
 from sentimill.plans import comparison_jobs, word2vec_jobs
 from sentimill.plans.naive_bayes_jobs import nb_one_shot_holdout
 from sentimill.sources.tables import read_table
-from sentimill.streaming.learners import EmbeddingLinearLearner
+from sentimill.streaming.learners import EmbeddingLinearLearner, LinearLearner
 from tests.test_deliveries import deliver
 
 
@@ -95,3 +96,23 @@ def test_word_vector_stream_caches_words_alone(spark):
     cached = learner.featurize(spark.createDataFrame([(1, "good day")], "row_id int, text string"))
     assert cached.columns == ["row_id", "text", "__words"]
     assert [tuple(f) for f in learner.vectorize(cached).first()["features"]] == [(0, 0.5), (1, 0.0)]
+
+
+def test_products_are_the_same_with_shared_vectors(spark):
+    vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [0.5, -1.0])], "word string, vector array<double>")
+    pairs = spark.createDataFrame([("a", "a", 1.0), ("a", "b", 2.0), ("b", "a", 2.0), ("b", "other", 7.0), ("c", "other", 1.0)],
+                                  "word string, other string, weight double").coalesce(1)
+    products = lambda *shared: {r["word"]: r["vector"] for r in cooccurrence._times(pairs, vectors, *shared).collect()}
+    assert products(word2vec.shared_vectors(vectors, 2)) == products() == {"a": [2.0, 0.0], "b": [2.0, 4.0]}
+
+
+def test_shards_look_word_vectors_up(spark):
+    vectors = spark.createDataFrame([("good", [1.0, 0.0]), ("bad", [0.0, 1.0])], "word string, vector array<double>")
+    learner = EmbeddingLinearLearner(vectors, 2, vectors_bytes=100, loss="hinge")
+    rows = spark.range(60).selectExpr("id AS row_id", "id AS row_hash", "id AS received_at", "CAST(id % 2 AS int) AS label",
+                                      "IF(id % 2 = 1, 'good day', 'bad') AS text")
+    cached, start = learner.featurize(rows), LinearModel.zeros(2)
+    want = LinearLearner.update(learner, spark, cached, start)
+    got = learner.update(spark, cached, start)
+    assert got.weights == pytest.approx(want.weights) and got.intercept == pytest.approx(want.intercept) and got.steps == want.steps
+    assert got.weights[0] > got.weights[1]
