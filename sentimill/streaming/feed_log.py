@@ -3,19 +3,27 @@
 Spark's own socket source forgets what it has handed over. Here a receiver writes every line with its offset
 before anything else reads it, and streams read the log's files. Each file's folder is named by its first
 offset: a receiver that starts again goes on after the last line written, and a part that had not been
-finished is replaced.
+finished is replaced. A feed that comes in shards is received by Spark's tasks, side by side.
 """
 
 from __future__ import annotations
 
 import socket
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
+from itertools import chain
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.sources.paths import path_exists
 
+# Shards of a feed are received in Python workers; ship this module's code with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SCHEMA = "line_offset bigint, value string"
 #: A part of the log is written once it has this many bytes, or when the socket has been silent for a while.
 PART_BYTES = 8 << 20
@@ -73,6 +81,29 @@ class FeedLog:
             offset += len(lines)
         return offset - start
 
+    def receive_shards(self, shards: DataFrame, connect: Callable[[Iterator[pa.RecordBatch]], AbstractContextManager[socket.socket]],
+                       **options) -> int:
+        """Log the shards of a feed where the tasks are, so that no line passes through the driver; returns the number of lines.
+
+        Each partition of ``shards`` is one shard: ``connect`` turns its rows into a connected socket, and their
+        column ``start`` is the number of lines in the shards before it. All shards are logged, or none.
+        """
+        first = self.next_offset()
+
+        def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batches = (batch for batch in batches if batch.num_rows)
+            for head in batches:
+                offset = first + head.column("start")[0].as_py()
+                with connect(chain([head], batches)) as feed:
+                    for lines in received_parts(feed, **options):
+                        end = offset + len(lines)
+                        yield pa.RecordBatch.from_pydict({"line_offset": range(offset, end), "value": lines, "start": [offset] * len(lines)})
+                        offset = end
+
+        logged = shards.mapInArrow(receive, f"{SCHEMA}, start bigint")
+        logged.write.mode("append").partitionBy("start").parquet(self.path)
+        return self.next_offset() - first
+
     def stream(self, parts_per_trigger: int = 100) -> DataFrame:
         """The log as a stream of ``(line_offset, value)``; its checkpoint remembers what was read."""
         return (self.spark.readStream.schema(f"{SCHEMA}, start bigint").option("maxFilesPerTrigger", parts_per_trigger)

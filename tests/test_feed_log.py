@@ -3,6 +3,9 @@
 import random
 import socket
 import threading
+from contextlib import contextmanager
+
+from pyspark.sql import functions as F
 
 from sentimill.streaming.feed_log import FeedLog, received_parts
 
@@ -54,3 +57,23 @@ def test_a_log_goes_on_where_it_stopped_and_replays(spark, tmp_path):
     run()
     assert sorted(seen) == [(0, "one"), (1, "two"), (2, "three"), (3, "é")]
     assert sorted(map(tuple, log.replay(1).collect())) == sorted(seen)[1:]
+
+
+@contextmanager
+def connected(batches):
+    near, far = socket.socketpair()
+    with near:
+        with far:
+            far.sendall("".join(f"{value}\n" for batch in batches for value in batch.column("value").to_pylist()).encode())
+        yield near
+
+
+def test_shards_are_received_by_tasks(spark, tmp_path):
+    log = FeedLog(spark, str(tmp_path / "log"))
+    # Made-up lines: shard k has the numbers from 10 k on, two of them in one value.
+    rows = spark.range(4).select((F.col("id") * 10).alias("start"), F.explode(F.sequence(F.col("id") * 10, F.col("id") * 10 + 8)).alias("n"))
+    values = rows.select("start", F.when(F.col("n") % 10 == 8, F.concat_ws("\n", "n", F.col("n") + 1)).otherwise(F.col("n").cast("string")).alias("value"))
+    shards = values.repartitionById(5, (F.col("start") / 10).cast("int")).sortWithinPartitions(F.split("value", "\n")[0].cast("int"))
+    for turn in range(2):
+        assert log.receive_shards(shards, connected, part_bytes=6) == 40
+        assert sorted(map(tuple, log.replay(40 * turn).collect())) == [(40 * turn + k, str(k)) for k in range(40)]
