@@ -53,6 +53,23 @@ def featurize(df: DataFrame, recipe: str = "bigram", text_col: str = "text",
     return out.drop("__terms")
 
 
+def featurize_all(df: DataFrame, wanted: dict[str, tuple[str, int]], text_col: str = "text") -> DataFrame:
+    """Add a column of hashed term counts for each (recipe, width); texts are cut into tokens once for all that clean them alike."""
+    tokens, terms = {}, {}
+    for recipe in dict.fromkeys(recipe for recipe, _ in wanted.values()):
+        clean = recipe != "raw_bigram"
+        if clean not in tokens:
+            tokens[clean] = f"__tokens_{len(tokens)}"
+            df = filtered_tokens(df, text_col, tokens[clean], clean=clean)
+        terms[recipe] = tokens[clean]
+        if recipe != "unigram":
+            terms[recipe] = f"__terms_{recipe}"
+            df = text.bigrams(df, tokens[clean], terms[recipe])
+    for column, (recipe, width) in wanted.items():
+        df = hashing.hashed_counts(df, terms[recipe], column, width)
+    return df.drop(*tokens.values(), *terms.values())
+
+
 def presence(features_col: str = "features"):
     """The features as bucket presence (tf = 1) for Bernoulli models."""
     return F.transform(F.col(features_col), lambda f: F.struct(

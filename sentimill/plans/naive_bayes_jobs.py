@@ -84,10 +84,8 @@ def _compared(spark: SparkSession, data_dir: str, key: str, key_type: str, varia
 
     Tweets are read and cleaned once: the features of all variants are stored side by side.
     """
-    feats = _kept(spark, data_dir)
     columns = {value: f"features_{k}" for k, value in enumerate(variants)}
-    for value, (recipe, width) in variants.items():
-        feats = features.featurize(feats, recipe, width=width, output_col=columns[value])
+    feats = features.featurize_all(_kept(spark, data_dir), {columns[value]: variant for value, variant in variants.items()})
     stored = freeze(spark, feats.select("label", "is_train", *columns.values()), f"{new_run_dir(spark, 'holdouts')}/features")
     parts = [_holdout_counts_of(stored, columns[value], width).withColumn(key, F.lit(value).cast(key_type))
              for value, (_, width) in variants.items()]

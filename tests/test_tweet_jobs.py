@@ -110,3 +110,15 @@ def test_term_counts_start_with_the_longest_texts(spark, tiny):
     for r in rows.collect():
         lengths.setdefault(r["part"], []).append(r["n"])
     assert lengths and all(n == sorted(n, reverse=True) for n in lengths.values())
+
+
+def test_features_of_all_recipes_cut_texts_once(spark, capsys):
+    texts = spark.createDataFrame([("The @cat sat - on a Mat ",), ("",), (None,), ("one",)], "text string")
+    wanted = {"a": ("bigram", 50), "b": ("bigram", 8000), "c": ("unigram", 50), "d": ("raw_bigram", 50)}
+    together = features.featurize_all(texts, wanted)
+    assert together.columns == ["text", *wanted]
+    for column, (recipe, width) in wanted.items():
+        alone = features.featurize(texts, recipe, width=width).select("text", "features")
+        assert sorted(map(str, together.select("text", F.col(column).alias("features")).collect())) == sorted(map(str, alone.collect()))
+    together.select("a", "b", "c").explain()
+    assert capsys.readouterr().out.count("regexp_replace") == 1
