@@ -53,7 +53,7 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     Both kinds of features are computed once and stored. All classifiers score a test row in one scan.
     """
     kept = prepare.kept_tweets(read_table(spark, data_dir, "tweets"))
-    both = features.featurize(features.featurize(kept, "bigram", output_col="bigram"), "unigram", output_col="unigram")
+    both = features.featurize_all(kept, {recipe: (recipe, DEFAULT_WIDTH) for recipe in ("bigram", "unigram")})
     order = F.xxhash64("tweet_id", "received_at", "text", "target")
     rows = freeze(spark, both.select(order.alias("order"), "label", "is_train", "bigram", "unigram"),
                   f"{new_run_dir(spark, 'comparison')}/features")
