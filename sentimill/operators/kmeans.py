@@ -15,14 +15,23 @@ uniform ``u``, which is one distributed aggregate per centre.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.functions.constants import double_array, sparse_dot, sparse_norm2
 
+# Sums are made in Python workers; ship this module's code with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DIST_DECIMALS = 9
 
 
@@ -72,19 +81,53 @@ class Centres:
             rows.append((k, None, float(self.sizes[k])))
         return rows
 
+    def state_frame(self, version: int) -> pd.DataFrame:
+        """The same rows for one version, as a frame."""
+        frames = []
+        for k in self.clusters:
+            nz = np.flatnonzero(self.coords[k])
+            frames.append(pd.DataFrame({"version": version, "slot": k, "bucket": [*nz.astype(float), np.nan],
+                                        "value": [*self.coords[k][nz], float(self.sizes[k])]}))
+        return pd.concat(frames, ignore_index=True)
+
+
+_SUMS = "cluster int, bucket int, s bigint"
+
+
+def _sums_of_nearest(centres: Centres):
+    """A function from Arrow batches of features to sums by nearest centre and bucket; bucket null counts the rows."""
+    clusters, coords = centres.clusters, np.stack([centres.coords[k] for k in centres.clusters])
+    norms, width, decimals = [float(np.dot(c, c)) for c in coords], coords.shape[1], DIST_DECIMALS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, counts = np.zeros(coords.shape), np.zeros(len(clusters), dtype=np.int64)
+        for batch in batches:
+            lists, n = batch.column(0), batch.num_rows
+            row, terms = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
+            bucket, tf = terms.field("bucket").to_numpy(), terms.field("tf").to_numpy().astype(float)
+            own = np.bincount(row, tf * tf, n)
+            distances = [norm + own - 2.0 * np.bincount(row, tf * c[bucket], n) for norm, c in zip(norms, coords)]
+            # The first of equal distances is that of the lower cluster.
+            nearest = np.argmin(np.round(distances, decimals), axis=0)
+            counts += np.bincount(nearest, minlength=len(clusters))
+            sums += np.bincount(nearest[row] * width + bucket, tf, sums.size).reshape(sums.shape)
+        k, j = np.nonzero(sums)
+        which, names = np.flatnonzero(counts), np.array(clusters)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate([names[k], names[which]]), pa.int32()),
+            pa.array([*j.tolist(), *[None] * len(which)], pa.int32()),
+            pa.array(np.concatenate([sums[k, j].astype(np.int64), counts[which]]), pa.int64())], ["cluster", "bucket", "s"])
+    return run
+
 
 def batch_sums(rows: DataFrame, centres: Centres, features_col: str = "features"):
     """Assign rows to ``centres`` and return per-cluster bucket sums and row counts.
 
-    The result is bounded by clusters x width, so it is collected.
+    The centres travel with the function that the tasks run, so the plan stays small. The result is
+    bounded by clusters x width, so it is collected.
     """
-    assigned = rows.select(centres.assign(F.col(features_col)).alias("cluster"), features_col)
-    # One aggregate: bucket sums, plus a null-bucket row per cluster counting its rows.
-    marker = F.array(F.struct(F.lit(None).cast("int").alias("bucket"), F.lit(1).cast("bigint").alias("tf")))
-    marked = (assigned.select("cluster", F.explode_outer(F.concat(F.col(features_col), marker)).alias("f"))
-              .filter(F.col("f").isNotNull()))
-    totals = (marked.groupBy("cluster", F.col("f.bucket").alias("bucket"))
-              .agg(F.sum("f.tf").alias("s")).collect())
+    totals = (rows.select(features_col).mapInArrow(_sums_of_nearest(centres), _SUMS)
+              .groupBy("cluster", "bucket").agg(F.sum("s").alias("s")).collect())
     sums: dict[int, dict[int, float]] = {}
     counts: dict[int, int] = {}
     for r in totals:

@@ -10,6 +10,7 @@ Layout under a run's root folder (any Hadoop file system path):
 - ``metrics/batch_id=<b>/``: one metrics row per batch, keyed by run and batch;
 - ``counts/batch_id=<b>/``: what a naive Bayes model counted in one batch;
 - ``rows/batch_id=<b>/epoch=<e>/``: the labelled rows of every delivery, by day batch;
+- ``features/``: rows of the batches that are being learned, deleted afterwards;
 - ``best/``: the best version so far; ``rejects/batch_id=<b>/``: excluded rows with a reason.
 
 Writes use dynamic partition overwrite, so rewriting a version or batch replaces it
@@ -19,6 +20,9 @@ rather than duplicating it, which makes replays after a failure harmless.
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,6 +51,9 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+FEATURE_FILE_ROWS = 50_000
+
+
 def _overwrite_partitions(df: DataFrame, path: str, *keys: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
@@ -241,6 +248,18 @@ class ModelStore:
         return (self._staged().filter(condition).drop("epoch").dropDuplicates()
                 .withColumn("batch_id", F.col("batch_id").cast("bigint")))
 
+    @contextmanager
+    def features_by_batch(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Rows that are read one batch at a time: written by day batch, and deleted after use."""
+        path = f"{self.root}/features/{uuid.uuid4().hex}"
+        # A large day gets several files, so that many tasks read it.
+        (rows.hint("rebalance", "batch_id").write.option("maxRecordsPerFile", FEATURE_FILE_ROWS)
+         .partitionBy("batch_id").parquet(path))
+        try:
+            yield self.spark.read.schema(rows.schema).parquet(path)
+        finally:
+            delete_path(self.spark, path)
+
     def write_rejects(self, rejects: DataFrame) -> None:
         """Replace the excluded rows of the day batches that ``rejects`` holds."""
         _overwrite_partitions(rejects, self.rejects_path, "batch_id")

@@ -22,6 +22,7 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ class Learner:
     name = "learner"
     kind = ""
     arrays = 2
-    #: Batches are read one after another. Their rows are cached in order, so that each step skips all others.
+    #: Batches are read one after another. Their rows are kept in files by batch, so that each step reads its own alone.
     one_by_one = False
 
     def __init__(self, recipe: str = "bigram", width: int = DEFAULT_WIDTH, classes: dict | None = None):
@@ -137,11 +138,11 @@ class LinearLearner(Learner):
                 "shards": self.shards}
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
-        """The last step to a row's ``features``, done each time that a part of the cached rows is used."""
+        """The last step to a row's ``features``, done each time that a part of the kept rows is used."""
         return rows
 
     def update(self, spark: SparkSession, rows: DataFrame, model: LinearModel) -> LinearModel:
-        """The model after one batch of cached training rows."""
+        """The model after one batch of training rows."""
         return mixed_update(spark, self.vectorize(rows), model, self.loss, ORDER_COLS, KEY_COLS, self.shards, self.alpha)
 
     def _load(self, store, version) -> LinearModel:
@@ -166,7 +167,7 @@ class LinearLearner(Learner):
             model = self.update(spark, train.filter(F.col("batch_id") == b), model)
             self._steps[b] = model.steps
             frames.append(model.state_frame(b))
-        store.write_states(state_table(spark, pd.concat(frames, ignore_index=True).itertuples(index=False)))
+        store.write_states(state_table(spark, frames))
         scored = score_linear_versioned(self.vectorize(rows.filter(~F.col("is_train"))), store.load_states(batch_ids), self.width)
         return segment_counts(scored, trained_rows(rows))
 
@@ -174,7 +175,7 @@ class LinearLearner(Learner):
 class EmbeddingLinearLearner(LinearLearner):
     """A linear learner on frozen mean word vectors instead of hashed term counts.
 
-    ``vectors`` is a written word-vector table; the model width is the vector size. Rows are cached
+    ``vectors`` is a written word-vector table; the model width is the vector size. Rows are kept
     with their words, which take a small part of the space of their vectors.
     """
 
@@ -247,16 +248,17 @@ class KMeansLearner(Learner):
         for b in batch_ids:
             sums, counts = batch_sums(train.filter(F.col("batch_id") == b), centres)
             centres = centres.step(sums, counts)
-            frames += [(b, *row) for row in centres.state_rows()]
+            frames.append(centres.state_frame(b))
         store.write_states(state_table(spark, frames))
         scored = assign_versioned(rows.filter(~F.col("is_train")), store.load_states(batch_ids), self.width)
         return segment_counts(scored, trained_rows(rows))
 
 
-def state_table(spark: SparkSession, rows) -> DataFrame:
+def state_table(spark: SparkSession, frames: list[pd.DataFrame]) -> DataFrame:
     """Store rows (version, slot, bucket, value); a missing slot or bucket becomes null."""
-    whole = lambda x: None if pd.isna(x) else int(x)
-    return spark.createDataFrame([(int(v), whole(s), whole(b), float(x)) for v, s, b, x in rows],
+    table = pd.concat(frames, ignore_index=True)[["version", "slot", "bucket", "value"]].astype(
+        {"version": "int64", "slot": "Int32", "bucket": "Int32", "value": "float64"})
+    return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False),
                                  "version long, slot int, bucket int, value double")
 
 

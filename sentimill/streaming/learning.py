@@ -18,7 +18,8 @@ together with the store this resumes a stopped job from its last committed batch
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,6 +41,15 @@ def _chunks(items: list[int], size: int):
         yield items[i:i + size]
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def process_rows(spark: SparkSession, labelled: DataFrame, learner, store: ModelStore, epoch_id: int,
                  segment_batches: int | None = None,
                  on_states_written: Callable[[list[int]], None] | None = None,
@@ -56,10 +66,9 @@ def process_rows(spark: SparkSession, labelled: DataFrame, learner, store: Model
     pending = store.batches_of(later)
     for segment in _chunks(pending, segment_batches or learner.segment_batches):
         rows = store.staged_rows(kept & F.col("batch_id").between(segment[0], segment[-1]) & learner.rows_to_read(touched))
-        if learner.one_by_one:
-            rows = rows.sortWithinPartitions("batch_id")
-        feats = learner.featurize(rows).persist()
-        try:
+        feats = learner.featurize(rows)
+        context = store.features_by_batch(feats) if learner.one_by_one else _cached(feats)
+        with context as feats:
             counts = learner.advance(spark, store, current, feats, segment, touched)
             if on_states_written:
                 on_states_written(segment)
@@ -70,8 +79,6 @@ def process_rows(spark: SparkSession, labelled: DataFrame, learner, store: Model
             store.write_metrics(report.select(*METRIC_COLUMNS))
             store.write_manifests(segment, learner.name, learner.recipe, learner.width, learner.classes,
                                   {v: learner.params(v) for v in segment}, epoch_id)
-        finally:
-            feats.unpersist()
         current = segment[-1]
         if on_committed:
             on_committed(segment)

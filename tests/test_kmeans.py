@@ -1,5 +1,6 @@
 """Mini-batch k-means against a plain NumPy statement of its rules."""
 
+import os
 from itertools import groupby
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sentimill.operators import features, kmeans, prepare
 from sentimill.plans import kmeans_jobs, stream_jobs
+from sentimill.sources.model_store import ModelStore
 from sentimill.sources.tables import read_table
 
 WIDTH = 8000
@@ -95,3 +97,17 @@ def test_stream_learns_each_batch_before_assigning_it(spark, tiny):
     got = {r["batch_id"]: (r["tp"], r["fp"], r["fn"], r["tn"])
            for r in stream_jobs.kmeans_sentiment_stream(spark, tiny).collect()}
     assert got == want
+
+
+def test_a_batch_is_read_from_its_own_files(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path / "store"), run_id="files")
+    rows = spark.createDataFrame([(b, i, [(i, 1)]) for b in range(3) for i in range(4)],
+                                 "batch_id bigint, row_id bigint, features array<struct<bucket int, tf bigint>>")
+    with store.features_by_batch(rows) as kept:
+        assert kept.schema["batch_id"].dataType == rows.schema["batch_id"].dataType
+        second = kept.filter("batch_id = 1")
+        assert sorted(r["row_id"] for r in second.collect()) == [0, 1, 2, 3]
+        assert {f.rsplit("/", 2)[1] for f in (r[0] for r in second.select(F.input_file_name()).distinct().collect())} == {"batch_id=1"}
+        folder = kept.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[0]
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder)
