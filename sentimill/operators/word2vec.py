@@ -44,6 +44,8 @@ MAX_ITER = 1
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 # Estimated bytes of one word string in the vector table, besides its vector.
 WORD_BYTES = 48
+# Lists of tokens whose vectors are summed side by side.
+LOOKUP_ROWS = 256
 
 
 def word_tokens(df: DataFrame, text_col: str = "text", output_col: str = "words") -> DataFrame:
@@ -97,10 +99,18 @@ def mean_lookup(shared: Broadcast, vector_size: int) -> Callable[[pa.Array], np.
         lengths = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()
         found = pc.fill_null(pc.index_in(tokens.flatten(), value_set=words), -1).to_numpy()
         known = found >= 0
-        present, starts = np.unique(np.repeat(np.arange(len(tokens)), lengths)[known], return_index=True)
+        counts = np.bincount(np.repeat(np.arange(len(tokens)), lengths)[known], minlength=len(tokens))
+        found, starts = found[known], np.cumsum(counts) - counts
         sums = np.zeros((len(tokens), vector_size))
-        if len(present):
-            sums[present] = np.add.reduceat(matrix[found[known]], starts, axis=0)
+        # Longest lists first: those with a k-th word then stand in front, and a few hundred sums stay in the cache.
+        order = np.argsort(-counts, kind="stable")
+        for at in range(0, len(order), LOOKUP_ROWS):
+            some = order[at:at + LOOKUP_ROWS]
+            total = np.zeros((len(some), vector_size))
+            for k in range(counts[some[0]]):
+                n = np.count_nonzero(counts[some] > k)
+                total[:n] += matrix[found[starts[some[:n]] + k]]
+            sums[some] = total
         return sums / np.maximum(lengths, 1)[:, None]
     return means
 

@@ -1,7 +1,10 @@
 """Word2Vec: tokens, frozen vectors and document means against Spark's own transform."""
 
 import math
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -60,3 +63,28 @@ def test_features_word2vec_one_row_per_kept_tweet(spark, odd):
     assert feats.count() == kept.count()
     bad = feats.filter((F.size("vector") != 16) | F.exists("vector", lambda x: F.isnan(x) | x.isNull()))
     assert bad.count() == 0
+
+
+def test_means_of_lists_of_all_lengths(spark):
+    rng = np.random.default_rng(3)
+    vectors = {f"w{k}": rng.normal(size=3) for k in range(20)}
+    lists = [[f"w{k}" for k in rng.integers(0, 25, rng.integers(0, 12))] for _ in range(600)] + [["w1"] * 700, None]
+    shared = spark.sparkContext.broadcast((pa.array(list(vectors)), np.array(list(vectors.values()))))
+    got = word2vec.mean_lookup(shared, 3)(pa.array(lists, pa.list_(pa.string())))
+    want = [sum((vectors.get(w, np.zeros(3)) for w in words or []), np.zeros(3)) / max(1, len(words or [])) for words in lists]
+    assert got == pytest.approx(np.array(want))
+    assert word2vec.mean_lookup(shared, 3)(pa.array([], pa.list_(pa.string()))).shape == (0, 3)
+
+
+def test_lookup_holds_no_vector_for_every_token(spark):
+    shared = spark.sparkContext.broadcast((pa.array(["a", "b"]), np.ones((2, 100))))
+    tokens = pa.array([["a", "b"] * 1_000] * 100)
+    tracemalloc.start()
+    try:
+        means = word2vec.mean_lookup(shared, 100)(tokens)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (means == 1).all()
+    # A vector for each of the 200,000 tokens would take 160 MB.
+    assert peak < 40e6
