@@ -25,7 +25,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -223,29 +223,33 @@ class ModelStore:
         return int(rows[0]["version"]) if rows else None
 
     # -- input rows -----------------------------------------------------------
-    def stage_rows(self, labelled: DataFrame, epoch_id: int) -> None:
-        """Keep a delivery's labelled rows; staging the same epoch again replaces them."""
-        rows = labelled.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
+    def stage_rows(self, labelled: DataFrame, epoch_id: int) -> dict[int, bool]:
+        """Keep a delivery's labelled rows; staging the same epoch again replaces them.
+
+        Returns the day batches that it touches, in order, and whether each got rows to learn
+        from. They are noted while the rows are written, so that no row is read again for them.
+        """
+        seen = Observation()
+        day = F.struct("batch_id", F.col("reason").isNull().alias("kept"))
+        rows = (labelled.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
+                .observe(seen, F.collect_set(day).alias("days")))
         # Rebalancing gathers small days into few files and splits large ones over tasks.
         _overwrite_partitions(rows.hint("rebalance", "batch_id"), self.rows_path, "batch_id", "epoch")
+        return dict(sorted((int(d["batch_id"]), d["kept"]) for d in seen.get["days"]))
 
-    def _staged(self) -> DataFrame:
+    def staged(self) -> DataFrame:
+        """The staged rows of all deliveries, as they are now."""
         return self.spark.read.parquet(self.rows_path)
 
-    def staged_batches(self, epoch_id: int) -> list[int]:
-        """The day batches that a delivery touches, in order."""
-        if not path_exists(self.spark, self.rows_path):
-            return []
-        return self.batches_of(F.col("epoch") == epoch_id)
-
-    def batches_of(self, condition: Column) -> list[int]:
-        """The day batches of the staged rows that meet ``condition``, in order."""
-        found = self._staged().filter(condition).select("batch_id").distinct().collect()
-        return sorted(int(r["batch_id"]) for r in found)
+    @staticmethod
+    def batches_of(staged: DataFrame) -> list[int]:
+        """The day batches of staged rows, in order."""
+        return sorted(int(r["batch_id"]) for r in staged.select("batch_id").distinct().collect())
 
-    def staged_rows(self, condition: Column) -> DataFrame:
-        """Staged rows of all deliveries that meet ``condition``, exact repeats dropped."""
-        return (self._staged().filter(condition).drop("epoch").dropDuplicates()
+    @staticmethod
+    def without_repeats(staged: DataFrame) -> DataFrame:
+        """Staged rows with exact repeats dropped, also those of different deliveries."""
+        return (staged.drop("epoch").dropDuplicates()
                 .withColumn("batch_id", F.col("batch_id").cast("bigint")))
 
     @contextmanager

@@ -55,17 +55,19 @@ def process_rows(spark: SparkSession, labelled: DataFrame, learner, store: Model
                  on_states_written: Callable[[list[int]], None] | None = None,
                  on_committed: Callable[[list[int]], None] | None = None) -> None:
     """Handle one micro-batch of labelled rows (see the module description)."""
-    store.stage_rows(labelled, epoch_id)
-    touched = store.staged_batches(epoch_id)
-    if not touched:
+    days = store.stage_rows(labelled, epoch_id)
+    if not days:
         return
-    store.write_rejects(store.staged_rows(F.col("batch_id").isin(*touched) & F.col("reason").isNotNull()))
+    touched = list(days)
+    staged = store.staged()
+    store.write_rejects(store.without_repeats(staged.filter(F.col("batch_id").isin(*touched) & F.col("reason").isNotNull())))
     current = store.current_version(touched[0], epoch_id)
-    kept = F.col("reason").isNull()
-    later = kept if current is None else kept & (F.col("batch_id") > current)
-    pending = store.batches_of(later)
+    kept = staged.filter(F.col("reason").isNull())
+    later = F.lit(True) if current is None else F.col("batch_id") > current
+    pending = {b for b, learns in days.items() if learns and (current is None or b > current)}
+    pending = sorted(pending.union(store.batches_of(kept.filter(later & (F.col("epoch") != epoch_id)))))
     for segment in _chunks(pending, segment_batches or learner.segment_batches):
-        rows = store.staged_rows(kept & F.col("batch_id").between(segment[0], segment[-1]) & learner.rows_to_read(touched))
+        rows = store.without_repeats(kept.filter(F.col("batch_id").between(segment[0], segment[-1]) & learner.rows_to_read(touched)))
         feats = learner.featurize(rows)
         context = store.features_by_batch(feats) if learner.one_by_one else _cached(feats)
         with context as feats:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sentimill.operators import prepare
 from sentimill.plans import stream_jobs
+from sentimill.sources.model_store import ModelStore
 from sentimill.sources.tables import read_table
 from sentimill.streaming import ingest
 from sentimill.streaming.learners import NaiveBayesLearner
@@ -55,6 +56,17 @@ def test_learning_stream_keeps_rows_of_later_deliveries(spark, tiny, tmp_path):
     assert same(rejects(once), rejects(twice))
 
 
+def test_staging_notes_the_days_of_a_delivery(spark, tmp_path):
+    # Made-up rows: day 5 brings a repeated row and an excluded one, day 3 only excluded ones, day 4 only a good one.
+    rows = [(5, 1, None), (5, 1, None), (5, 2, "null_text"), (3, 3, "null_label"), (3, None, "null_text"), (4, None, None)]
+    store = ModelStore(spark, str(tmp_path), "days")
+    for epoch in (0, 1):
+        days = store.stage_rows(spark.createDataFrame(rows, "batch_id bigint, row_id bigint, reason string"), epoch)
+        assert list(days.items()) == [(3, False), (4, True), (5, True)]
+    assert store.staged().count() == 12
+    assert store.without_repeats(store.staged()).count() == 5
+
+
 @pytest.mark.parametrize("feed", ["tweets", "messages"])
 def test_ingestion_keeps_lines_of_later_deliveries(spark, tiny, tmp_path, feed):
     lines = read_table(spark, tiny, "envelopes")
