resume_after_restart: learn from staged rows when a delivery comes again

Symptom: After each restart, the unfinished delivery was read, shuffled and staged again in full, and its rejects were written again, although the store already held the same rows.
Evidence: From the code: resume_after_restart stops twice inside one delivery, so it staged its whole input three times.
Fix: The store notes the last delivery once its rows are staged and its rejects are written, under the id that the stream keeps in its checkpoint. A restart that gets this delivery again learns from the staged rows. Without such a note, or with a new checkpoint, the rows are staged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1282 -> 1208 s, shuffle 5.89 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 16.37 -> 12.86 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4348 -> 3417 s, shuffle 33.28 -> 18.35 GB, spill 0.00 -> 0.00 GB, read 96.87 -> 75.96 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1337 -> 1054 s, shuffle 5.90 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 16.35 -> 12.86 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -10,6 +10,7 @@ Layout under a run's root folder (any Hadoop file system path):
 - ``metrics/batch_id=<b>/``: one metrics row per batch, keyed by run and batch;
 - ``counts/batch_id=<b>/``: what a naive Bayes model counted in one batch;
 - ``rows/batch_id=<b>/epoch=<e>/``: the labelled rows of every delivery, by day batch;
+- ``delivery/``: the days of the last delivery whose rows are staged in full;
 - ``features/``: rows of the batches that are being learned, deleted afterwards;
 - ``best/``: the best version so far; ``rejects/batch_id=<b>/``: excluded rows with a reason.
 
@@ -50,6 +51,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("epoch", T.LongType()),
 ])
 
+DELIVERY_SCHEMA = "stream_id string, epoch bigint, batch_id bigint, learns boolean"
 
 FEATURE_FILE_ROWS = 50_000
 
@@ -87,6 +89,10 @@ class ModelStore:
     def rows_path(self) -> str:
         return f"{self.root}/rows"
 
+    @property
+    def delivery_path(self) -> str:
+        return f"{self.root}/delivery"
+
     @property
     def best_path(self) -> str:
         return f"{self.root}/best"
@@ -237,6 +243,23 @@ class ModelStore:
         _overwrite_partitions(rows.hint("rebalance", "batch_id"), self.rows_path, "batch_id", "epoch")
         return dict(sorted((int(d["batch_id"]), d["kept"]) for d in seen.get["days"]))
 
+    def note_delivery(self, stream_id: str, epoch_id: int, days: dict[int, bool]) -> None:
+        """Note the days of a delivery that is taken in: its rows are staged and its rejects written.
+
+        Only the last delivery of a stream can come again, so the note replaces the one before it.
+        """
+        rows = [(stream_id, int(epoch_id), day, learns) for day, learns in days.items()]
+        (self.spark.createDataFrame(rows, DELIVERY_SCHEMA).coalesce(1)
+         .write.mode("overwrite").parquet(self.delivery_path))
+
+    def noted_delivery(self, stream_id: str, epoch_id: int) -> dict[int, bool]:
+        """What :meth:`stage_rows` returned for a delivery that is taken in; empty for any other."""
+        if not path_exists(self.spark, self.delivery_path):
+            return {}
+        noted = self.spark.read.schema(DELIVERY_SCHEMA).parquet(self.delivery_path)
+        own = noted.filter((F.col("stream_id") == stream_id) & (F.col("epoch") == epoch_id))
+        return dict(sorted((r["batch_id"], r["learns"]) for r in own.collect()))
+
     def staged(self) -> DataFrame:
         """The staged rows of all deliveries, as they are now."""
         return self.spark.read.parquet(self.rows_path)

@@ -11,7 +11,7 @@ from sentimill.sources.model_store import ModelStore
 from sentimill.sources.tables import read_table
 from sentimill.streaming import ingest
 from sentimill.streaming.learners import NaiveBayesLearner
-from sentimill.streaming.learning import read_metrics
+from sentimill.streaming.learning import StopRequested, read_metrics
 
 
 def deliver(rows, folder, table, name):
@@ -24,10 +24,10 @@ def deliver(rows, folder, table, name):
     os.link(f"{part}/{written}", f"{target}/{name}.parquet")
 
 
-def learn(spark, data_dir, run_dir):
+def learn(spark, data_dir, run_dir, **kw):
     learner = NaiveBayesLearner("multinomial", recipe="bigram", classes=prepare.TWEET_LABELS)
     store, _ = stream_jobs.run_job(spark, data_dir, "tweets", learner, stream_jobs.tweet_rows(), "deliveries",
-                                   run_dir=run_dir)
+                                   run_dir=run_dir, **kw)
     return store
 
 
@@ -67,6 +67,28 @@ def test_staging_notes_the_days_of_a_delivery(spark, tmp_path):
     assert store.without_repeats(store.staged()).count() == 5
 
 
+def test_a_restart_learns_from_the_rows_already_staged(spark, tiny, tmp_path):
+    tweets = read_table(spark, tiny, "tweets").filter(prepare.day_batch(F.col("received_at")).between(3, 8))
+    source, run = str(tmp_path / "in"), str(tmp_path / "run")
+    deliver(tweets.filter("tweet_id % 2 = 0"), source, "tweets", "first")
+
+    def stop(segment):
+        raise StopRequested("StopRequested")
+
+    store = learn(spark, source, run, segment_batches=2, on_states_written=stop)
+    files = set(store.staged().inputFiles())
+    assert store.manifests() is None and files
+    store = learn(spark, source, run, segment_batches=2)
+    assert set(store.staged().inputFiles()) == files
+    assert same(read_metrics(store), read_metrics(learn(spark, source, str(tmp_path / "unbroken"))))
+
+    # A stream without the old checkpoint counts its deliveries anew: its first one holds other rows.
+    deliver(tweets.filter("tweet_id % 2 = 1"), source, "tweets", "second")
+    os.rename(f"{run}/checkpoint", f"{run}/old")
+    learn(spark, source, run)
+    assert store.without_repeats(store.staged()).count() == tweets.distinct().count()
+
+
 @pytest.mark.parametrize("feed", ["tweets", "messages"])
 def test_ingestion_keeps_lines_of_later_deliveries(spark, tiny, tmp_path, feed):
     lines = read_table(spark, tiny, "envelopes")
